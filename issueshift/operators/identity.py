@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .. import vocab
 from ..functions.times import micros_to_seconds
@@ -94,7 +95,7 @@ def user_id_of(df: DataFrame, name_col: str, user_map: DataFrame, out: str) -> D
 _COOKIE_ALPHABET = string.ascii_letters + string.digits
 
 
-@pandas_udf("struct<password:string,cookie_string:string>")
+@pandas_udf(StructType([StructField("password", StringType()), StructField("cookie_string", StringType())]))
 def _random_credentials(ids: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({
         "password": [secrets.token_hex(16) for _ in range(len(ids))],

@@ -1,6 +1,518 @@
-"""DuckDB SQL that states the result of some reports directly, used to test them.
+"""DuckDB SQL that states the result of reports directly, used to test them.
 
-Each query reads the tables as views named after them.
+Each statement reads the tables as views named after them and returns the same
+columns as the report of the same name.
 """
 
-ORACLES: dict[str, str] = {}
+# Bug code -> ticket label expressions shared by several statements.
+_STATUS = ("CASE {c} WHEN 10 THEN 'new' WHEN 30 THEN 'new' WHEN 40 THEN 'new' WHEN 20 THEN 'assigned' "
+           "WHEN 50 THEN 'assigned' WHEN 60 THEN 'assigned' WHEN 80 THEN 'closed' WHEN 90 THEN 'closed' END")
+_RESOLUTION = ("CASE {c} WHEN 10 THEN '' WHEN 30 THEN '' WHEN 80 THEN '' WHEN 20 THEN 'fixed' "
+               "WHEN 40 THEN 'invalid' WHEN 70 THEN 'invalid' WHEN 50 THEN 'wontfix' WHEN 90 THEN 'wontfix' "
+               "WHEN 60 THEN 'duplicate' END")
+_SEVERITY = ("CASE {c} WHEN 10 THEN 'feature' WHEN 20 THEN 'trivial' WHEN 30 THEN 'text' WHEN 40 THEN 'tweak' "
+             "WHEN 50 THEN 'minor' WHEN 60 THEN 'major' WHEN 70 THEN 'crash' WHEN 80 THEN 'block' END")
+_PRIORITY = ("CASE {c} WHEN 10 THEN 'none' WHEN 20 THEN 'low' WHEN 30 THEN 'normal' WHEN 40 THEN 'high' "
+             "WHEN 50 THEN 'urgent' WHEN 60 THEN 'immediate' END")
+_KNOWN = ("status IN (10,20,30,40,50,60,80,90) AND resolution IN (10,20,30,40,50,60,70,80,90) "
+          "AND severity IN (10,20,30,40,50,60,70,80) AND priority IN (10,20,30,40,50,60)")
+
+_ENC_STATUS = ("CASE {c} WHEN 'new' THEN 10 WHEN 'reopened' THEN 20 WHEN 'accepted' THEN 30 "
+               "WHEN 'assigned' THEN 50 WHEN 'closed' THEN 90 END")
+_ENC_RESOLUTION = ("CASE WHEN {c} IS NULL OR {c} = '' THEN 10 WHEN {c} = 'fixed' THEN 20 "
+                   "WHEN {c} = 'worksforme' THEN 40 WHEN {c} = 'duplicate' THEN 60 WHEN {c} = 'invalid' THEN 70 "
+                   "WHEN {c} = 'wontfix' THEN 90 END")
+_ENC_SEVERITY = ("CASE WHEN {c} IS NULL THEN 50 WHEN {c} = 'feature' THEN 10 WHEN {c} = 'trivial' THEN 20 "
+                 "WHEN {c} = 'text' THEN 30 WHEN {c} = 'tweak' THEN 40 WHEN {c} = 'minor' THEN 50 "
+                 "WHEN {c} = 'major' THEN 60 WHEN {c} = 'crash' THEN 70 WHEN {c} = 'block' THEN 80 END")
+_ENC_PRIORITY = ("CASE {c} WHEN 'none' THEN 10 WHEN 'trivial' THEN 20 WHEN 'minor' THEN 20 WHEN 'low' THEN 20 "
+                 "WHEN 'normal' THEN 30 WHEN 'high' THEN 40 WHEN 'major' THEN 50 WHEN 'urgent' THEN 50 "
+                 "WHEN 'critical' THEN 60 WHEN 'immediate' THEN 60 END")
+
+# Text holding a character that is not Unicode white space.
+_NON_BLANK = r"[^\s\p{Z}\x{85}]"
+
+BUG_LABELS_SQL = f"""
+SELECT id, {_STATUS.format(c='status')} AS status, {_RESOLUTION.format(c='resolution')} AS resolution,
+       {_SEVERITY.format(c='severity')} AS severity, {_PRIORITY.format(c='priority')} AS priority
+FROM bug WHERE {_KNOWN}
+"""
+
+TICKET_CODES_SQL = f"""
+SELECT * FROM (
+  SELECT id, {_ENC_STATUS.format(c='status')} AS status, {_ENC_RESOLUTION.format(c='resolution')} AS resolution,
+         {_ENC_SEVERITY.format(c='severity')} AS severity, {_ENC_PRIORITY.format(c='priority')} AS priority
+  FROM ticket)
+WHERE status IS NOT NULL AND resolution IS NOT NULL AND severity IS NOT NULL AND priority IS NOT NULL
+"""
+
+TICKET_TYPE_SQL = """
+SELECT b.id, c.name AS component,
+       CASE WHEN c.name = 'Features' OR b.severity = 10 THEN 'enhancement' ELSE 'defect' END AS type
+FROM bug b JOIN category c ON b.category_id = c.id
+"""
+
+REOPENED_STATUS_SQL = f"""
+SELECT id, CASE WHEN resolution = 30 THEN 'reopened' ELSE {_STATUS.format(c='status')} END AS status FROM bug
+"""
+
+VERSION_MILESTONE_SQL = """
+SELECT id, version, CASE WHEN target_version IS NULL OR target_version = '' THEN version
+                         ELSE target_version END AS milestone FROM bug
+"""
+
+FEATURE_SEVERITY_SQL = f"""
+SELECT id, CASE WHEN contains(type, 'feature') THEN 10 ELSE {_ENC_SEVERITY.format(c='severity')} END AS severity
+FROM ticket
+"""
+
+_DESCRIPTION = ("coalesce(t.description, '') "
+                f"|| CASE WHEN regexp_matches(coalesce(t.steps_to_reproduce, ''), '{_NON_BLANK}') "
+                "THEN chr(10) || chr(10) || '=== Steps to Reproduce ===' || chr(10) || t.steps_to_reproduce ELSE '' END "
+                f"|| CASE WHEN regexp_matches(coalesce(t.additional_information, ''), '{_NON_BLANK}') "
+                "THEN chr(10) || chr(10) || '=== Additional Information ===' || chr(10) || t.additional_information ELSE '' END")
+
+COMPOSED_DESCRIPTION_SQL = f"SELECT t.id, {_DESCRIPTION} AS description FROM bug_text t"
+
+PREFORMATTED_DESCRIPTION_SQL = (f"SELECT t.id, '{{{{{{' || chr(10) || {_DESCRIPTION} || chr(10) || '}}}}}}' "
+                                "AS description FROM bug_text t")
+
+BASE_TICKETS_SQL = f"""
+WITH exported AS (
+  SELECT b.*, c.name AS component FROM bug b JOIN category c ON b.category_id = c.id WHERE {_KNOWN.replace('status', 'b.status').replace('resolution', 'b.resolution').replace('severity', 'b.severity').replace('priority', 'b.priority')}
+), numbered AS (
+  SELECT e.*, row_number() OVER (ORDER BY e.id) AS ticket_id FROM exported e
+)
+SELECT n.ticket_id AS id,
+       CASE WHEN n.component = 'Features' OR n.severity = 10 THEN 'enhancement' ELSE 'defect' END AS type,
+       n.date_submitted * 1000000 AS time, n.last_updated * 1000000 AS changetime, n.component,
+       {_SEVERITY.format(c='n.severity')} AS severity, {_PRIORITY.format(c='n.priority')} AS priority,
+       coalesce(h.username, '') AS owner, coalesce(r.username, '') AS reporter, '' AS cc, n.version,
+       CASE WHEN n.target_version IS NULL OR n.target_version = '' THEN n.version ELSE n.target_version END AS milestone,
+       CASE WHEN n.resolution = 30 THEN 'reopened' ELSE {_STATUS.format(c='n.status')} END AS status,
+       {_RESOLUTION.format(c='n.resolution')} AS resolution, n.summary,
+       CASE WHEN t.id IS NULL THEN '' ELSE {_DESCRIPTION} END AS description, '' AS keywords
+FROM numbered n
+LEFT JOIN bug_text t ON n.bug_text_id = t.id
+LEFT JOIN account h ON n.handler_id = h.id AND n.handler_id <> 0
+LEFT JOIN account r ON n.reporter_id = r.id AND n.reporter_id <> 0
+"""
+
+KEYWORD_PIECES_SQL = """
+SELECT id, pos - 1 AS pos, keyword FROM (
+  SELECT id, unnest(string_split(keywords, ' ')) AS keyword,
+         unnest(range(1, len(string_split(keywords, ' ')) + 1)) AS pos
+  FROM ticket WHERE keywords IS NOT NULL)
+WHERE keyword <> ''
+"""
+
+RENAMED_FIELDS_SQL = """
+SELECT id, CASE lower(field_name) WHEN 'handler_id' THEN 'owner' WHEN 'name' THEN 'component'
+                                  WHEN 'version' THEN 'product_version' WHEN 'milestone' THEN 'product_version'
+                                  ELSE lower(field_name) END AS field
+FROM bug_history
+"""
+
+KEPT_FIELDS_SQL = """
+SELECT * FROM bug_history
+WHERE field_name IS NOT NULL
+  AND lower(field_name) NOT IN ('', 'project_id', 'reproducibility', 'view_state', 'os', 'os_build', 'duplicate_id')
+  AND NOT starts_with(lower(field_name), 'doba')
+"""
+
+
+def _decoded(source: str) -> str:
+    """Decoded history values of the rows of ``source``."""
+    code = "CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END"
+    old, new = code.format(v="h.old_value"), code.format(v="h.new_value")
+    uid_old = "CASE WHEN regexp_full_match(h.old_value, '[+-]?[0-9]+') THEN TRY_CAST(h.old_value AS BIGINT) END"
+    uid_new = "CASE WHEN regexp_full_match(h.new_value, '[+-]?[0-9]+') THEN TRY_CAST(h.new_value AS BIGINT) END"
+    return f"""
+SELECT id, bug_id, field, old_value, new_value, user_id, date_modified FROM (
+  SELECT h.id, h.bug_id, lower(h.field_name) AS field, h.user_id, h.date_modified,
+    CASE lower(h.field_name)
+      WHEN 'status' THEN coalesce({_STATUS.format(c=old)}, h.old_value)
+      WHEN 'priority' THEN {_PRIORITY.format(c=old)}
+      WHEN 'resolution' THEN {_RESOLUTION.format(c=old)}
+      WHEN 'severity' THEN {_SEVERITY.format(c=old)}
+      WHEN 'handler_id' THEN coalesce(uo.username, '')
+      ELSE h.old_value END AS old_value,
+    CASE lower(h.field_name)
+      WHEN 'status' THEN coalesce({_STATUS.format(c=new)}, h.new_value)
+      WHEN 'priority' THEN {_PRIORITY.format(c=new)}
+      WHEN 'resolution' THEN {_RESOLUTION.format(c=new)}
+      WHEN 'severity' THEN {_SEVERITY.format(c=new)}
+      WHEN 'handler_id' THEN coalesce(un.username, '')
+      ELSE h.new_value END AS new_value,
+    CASE WHEN lower(h.field_name) IN ('priority', 'resolution', 'severity') THEN
+      (CASE lower(h.field_name) WHEN 'priority' THEN {_PRIORITY.format(c=old)} WHEN 'resolution' THEN {_RESOLUTION.format(c=old)}
+            ELSE {_SEVERITY.format(c=old)} END) IS NOT NULL AND
+      (CASE lower(h.field_name) WHEN 'priority' THEN {_PRIORITY.format(c=new)} WHEN 'resolution' THEN {_RESOLUTION.format(c=new)}
+            ELSE {_SEVERITY.format(c=new)} END) IS NOT NULL
+    ELSE true END AS ok
+  FROM ({source}) h
+  LEFT JOIN account uo ON lower(h.field_name) = 'handler_id' AND uo.id = {uid_old} AND {uid_old} <> 0
+  LEFT JOIN account un ON lower(h.field_name) = 'handler_id' AND un.id = {uid_new} AND {uid_new} <> 0)
+WHERE ok
+"""
+
+
+DECODED_VALUES_SQL = f"SELECT id, bug_id, field, old_value, new_value FROM ({_decoded('SELECT * FROM bug_history')})"
+
+CHANGED_VALUES_SQL = (f"SELECT id, bug_id, field, old_value, new_value FROM ({_decoded(KEPT_FIELDS_SQL)}) "
+                      "WHERE old_value IS DISTINCT FROM new_value")
+
+_EXPORTED_HISTORY = f"""
+SELECT h.* FROM bug_history h WHERE h.bug_id IN (
+  SELECT b.id FROM bug b JOIN category c ON b.category_id = c.id WHERE {_KNOWN.replace('status', 'b.status').replace('resolution', 'b.resolution').replace('severity', 'b.severity').replace('priority', 'b.priority')})
+"""
+
+DECOLLIDED_CHANGES_SQL = f"""
+WITH kept AS ({_decoded(KEPT_FIELDS_SQL.replace('FROM bug_history', 'FROM (' + _EXPORTED_HISTORY + ')'))}),
+changed AS (SELECT id, bug_id, field, date_modified AS time FROM kept WHERE old_value IS DISTINCT FROM new_value),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY bug_id, field ORDER BY time, id) AS i FROM changed)
+SELECT id, bug_id, field, time, new_time, new_time <> time AS moved FROM (
+  SELECT *, i + max(time - i) OVER (PARTITION BY bug_id, field ORDER BY time, id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS new_time
+  FROM numbered)
+"""
+
+_WORDS = r"regexp_extract_all(coalesce(h.new_value, ''), '[^\s\p{Z}\x{85}]+')"
+
+CHANGESET_COMMENTS_SQL = f"""
+SELECT h.id, h.bug_id, h.date_modified AS time, coalesce(u.username, '') AS author, 'comment' AS field,
+       '' AS oldvalue,
+       {_WORDS}[1] || ' [/browser/?rev=' || {_WORDS}[3] || ' ' || {_WORDS}[2] || '] [' || {_WORDS}[3] || ']' AS newvalue
+FROM bug_history h LEFT JOIN account u ON h.user_id = u.id AND h.user_id <> 0
+WHERE lower(h.field_name) = 'source_changeset_attached' AND len({_WORDS}) = 3
+"""
+
+NOTE_COMMENTS_SQL = """
+SELECT n.id AS note_id, n.bug_id, n.date_submitted AS time, coalesce(u.username, '') AS author,
+       'comment' AS field, '' AS oldvalue, coalesce(t.note, '') AS newvalue
+FROM bugnote n JOIN bugnote_text t ON n.bugnote_text_id = t.id
+LEFT JOIN account u ON n.reporter_id = u.id AND n.reporter_id <> 0
+"""
+
+LINKED_NOTES_SQL = f"""
+WITH ev AS (
+  SELECT h.id, h.bug_id, h.user_id, h.date_modified,
+         {_WORDS}[1] || ' [/browser/?rev=' || {_WORDS}[3] || ' ' || {_WORDS}[2] || '] [' || {_WORDS}[3] || ']' AS link
+  FROM bug_history h WHERE lower(h.field_name) = 'source_changeset_attached' AND len({_WORDS}) = 3),
+notes AS (SELECT n.*, t.note, row_number() OVER () AS rid FROM bugnote n JOIN bugnote_text t ON n.bugnote_text_id = t.id),
+best AS (
+  SELECT n.rid, min(e.id) AS event_id FROM notes n JOIN ev e
+    ON e.bug_id = n.bug_id AND e.user_id = n.reporter_id AND abs(e.date_modified - n.date_submitted) < 2
+  GROUP BY n.rid)
+SELECT n.id AS note_id, n.bug_id, b.event_id,
+       CASE WHEN b.event_id IS NULL THEN coalesce(n.note, '')
+            ELSE coalesce(n.note, '') || chr(10) || chr(10) || e.link END AS text
+FROM notes n LEFT JOIN best b ON n.rid = b.rid LEFT JOIN (SELECT DISTINCT id, link FROM ev) e ON e.id = b.event_id
+"""
+
+LOGINS_SQL = """
+SELECT b.id, coalesce(r.username, '') AS reporter, coalesce(o.username, '') AS owner
+FROM bug b LEFT JOIN account r ON b.reporter_id = r.id AND b.reporter_id <> 0
+LEFT JOIN account o ON b.handler_id = o.id AND b.handler_id <> 0
+"""
+
+BUG_CATEGORY_SQL = "SELECT b.id, b.category_id, c.name AS component FROM bug b JOIN category c ON b.category_id = c.id"
+
+BUG_TEXT_SQL = """
+SELECT b.id, CASE WHEN t.id IS NULL THEN '' ELSE t.description END AS description,
+       CASE WHEN t.id IS NULL THEN '' ELSE t.steps_to_reproduce END AS steps_to_reproduce,
+       CASE WHEN t.id IS NULL THEN '' ELSE t.additional_information END AS additional_information
+FROM bug b LEFT JOIN bug_text t ON b.bug_text_id = t.id
+"""
+
+ATTACHMENT_AUTHORS_SQL = """
+SELECT f.id AS file_id, coalesce(u.username, '') AS author
+FROM bug_file f
+LEFT JOIN (SELECT bug_id, old_value, arg_min(user_id, id) AS user_id FROM bug_history WHERE type = 9
+           GROUP BY bug_id, old_value) up ON up.bug_id = f.bug_id AND up.old_value = f.filename
+LEFT JOIN account u ON u.id = up.user_id AND up.user_id <> 0
+"""
+
+FIRST_FILE_SQL = """
+SELECT bug_id, filename, min(id) AS file_id, count(*) AS count FROM bug_file GROUP BY bug_id, filename
+"""
+
+DISTINCT_VERSIONS_SQL = "SELECT DISTINCT version AS name FROM project_version WHERE version IS NOT NULL"
+
+COMPONENTS_SQL = """
+SELECT c.name, coalesce(u.username, '') AS owner
+FROM (SELECT name, arg_min(user_id, id) AS user_id FROM category GROUP BY name) c
+LEFT JOIN account u ON u.id = c.user_id AND c.user_id <> 0
+"""
+
+MILESTONES_SQL = """
+SELECT version AS name, date_order * 1000000 AS due,
+       CASE WHEN coalesce(released, 0) <> 0 OR coalesce(obsolete, 0) <> 0 THEN date_order * 1000000 END AS completed
+FROM (SELECT *, row_number() OVER (PARTITION BY version ORDER BY id) AS rn FROM project_version
+      WHERE version IS NOT NULL) WHERE rn = 1
+"""
+
+SEQUENCE_SQL = """
+SELECT id, bug_id, row_number() OVER (PARTITION BY bug_id ORDER BY date_modified, id) AS seq FROM bug_history
+"""
+
+TICKET_KEYS_SQL = """
+SELECT id AS old_id, (SELECT coalesce(max(id), 0) FROM ticket) + row_number() OVER (ORDER BY id) AS new_id FROM bug
+"""
+
+REMAPPED_NOTES_SQL = """
+WITH bm AS (SELECT id AS old_id, row_number() OVER (ORDER BY id) AS new_id FROM (SELECT DISTINCT id FROM bug WHERE id IS NOT NULL)),
+     am AS (SELECT id AS old_id, row_number() OVER (ORDER BY id) AS new_id FROM (SELECT DISTINCT id FROM account WHERE id IS NOT NULL))
+SELECT n.id, coalesce(bm.new_id, 0) AS bug_id, coalesce(am.new_id, 0) AS reporter_id
+FROM bugnote n LEFT JOIN bm ON n.bug_id = bm.old_id LEFT JOIN am ON n.reporter_id = am.old_id
+"""
+
+SELF_REFERENCE_SQL = """
+SELECT b.id + 1000000 AS new_id,
+       CASE WHEN b.duplicate_id > 0 AND d.id IS NOT NULL THEN d.id + 1000000 ELSE 0 END AS duplicate_id
+FROM bug b LEFT JOIN (SELECT DISTINCT id FROM bug) d ON b.duplicate_id = d.id
+"""
+
+COPIED_HISTORY_SQL = """
+WITH bm AS (SELECT id AS old_id, row_number() OVER (ORDER BY id) AS new_id FROM (SELECT DISTINCT id FROM bug WHERE id IS NOT NULL)),
+     am AS (SELECT id AS old_id, row_number() OVER (ORDER BY id) AS new_id FROM (SELECT DISTINCT id FROM account WHERE id IS NOT NULL))
+SELECT row_number() OVER (ORDER BY h.id) AS id, coalesce(bm.new_id, 0) AS bug_id, coalesce(am.new_id, 0) AS user_id,
+       h.field_name, h.old_value, h.new_value, h.type, h.date_modified
+FROM bug_history h LEFT JOIN bm ON h.bug_id = bm.old_id LEFT JOIN am ON h.user_id = am.old_id
+"""
+
+NATURAL_KEY_SQL = """
+WITH tgt AS (SELECT name, min(id) AS tid FROM category WHERE project_id = 1 GROUP BY name),
+firsts AS (SELECT name, min(id) AS first_id FROM category GROUP BY name),
+new AS (SELECT f.name, f.first_id, (SELECT max(id) FROM category) + row_number() OVER (ORDER BY f.first_id) AS nid
+        FROM firsts f WHERE f.name NOT IN (SELECT name FROM tgt))
+SELECT c.id AS old_id, coalesce(t.tid, n.nid) AS new_id, (t.tid IS NULL AND c.id = n.first_id) AS inserted
+FROM category c LEFT JOIN tgt t ON c.name = t.name LEFT JOIN new n ON c.name = n.name
+"""
+
+COLLAPSED_PROJECTS_SQL = """
+SELECT old_id, 100 AS new_id FROM (SELECT id AS old_id FROM project UNION SELECT 0)
+"""
+
+REMAINING_DIMENSIONS_SQL = """
+SELECT 'category' AS "table", id, project_id, name FROM category WHERE project_id IS DISTINCT FROM 1 OR project_id IS NULL
+UNION ALL
+SELECT 'project_version', id, project_id, version FROM project_version WHERE project_id IS DISTINCT FROM 1 OR project_id IS NULL
+"""
+
+NOTES_OUTSIDE_PROJECT_SQL = """
+SELECT * FROM bugnote WHERE bug_id IS NULL OR bug_id NOT IN (SELECT id FROM bug WHERE project_id = 1 AND id IS NOT NULL)
+"""
+
+CATEGORIES_USED_ELSEWHERE_SQL = """
+SELECT * FROM category WHERE name IN (SELECT name FROM category WHERE project_id IS NOT NULL AND project_id <> 1)
+"""
+
+SELECTED_BUGS_SQL = """
+SELECT id, project_id, category_id, summary FROM bug
+WHERE project_id IN (SELECT id FROM project WHERE name IN ('Atlas Core', 'Helix'))
+"""
+
+MICROS_SQL = "SELECT id, date_submitted * 1000000 AS time, last_updated * 1000000 AS changetime FROM bug"
+
+SECONDS_SQL = """
+SELECT id, CAST(floor(time / 1000000.0) AS BIGINT) AS date_submitted,
+       CAST(floor(changetime / 1000000.0) AS BIGINT) AS last_updated FROM ticket
+"""
+
+DEFAULTS_SQL = """
+SELECT 'ticket' AS "table", id AS ticket, NULL::BIGINT AS time, NULL::VARCHAR AS field,
+       CASE WHEN description IS NULL OR description = '' THEN '--' ELSE description END AS value,
+       NULL::VARCHAR AS oldvalue, NULL::VARCHAR AS newvalue FROM ticket
+UNION ALL
+SELECT 'ticket_change', ticket, time, field, NULL, coalesce(oldvalue, ''), coalesce(newvalue, '') FROM ticket_change
+"""
+
+LATIN1_SQL = r"SELECT id, regexp_replace(description, '[^\x{00}-\x{FF}]', '?', 'g') AS description, summary FROM ticket"
+
+ORPHANS_SQL = """
+SELECT 'bug.category_id' AS "check", category_id AS value, count(*) AS n FROM bug
+ WHERE category_id <> 0 AND category_id NOT IN (SELECT id FROM category WHERE id IS NOT NULL) GROUP BY 2
+UNION ALL SELECT 'bug.bug_text_id', bug_text_id, count(*) FROM bug
+ WHERE bug_text_id <> 0 AND bug_text_id NOT IN (SELECT id FROM bug_text WHERE id IS NOT NULL) GROUP BY 2
+UNION ALL SELECT 'bug.reporter_id', reporter_id, count(*) FROM bug
+ WHERE reporter_id <> 0 AND reporter_id NOT IN (SELECT id FROM account WHERE id IS NOT NULL) GROUP BY 2
+UNION ALL SELECT 'bug.handler_id', handler_id, count(*) FROM bug
+ WHERE handler_id <> 0 AND handler_id NOT IN (SELECT id FROM account WHERE id IS NOT NULL) GROUP BY 2
+UNION ALL SELECT 'bug.duplicate_id', duplicate_id, count(*) FROM bug
+ WHERE duplicate_id <> 0 AND duplicate_id NOT IN (SELECT id FROM bug WHERE id IS NOT NULL) GROUP BY 2
+UNION ALL SELECT 'bugnote.bug_id', bug_id, count(*) FROM bugnote
+ WHERE bug_id <> 0 AND bug_id NOT IN (SELECT id FROM bug WHERE id IS NOT NULL) GROUP BY 2
+UNION ALL SELECT 'bugnote.bugnote_text_id', bugnote_text_id, count(*) FROM bugnote
+ WHERE bugnote_text_id <> 0 AND bugnote_text_id NOT IN (SELECT id FROM bugnote_text WHERE id IS NOT NULL) GROUP BY 2
+UNION ALL SELECT 'bug_history.bug_id', bug_id, count(*) FROM bug_history
+ WHERE bug_id <> 0 AND bug_id NOT IN (SELECT id FROM bug WHERE id IS NOT NULL) GROUP BY 2
+UNION ALL SELECT 'bug_file.bug_id', bug_id, count(*) FROM bug_file
+ WHERE bug_id <> 0 AND bug_id NOT IN (SELECT id FROM bug WHERE id IS NOT NULL) GROUP BY 2
+"""
+
+PROJECT_FIELD_SQL = """
+SELECT 1 AS field_id, 100 AS project_id, b.id AS bug_id, coalesce(p.name, '') AS value
+FROM bug b LEFT JOIN project p ON b.project_id = p.id
+UNION ALL SELECT 1, 100, NULL, NULL
+"""
+
+PROJECT_TAGS_SQL = """
+WITH used AS (SELECT id, name, row_number() OVER (ORDER BY id) AS tag_id FROM project
+              WHERE id IN (SELECT project_id FROM bug WHERE project_id IS NOT NULL))
+SELECT 'tag' AS kind, tag_id, name, 'Project was: ' || name AS description, NULL::BIGINT AS bug_id,
+       0 AS user_id, 1735689600 AS date FROM used
+UNION ALL
+SELECT 'link', u.tag_id, NULL, NULL, b.id, 0, 1735689600 FROM bug b JOIN used u ON b.project_id = u.id
+"""
+
+RESOLVED_PROJECTS_SQL = """
+SELECT 'Helix' AS name, (SELECT min(id) FROM project WHERE name = 'Helix') AS project_id, false AS created
+UNION ALL SELECT 'Nimbus', (SELECT max(id) + 1 FROM project), true
+"""
+
+_NAMES = """
+SELECT reporter AS name FROM ticket UNION ALL SELECT owner FROM ticket UNION ALL SELECT author FROM ticket_change
+UNION ALL SELECT oldvalue FROM ticket_change WHERE field IN ('owner', 'reporter')
+UNION ALL SELECT newvalue FROM ticket_change WHERE field IN ('owner', 'reporter')
+"""
+
+USERS_BY_NAME_SQL = f"""
+WITH names AS (SELECT DISTINCT name FROM ({_NAMES}) WHERE name IS NOT NULL AND name <> ''),
+ex AS (SELECT username, min(id) AS uid FROM account GROUP BY username),
+m AS (SELECT n.name, ex.uid FROM names n LEFT JOIN ex ON n.name = ex.username)
+SELECT m.name, m.uid AS user_id, false AS created, a.realname, a.email FROM m JOIN account a ON a.id = m.uid
+UNION ALL
+SELECT name, (SELECT max(id) FROM account) + row_number() OVER (ORDER BY name), true, 'N. N.', 'noreply@localhost'
+FROM m WHERE uid IS NULL
+"""
+
+USERS_BY_IDENTITY_SQL = """
+WITH ref AS (
+  SELECT DISTINCT uid FROM (
+    SELECT reporter_id AS uid FROM bug UNION ALL SELECT handler_id FROM bug UNION ALL SELECT reporter_id FROM bugnote
+    UNION ALL SELECT user_id FROM bug_history UNION ALL SELECT user_id FROM bug_file UNION ALL SELECT user_id FROM category)
+  WHERE uid IS NOT NULL AND uid <> 0),
+src AS (SELECT a.* FROM account a WHERE a.id IN (SELECT uid FROM ref)),
+tgt AS (SELECT email, username, min(id) AS mid FROM account WHERE email IS NOT NULL GROUP BY email, username),
+m AS (SELECT s.id, t.mid FROM src s LEFT JOIN tgt t ON s.email = t.email AND s.username = t.username)
+SELECT id AS old_id, mid AS new_id, false AS created FROM m WHERE mid IS NOT NULL
+UNION ALL
+SELECT id, (SELECT max(id) FROM account) + row_number() OVER (ORDER BY id), true FROM m WHERE mid IS NULL
+"""
+
+CATEGORIES_FOR_COMPONENTS_SQL = """
+WITH p AS (SELECT min(id) AS pid FROM project WHERE name = 'Helix'),
+names AS (SELECT coalesce(component, '') AS name, min(id) AS first_ticket FROM ticket GROUP BY 1),
+ex AS (SELECT name, min(id) AS cid FROM category WHERE project_id = (SELECT pid FROM p) GROUP BY name),
+m AS (SELECT n.name, n.first_ticket, ex.cid FROM names n LEFT JOIN ex ON n.name = ex.name)
+SELECT name, cid AS category_id, false AS created FROM m WHERE cid IS NOT NULL
+UNION ALL
+SELECT name, (SELECT max(id) FROM category) + row_number() OVER (ORDER BY first_ticket, name), true
+FROM m WHERE cid IS NULL
+"""
+
+SESSIONS_SQL = """
+SELECT username AS sid, 1 AS authenticated, last_visit FROM account
+WHERE username IS NOT NULL AND username <> '' AND id IN (
+  SELECT uid FROM (SELECT reporter_id AS uid FROM bug UNION ALL SELECT handler_id FROM bug
+                   UNION ALL SELECT reporter_id FROM bugnote UNION ALL SELECT user_id FROM bug_history)
+  WHERE uid IS NOT NULL AND uid <> 0)
+"""
+
+SESSION_ATTRIBUTES_SQL = f"""
+SELECT sid, authenticated, 'name' AS name, coalesce(a.realname, '') AS value FROM ({SESSIONS_SQL}) s
+  JOIN account a ON a.username = s.sid
+UNION ALL
+SELECT sid, authenticated, 'email', coalesce(a.email, '') FROM ({SESSIONS_SQL}) s JOIN account a ON a.username = s.sid
+"""
+
+GUARD_SQL = "SELECT count(*) AS issues, count(*) = 0 AS allowed FROM ticket"
+
+EXPORT_KEY_MAP_SQL = f"""
+SELECT b.id AS bug_id, (SELECT coalesce(max(id), 0) FROM ticket) + row_number() OVER (ORDER BY b.id) AS ticket_id
+FROM bug b JOIN category c ON b.category_id = c.id
+WHERE {_KNOWN.replace('status', 'b.status').replace('resolution', 'b.resolution').replace('severity', 'b.severity').replace('priority', 'b.priority')}
+"""
+
+TICKET_TEXT_SQL = f"""
+WITH kept AS ({TICKET_CODES_SQL})
+SELECT (SELECT max(id) FROM bug_text) + row_number() OVER (ORDER BY t.id) AS id, t.id AS ticket_id,
+       CASE WHEN t.description IS NULL OR t.description = '' THEN '--'
+            ELSE regexp_replace(t.description, '[^\\x{{00}}-\\x{{FF}}]', '?', 'g') END AS description,
+       '' AS steps_to_reproduce, '' AS additional_information
+FROM ticket t WHERE t.id IN (SELECT id FROM kept)
+"""
+
+QUARANTINE_SQL_TEMPLATE = """
+SELECT '{table}' AS "table", NULL::BIGINT AS id, 'null_key' AS rule, count(*) AS n FROM {table} WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT '{table}', id, 'repeated_row', sum(c - 1) FROM (SELECT id, count(*) AS c FROM {table} WHERE id IS NOT NULL GROUP BY ALL)
+ GROUP BY id HAVING sum(c - 1) > 0
+UNION ALL
+SELECT '{table}', id, 'conflicting_key', sum(c) FROM (SELECT id, count(*) AS c FROM {table} WHERE id IS NOT NULL GROUP BY ALL)
+ GROUP BY id HAVING count(*) > 1
+"""
+
+_QUARANTINE_TABLES = ("bug", "bug_text", "category", "project", "account", "bugnote", "bugnote_text",
+                      "bug_history", "bug_file", "project_version")
+
+QUARANTINE_SQL = "\nUNION ALL\n".join(
+    "SELECT * FROM (" + QUARANTINE_SQL_TEMPLATE.format(table=t) + ")" for t in _QUARANTINE_TABLES)
+
+ORACLES: dict[str, str] = {
+    "decode_enums": BUG_LABELS_SQL,
+    "encode_enums": TICKET_CODES_SQL,
+    "derive_ticket_type": TICKET_TYPE_SQL,
+    "derive_reopened_status": REOPENED_STATUS_SQL,
+    "derive_version_milestone": VERSION_MILESTONE_SQL,
+    "derive_feature_severity": FEATURE_SEVERITY_SQL,
+    "compose_descriptions": COMPOSED_DESCRIPTION_SQL,
+    "preformat_text": PREFORMATTED_DESCRIPTION_SQL,
+    "shape_tickets": BASE_TICKETS_SQL,
+    "explode_keywords": KEYWORD_PIECES_SQL,
+    "rename_change_fields": RENAMED_FIELDS_SQL,
+    "drop_ignored_changes": KEPT_FIELDS_SQL,
+    "decode_change_values": DECODED_VALUES_SQL,
+    "drop_noop_changes": CHANGED_VALUES_SQL,
+    "decollide_timestamps": DECOLLIDED_CHANGES_SQL,
+    "changeset_comments": CHANGESET_COMMENTS_SQL,
+    "notes_to_comments": NOTE_COMMENTS_SQL,
+    "link_changesets": LINKED_NOTES_SQL,
+    "resolve_logins": LOGINS_SQL,
+    "join_bug_category": BUG_CATEGORY_SQL,
+    "join_bug_text": BUG_TEXT_SQL,
+    "attachment_authors": ATTACHMENT_AUTHORS_SQL,
+    "first_match": FIRST_FILE_SQL,
+    "distinct_versions": DISTINCT_VERSIONS_SQL,
+    "components_by_name": COMPONENTS_SQL,
+    "milestones_by_version": MILESTONES_SQL,
+    "sequence_events": SEQUENCE_SQL,
+    "assign_keys": TICKET_KEYS_SQL,
+    "remap_foreign_keys": REMAPPED_NOTES_SQL,
+    "remap_self_reference": SELF_REFERENCE_SQL,
+    "copy_table": COPIED_HISTORY_SQL,
+    "merge_on_natural_key": NATURAL_KEY_SQL,
+    "collapse_projects": COLLAPSED_PROJECTS_SQL,
+    "delete_where": REMAINING_DIMENSIONS_SQL,
+    "delete_by_join": NOTES_OUTSIDE_PROJECT_SQL,
+    "delete_unreferenced": CATEGORIES_USED_ELSEWHERE_SQL,
+    "filter_projects": SELECTED_BUGS_SQL,
+    "epochs_to_micros": MICROS_SQL,
+    "epochs_to_seconds": SECONDS_SQL,
+    "fill_defaults": DEFAULTS_SQL,
+    "sanitize_latin1": LATIN1_SQL,
+    "orphan_references": ORPHANS_SQL,
+    "projects_to_custom_field": PROJECT_FIELD_SQL,
+    "projects_to_tags": PROJECT_TAGS_SQL,
+    "resolve_project": RESOLVED_PROJECTS_SQL,
+    "resolve_users_by_name": USERS_BY_NAME_SQL,
+    "resolve_users_by_identity": USERS_BY_IDENTITY_SQL,
+    "resolve_categories": CATEGORIES_FOR_COMPONENTS_SQL,
+    "provision_sessions": SESSIONS_SQL,
+    "unpivot_user_attributes": SESSION_ATTRIBUTES_SQL,
+    "guard_empty_target": GUARD_SQL,
+    "export_ticket_key_map": EXPORT_KEY_MAP_SQL,
+    "split_ticket_text": TICKET_TEXT_SQL,
+    "load_bug_database": QUARANTINE_SQL,
+}
