@@ -1,0 +1,2 @@
+"""Streaming: none.  Each job converts a database once; there is no stream, watermark or
+late-data rule to express, so the jobs are batch DataFrame plans."""
