@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from .. import vocab
 from ..functions.changesets import changeset_link
 from ..functions.enums import integer_code, integer_text, known, literal_map, lookup
+from ..session import materialize
+from .scan import carried, fold_slices, index_and_running_max, local_window, slice_groups
 from .tickets import resolve_logins
 
 CHANGE_COLUMNS = ("bug_id", "time", "author", "field", "oldvalue", "newvalue")
@@ -153,38 +155,79 @@ def link_changesets(notes: DataFrame, texts: DataFrame, history: DataFrame,
 
 
 def status_keyword_changes(history: DataFrame, users: DataFrame,
-                           keywords: Mapping[int, str] = vocab.STATUS_KEYWORDS) -> DataFrame:
+                           keywords: Mapping[int, str] = vocab.STATUS_KEYWORDS,
+                           partitions: int | None = None) -> DataFrame:
     """Keyword changes that keep the finer bug status visible on the ticket.
 
     Per bug, status events in (date_modified, id) order maintain an ordered keyword
     list S: the old code's keyword R is removed and the new code's keyword A appended
     if missing; a change ``old = S + R (if missing) -> new S`` is emitted when the two
-    ordered lists differ.  Rather than folding a collected list per bug, each
-    keyword's presence and append position are running "last non-NULL" scans over
-    the bug's events, evaluated by one spill-capable window pass.
+    ordered lists differ.
+
+    Instead of folding a collected list per bug, each keyword's presence (its last
+    add/remove touch) and append position (the last event that appended it) are
+    running "last non-NULL" scans.  They run as sliced scans, so a bug with a huge
+    history is spread over many tasks: one pass finds each event's position and the
+    touches before it, a second the append positions.
     Output: ``bug_id, id, time, author, field, oldvalue, newvalue``.
     """
     words = sorted(set(keywords.values()))
+    group, order = ["bug_id"], ["date_modified", "id"]
     ev = history.filter(lower_field() == "status").select(
         "id", "bug_id", "user_id", "date_modified",
         lookup(keywords, integer_code(F.col("old_value"))).alias("_r"),
         lookup(keywords, integer_code(F.col("new_value"))).alias("_a"))
-    order = Window.partitionBy("bug_id").orderBy("date_modified", "id")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("_seq", F.row_number().over(order))
-    for i, w in enumerate(words):
-        adds = F.coalesce(F.col("_a") == w, F.lit(False))
-        removes = F.coalesce(F.col("_r") == w, F.lit(False)) & ~adds
-        ev = ev.withColumn(f"_t{i}", F.when(adds, F.lit("a")).when(removes, F.lit("r")))
-        ev = ev.withColumn(f"_pt{i}", F.last(f"_t{i}", ignorenulls=True).over(before))
-        ev = ev.withColumn(f"_ct{i}", F.last(f"_t{i}", ignorenulls=True).over(upto))
-        appends = adds & (F.coalesce(F.col("_r") == w, F.lit(False))
-                          | F.col(f"_pt{i}").isNull() | (F.col(f"_pt{i}") == "r"))
-        ev = ev.withColumn(f"_as{i}", F.when(appends, F.col("_seq")))
+    w = local_window(group, order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+
+    # Pass 1: positions and touches (add 'a' / remove 'r') per keyword.
+    local = slice_groups(ev, group, order, partitions).withColumn(
+        "_li", F.row_number().over(w).cast("long"))
+    for i, word in enumerate(words):
+        adds = F.coalesce(F.col("_a") == word, F.lit(False))
+        removes = F.coalesce(F.col("_r") == word, F.lit(False)) & ~adds
+        local = local.withColumn(f"_t{i}", F.when(adds, F.lit("a")).when(removes, F.lit("r")))
+        local = local.withColumn(f"_lpt{i}", F.last(f"_t{i}", ignorenulls=True).over(before))
+        local = local.withColumn(f"_lct{i}", F.last(f"_t{i}", ignorenulls=True).over(upto))
+    local = materialize(local)
+    stats = {"n": F.col("_li"), **{f"t{i}": F.col(f"_lct{i}") for i in range(len(words))}}
+
+    def extend(carry, s):
+        if carry is None:
+            return dict(s)
+        return {"n": carry["n"] + s["n"],
+                **{f"t{i}": s[f"t{i}"] if s[f"t{i}"] is not None else carry[f"t{i}"]
+                   for i in range(len(words))}}
+
+    carries, firsts = fold_slices(local, group, order, stats, extend)
+    seq = F.col("_li") + F.coalesce(carried(carries, "n", group, firsts), F.lit(0))
+    local = local.withColumn("_seq", seq.cast("long"))
+    for i, word in enumerate(words):
+        touch = carried(carries, f"t{i}", group, firsts)
+        local = local.withColumn(f"_pt{i}", F.coalesce(F.col(f"_lpt{i}"), touch))
+        local = local.withColumn(f"_ct{i}", F.coalesce(F.col(f"_lct{i}"), touch))
+        appends = (F.col(f"_t{i}") == "a") & (F.coalesce(F.col("_r") == word, F.lit(False))
+                                              | F.col(f"_pt{i}").isNull() | (F.col(f"_pt{i}") == "r"))
+        local = local.withColumn(f"_as{i}", F.when(appends, F.col("_seq")))
+
+    # Pass 2: append positions, over the same slices.
+    for i, _ in enumerate(words):
+        local = local.withColumn(f"_lpp{i}", F.last(f"_as{i}", ignorenulls=True).over(before))
+        local = local.withColumn(f"_lcp{i}", F.last(f"_as{i}", ignorenulls=True).over(upto))
+    local = materialize(local)
+    stats = {f"p{i}": F.col(f"_lcp{i}") for i in range(len(words))}
+
+    def latest(carry, s):
+        if carry is None:
+            return dict(s)
+        return {k: s[k] if s[k] is not None else carry[k] for k in s}
+
+    carries, firsts = fold_slices(local, group, order, stats, latest)
     for i, _ in enumerate(words):
-        ev = ev.withColumn(f"_pp{i}", F.last(f"_as{i}", ignorenulls=True).over(before))
-        ev = ev.withColumn(f"_cp{i}", F.last(f"_as{i}", ignorenulls=True).over(upto))
+        pos = carried(carries, f"p{i}", group, firsts)
+        local = local.withColumn(f"_pp{i}", F.coalesce(F.col(f"_lpp{i}"), pos))
+        local = local.withColumn(f"_cp{i}", F.coalesce(F.col(f"_lcp{i}"), pos))
 
     def listed(touch: str, pos: str) -> Column:
         entries = F.array(*[F.when(F.col(f"{touch}{i}") == "a",
@@ -193,7 +236,7 @@ def status_keyword_changes(history: DataFrame, users: DataFrame,
         return F.transform(F.array_sort(F.filter(entries, lambda e: e.isNotNull())),
                            lambda e: e["w"])
 
-    ev = ev.withColumn("_before", listed("_pt", "_pp")).withColumn("_after", listed("_ct", "_cp"))
+    ev = local.withColumn("_before", listed("_pt", "_pp")).withColumn("_after", listed("_ct", "_cp"))
     old = F.when(F.col("_r").isNotNull() & ~F.array_contains(F.col("_before"), F.col("_r")),
                  F.concat(F.col("_before"), F.array(F.col("_r")))).otherwise(F.col("_before"))
     ev = ev.withColumn("_old", old).filter(F.col("_old") != F.col("_after"))
@@ -236,25 +279,23 @@ def union_change_log(notes: DataFrame, changesets: DataFrame, keywords: DataFram
 
 def decollide_timestamps(changes: DataFrame, keys: Sequence[str], time_col: str = "time",
                          order_by: Sequence[str] = ("rank", "source_id"),
-                         out: str = "new_time") -> DataFrame:
+                         out: str = "new_time", partitions: int | None = None) -> DataFrame:
     """Move each change to the next free second of its (keys) group, cascading.
 
     Within a group ordered by (time, order_by), row i gets
     ``new_i = max(t_i, new_{i-1} + 1)``, which unrolls to ``i + max_{j<=i}(t_j - j)``:
-    one running maximum, so the whole cascade is a single window pass.
+    a position and one running maximum, computed by the sliced scan so that a busy
+    ticket is spread over many tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(time_col, *order_by)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    i = F.row_number().over(w).cast("long")
-    return (changes.withColumn("_dc_i", i)
-            .withColumn(out, F.col("_dc_i") + F.max(F.col(time_col) - F.col("_dc_i")).over(upto))
-            .drop("_dc_i"))
+    scanned = index_and_running_max(changes, keys, [time_col, *order_by], F.col(time_col),
+                                    index="_dc_i", running="_dc_m", partitions=partitions)
+    return scanned.withColumn(out, F.col("_dc_i") + F.col("_dc_m")).drop("_dc_i", "_dc_m")
 
 
-def sequence_events(df: DataFrame, key: str, order_by: Sequence[str], out: str = "seq") -> DataFrame:
-    """1-based position of each row within ``key`` in ``order_by`` order."""
-    w = Window.partitionBy(key).orderBy(*order_by)
-    return df.withColumn(out, F.row_number().over(w).cast("long"))
+def sequence_events(df: DataFrame, key: str, order_by: Sequence[str], out: str = "seq",
+                    partitions: int | None = None) -> DataFrame:
+    """1-based position of each row within ``key`` in ``order_by`` order (sliced scan)."""
+    return index_and_running_max(df, [key], order_by, None, index=out, partitions=partitions)
 
 
 def replay_changes(tickets: DataFrame, log: DataFrame, columns: Sequence[str] = vocab.REPLAYED_COLUMNS,

@@ -87,3 +87,33 @@ def test_status_keywords_match_sequential_fold(spark):
     history = table(spark, "bug_history", recs)
     got = hist.status_keyword_changes(history, table(spark, "account", []))
     assert sorted((r.bug_id, r.id, r.oldvalue, r.newvalue) for r in got.collect()) == sorted(expected)
+
+
+def test_hot_group_is_sliced_and_matches_sequential(spark):
+    rnd = random.Random(3)
+    rows = [(0, rnd.randint(0, 400), i) for i in range(3000)] + [(1, rnd.randint(0, 5), 3000 + i) for i in range(5)]
+    df = spark.createDataFrame(rows, "g long, time long, id long")
+    out = hist.decollide_timestamps(df, ["g"], "time", ("id",), partitions=9)
+    assert {r.id: r.new_time for r in out.collect()} == _sequential_decollide(rows)
+    seq = hist.sequence_events(df, "g", ["time", "id"], partitions=9)
+    expected = {}
+    for g in (0, 1):
+        ordered = sorted((t, i) for gg, t, i in rows if gg == g)
+        expected.update({i: n for n, (_, i) in enumerate(ordered, start=1)})
+    assert {r.id: r.seq for r in seq.collect()} == expected
+
+
+def test_hot_bug_keyword_fold_is_sliced(spark):
+    rnd = random.Random(11)
+    codes = ["10", "20", "30", "40", "60", "80", "90"]
+    recs, events = [], []
+    for hid in range(1, 1500):
+        old, new, t = rnd.choice(codes), rnd.choice(codes), rnd.randint(0, 300)
+        recs.append(dict(id=hid, bug_id=1, user_id=0, field_name="status", old_value=old, new_value=new,
+                         date_modified=t))
+        events.append((t, hid, old, new))
+    events.sort()
+    expected = [(1,) + e for e in _sequential_keywords([(h, o, n) for _, h, o, n in events])]
+    got = hist.status_keyword_changes(table(spark, "bug_history", recs), table(spark, "account", []),
+                                      partitions=7)
+    assert sorted((r.bug_id, r.id, r.oldvalue, r.newvalue) for r in got.collect()) == sorted(expected)
