@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,6 +47,12 @@ def shared_folder(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage by writing it to the shared checkpoint folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once and cut its lineage by writing it to the shared checkpoint folder.
+
+    The rows are written as a Parquet table in a new folder of their own (one job,
+    columnar and compressed) and read back, so every consumer sees the same rows even
+    if executors are lost later.
+    """
+    folder = f"{shared_folder(df.sparkSession).rstrip('/')}/issueshift-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
