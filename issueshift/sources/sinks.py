@@ -4,6 +4,7 @@ and write attachment blobs to shared storage."""
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 
@@ -96,8 +97,10 @@ def _file_writer(root: str):
     partial file; later rows of the same path and failures are reported ``ok = false``."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root \
-            else (pafs.LocalFileSystem(), os.path.abspath(root))
+        # A URI of any scheme (``file:/``, ``hdfs://``, ``s3://``) names its own file
+        # system; a bare path is local to the executor and made absolute first.
+        has_scheme = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", root) is not None
+        filesystem, base = pafs.FileSystem.from_uri(root if has_scheme else os.path.abspath(root))
         last_path = None
         for batch in batches:
             ids, paths, sizes, oks = [], [], [], []
