@@ -184,12 +184,15 @@ def status_keyword_changes(history: DataFrame, users: DataFrame,
     # Pass 1: positions and touches (add 'a' / remove 'r') per keyword.
     local = slice_groups(ev, group, order, partitions).withColumn(
         "_li", F.row_number().over(w).cast("long"))
+    touches = {}
     for i, word in enumerate(words):
         adds = F.coalesce(F.col("_a") == word, F.lit(False))
         removes = F.coalesce(F.col("_r") == word, F.lit(False)) & ~adds
-        local = local.withColumn(f"_t{i}", F.when(adds, F.lit("a")).when(removes, F.lit("r")))
-        local = local.withColumn(f"_lpt{i}", F.last(f"_t{i}", ignorenulls=True).over(before))
-        local = local.withColumn(f"_lct{i}", F.last(f"_t{i}", ignorenulls=True).over(upto))
+        touches[f"_t{i}"] = F.when(adds, F.lit("a")).when(removes, F.lit("r"))
+    local = local.withColumns(touches).withColumns({
+        name: col for i, _ in enumerate(words)
+        for name, col in ((f"_lpt{i}", F.last(f"_t{i}", ignorenulls=True).over(before)),
+                          (f"_lct{i}", F.last(f"_t{i}", ignorenulls=True).over(upto)))})
     local = materialize(local)
     stats = {"n": F.col("_li"), **{f"t{i}": F.col(f"_lct{i}") for i in range(len(words))}}
 
@@ -202,20 +205,26 @@ def status_keyword_changes(history: DataFrame, users: DataFrame,
 
     carries, firsts = fold_slices(local, group, order, stats, extend)
     seq = F.col("_li") + F.coalesce(carried(carries, "n", group, firsts), F.lit(0))
-    local = local.withColumn("_seq", seq.cast("long"))
-    for i, word in enumerate(words):
+    filled = {"_seq": seq.cast("long")}
+    for i, _ in enumerate(words):
         touch = carried(carries, f"t{i}", group, firsts)
-        local = local.withColumn(f"_pt{i}", F.coalesce(F.col(f"_lpt{i}"), touch))
-        local = local.withColumn(f"_ct{i}", F.coalesce(F.col(f"_lct{i}"), touch))
+        filled[f"_pt{i}"] = F.coalesce(F.col(f"_lpt{i}"), touch)
+        filled[f"_ct{i}"] = F.coalesce(F.col(f"_lct{i}"), touch)
+    local = local.withColumns(filled)
+    appended = {}
+    for i, word in enumerate(words):
         appends = (F.col(f"_t{i}") == "a") & (F.coalesce(F.col("_r") == word, F.lit(False))
                                               | F.col(f"_pt{i}").isNull() | (F.col(f"_pt{i}") == "r"))
-        local = local.withColumn(f"_as{i}", F.when(appends, F.col("_seq")))
-
-    # Pass 2: append positions, over the same slices.
-    for i, _ in enumerate(words):
-        local = local.withColumn(f"_lpp{i}", F.last(f"_as{i}", ignorenulls=True).over(before))
-        local = local.withColumn(f"_lcp{i}", F.last(f"_as{i}", ignorenulls=True).over(upto))
-    local = materialize(local)
+        appended[f"_as{i}"] = F.when(appends, F.col("_seq"))
+    local = local.withColumns(appended)
+
+    # Pass 2: append positions, over the same slices.  Its input is materialized and its
+    # order unique, so the summary job and the output compute the same values without
+    # writing this pass out as well.
+    local = local.withColumns({
+        name: col for i, _ in enumerate(words)
+        for name, col in ((f"_lpp{i}", F.last(f"_as{i}", ignorenulls=True).over(before)),
+                          (f"_lcp{i}", F.last(f"_as{i}", ignorenulls=True).over(upto)))})
     stats = {f"p{i}": F.col(f"_lcp{i}") for i in range(len(words))}
 
     def latest(carry, s):
@@ -224,10 +233,12 @@ def status_keyword_changes(history: DataFrame, users: DataFrame,
         return {k: s[k] if s[k] is not None else carry[k] for k in s}
 
     carries, firsts = fold_slices(local, group, order, stats, latest)
+    positions = {}
     for i, _ in enumerate(words):
         pos = carried(carries, f"p{i}", group, firsts)
-        local = local.withColumn(f"_pp{i}", F.coalesce(F.col(f"_lpp{i}"), pos))
-        local = local.withColumn(f"_cp{i}", F.coalesce(F.col(f"_lcp{i}"), pos))
+        positions[f"_pp{i}"] = F.coalesce(F.col(f"_lpp{i}"), pos)
+        positions[f"_cp{i}"] = F.coalesce(F.col(f"_lcp{i}"), pos)
+    local = local.withColumns(positions)
 
     def listed(touch: str, pos: str) -> Column:
         entries = F.array(*[F.when(F.col(f"{touch}{i}") == "a",
