@@ -16,12 +16,12 @@ in the audit.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import vocab
 from ..functions.text import preformat
 from ..functions.times import seconds_to_micros
 from ..operators import audit as audit_ops
@@ -50,24 +50,6 @@ class ExportOptions:
     link_changesets: bool = True
 
 
-@dataclass
-class ExportResult:
-    ticket: DataFrame
-    ticket_change: DataFrame
-    attachments: DataFrame          # attachment rows plus file_id, path and content
-    component: DataFrame
-    version: DataFrame
-    milestone: DataFrame
-    enum: DataFrame
-    session: DataFrame
-    session_attribute: DataFrame
-    ticket_map: DataFrame           # bug id -> ticket id
-    log: DataFrame                  # change log before rescaling, with new_time, rank, source_id
-    audit: DataFrame
-    base_tickets: DataFrame
-    extra: dict = field(default_factory=dict)
-
-
 def exported_bugs(source: Mapping[str, DataFrame], products=()) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decoded bugs that export, plus the bugs without category and the rejected ones."""
     bugs = filter_projects(source["bug"], source["project"], products) \
@@ -113,67 +95,125 @@ def change_log(source: Mapping[str, DataFrame], exported_ids: DataFrame,
     return log, rejected
 
 
+class ExportResult:
+    """Every output table of an export.
+
+    The ticket key map is materialized when the result is built, since every table
+    depends on it.  The other tables are built on first use: the change log (and the
+    tickets and audit that replay or list it) materializes its ordered scans only when a
+    consumer asks for it, so a job that needs only attachments, dimensions or sessions
+    never computes it.
+    """
+
+    def __init__(self, source: Mapping[str, DataFrame], target: Mapping[str, DataFrame] | None,
+                 options: ExportOptions):
+        self.source, self.target, self.options = source, dict(target or {}), options
+        self.decoded, self.no_category, self.rejected_bugs = exported_bugs(source, options.products)
+        self.ticket_map = ticket_key_map(self.decoded, self.target.get("ticket"), options.append)
+        self.base_tickets = shape_tickets(self.decoded, source["bug_text"], source["account"],
+                                          self.ticket_map, options.ignore_version, options.preformat)
+        self.extra: dict = {}
+
+    @cached_property
+    def _log_and_rejected(self) -> tuple[DataFrame, DataFrame]:
+        log, rejected = change_log(self.source, self.ticket_map, self.options)
+        tm = self.ticket_map.select(F.col("old_id").alias("bug_id"), F.col("new_id").alias("ticket"))
+        return log.join(tm, "bug_id", "inner"), rejected
+
+    @property
+    def log(self) -> DataFrame:
+        """Change log before rescaling, with ``ticket``, ``new_time``, ``rank``, ``source_id``."""
+        return self._log_and_rejected[0]
+
+    @cached_property
+    def ticket_change(self) -> DataFrame:
+        return self.log.select("ticket", seconds_to_micros(F.col("new_time")).alias("time"),
+                               "author", "field", "oldvalue", "newvalue")
+
+    @cached_property
+    def ticket(self) -> DataFrame:
+        replay_log = self.log.select("ticket", "field", "newvalue", F.col("new_time").alias("time"),
+                                     "rank", "source_id")
+        return hist.replay_changes(self.base_tickets.drop("bug_id"), replay_log)
+
+    @cached_property
+    def _attachments_and_duplicates(self) -> tuple[DataFrame, DataFrame]:
+        return attachment_rows(self.source["bug_file"], self.ticket_map, self.source["bug_history"],
+                               self.source["account"])
+
+    @property
+    def attachments(self) -> DataFrame:
+        """Attachment rows plus ``file_id``, ``path`` and ``content``."""
+        return self._attachments_and_duplicates[0]
+
+    @cached_property
+    def _dimension_sources(self) -> tuple[DataFrame, DataFrame]:
+        cats, versions = self.source["category"], self.source["project_version"]
+        if self.options.products:
+            cats = filter_projects(cats, self.source["project"], self.options.products)
+            versions = filter_projects(versions, self.source["project"], self.options.products)
+        return cats, versions
+
+    @cached_property
+    def component(self) -> DataFrame:
+        return dims.components_by_name(self._dimension_sources[0], self.source["account"])
+
+    @cached_property
+    def version(self) -> DataFrame:
+        return dims.distinct_versions(self._dimension_sources[1])
+
+    @cached_property
+    def milestone(self) -> DataFrame:
+        return dims.milestones_by_version(self._dimension_sources[1])
+
+    @cached_property
+    def enum(self) -> DataFrame:
+        return dims.ranked_enums(self.ticket_map.sparkSession)
+
+    @cached_property
+    def _sessions(self) -> DataFrame:
+        src = self.source
+        exported_ids = self.ticket_map.select(F.col("old_id").alias("id"))
+        bugs_out = src["bug"].join(exported_ids, "id", "left_semi")
+        ids = exported_ids.select(F.col("id").alias("bug_id"))
+        referenced = dims.referenced_user_ids(
+            (bugs_out, "reporter_id"), (bugs_out, "handler_id"),
+            (src["bugnote"].join(ids, "bug_id", "left_semi"), "reporter_id"),
+            (src["bug_history"].join(ids, "bug_id", "left_semi"), "user_id"))
+        return dims.provision_sessions(src["account"], referenced, self.target.get("session"))
+
+    @property
+    def session(self) -> DataFrame:
+        return self._sessions.select("sid", "authenticated", "last_visit")
+
+    @cached_property
+    def session_attribute(self) -> DataFrame:
+        return dims.unpivot_user_attributes(self._sessions)
+
+    @cached_property
+    def audit(self) -> DataFrame:
+        """Every bug, history row, note or file the export rejected, dropped or moved."""
+        log, rejected_history = self._log_and_rejected
+        shifts = log.filter(F.col("new_time") != F.col("time"))
+        duplicate_files = self._attachments_and_duplicates[1]
+        return (audit_ops.audit_rows(self.no_category, "bug", "no_category", "id")
+                .unionByName(audit_ops.audit_rows(self.rejected_bugs, "bug", "unknown_code",
+                                                  detail=F.col("detail")))
+                .unionByName(audit_ops.audit_rows(rejected_history, "bug_history", "unknown_code",
+                                                  detail=F.col("detail")))
+                .unionByName(shifts.select(
+                    F.when(F.col("rank") == 0, F.lit("bugnote")).otherwise(F.lit("bug_history"))
+                    .alias("table"), F.col("source_id").cast("long").alias("source_id"),
+                    F.lit("time_shift").alias("kind"), F.col("time").cast("string").alias("detail")))
+                .unionByName(audit_ops.audit_rows(duplicate_files, "bug_file", "file_duplicate", "id"))
+                .dropDuplicates(["table", "source_id", "kind"]))
+
+
 def export_tickets(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame] | None = None,
                    options: ExportOptions = ExportOptions()) -> ExportResult:
-    """Build every output table of an export (lazily, apart from the materialized key map)."""
-    spark: SparkSession = source["bug"].sparkSession
-    users = source["account"]
-    target = target or {}
-    decoded, no_category, rejected_bugs = exported_bugs(source, options.products)
-    ticket_map = ticket_key_map(decoded, target.get("ticket"), options.append)
-    base = shape_tickets(decoded, source["bug_text"], users, ticket_map,
-                         options.ignore_version, options.preformat)
-
-    log, rejected_history = change_log(source, ticket_map, options)
-    tm = ticket_map.select(F.col("old_id").alias("bug_id"), F.col("new_id").alias("ticket"))
-    log = log.join(tm, "bug_id", "inner")
-    ticket_change = log.select("ticket", seconds_to_micros(F.col("new_time")).alias("time"),
-                               "author", "field", "oldvalue", "newvalue")
-    replay_log = log.select("ticket", "field", "newvalue", F.col("new_time").alias("time"),
-                            "rank", "source_id")
-    tickets = hist.replay_changes(base.drop("bug_id"), replay_log)
-
-    attachments, duplicate_files = attachment_rows(source["bug_file"], ticket_map,
-                                                   source["bug_history"], users)
-
-    cats, versions = source["category"], source["project_version"]
-    if options.products:
-        cats = filter_projects(cats, source["project"], options.products)
-        versions = filter_projects(versions, source["project"], options.products)
-    component = dims.components_by_name(cats, users)
-    version = dims.distinct_versions(versions)
-    milestone = dims.milestones_by_version(versions)
-    enum = dims.ranked_enums(spark)
-
-    exported_ids = ticket_map.select(F.col("old_id").alias("id"))
-    bugs_out = source["bug"].join(exported_ids, "id", "left_semi")
-    ids = exported_ids.select(F.col("id").alias("bug_id"))
-    referenced = dims.referenced_user_ids(
-        (bugs_out, "reporter_id"), (bugs_out, "handler_id"),
-        (source["bugnote"].join(ids, "bug_id", "left_semi"), "reporter_id"),
-        (source["bug_history"].join(ids, "bug_id", "left_semi"), "user_id"))
-    sessions = dims.provision_sessions(users, referenced, target.get("session"))
-    session_attribute = dims.unpivot_user_attributes(sessions)
-
-    shifts = log.filter(F.col("new_time") != F.col("time"))
-    audit = (audit_ops.audit_rows(no_category, "bug", "no_category", "id")
-             .unionByName(audit_ops.audit_rows(rejected_bugs, "bug", "unknown_code",
-                                               detail=F.col("detail")))
-             .unionByName(audit_ops.audit_rows(rejected_history, "bug_history", "unknown_code",
-                                               detail=F.col("detail")))
-             .unionByName(shifts.select(
-                 F.when(F.col("rank") == 0, F.lit("bugnote")).otherwise(F.lit("bug_history"))
-                 .alias("table"), F.col("source_id").cast("long").alias("source_id"),
-                 F.lit("time_shift").alias("kind"), F.col("time").cast("string").alias("detail")))
-             .unionByName(audit_ops.audit_rows(duplicate_files, "bug_file", "file_duplicate", "id"))
-             .dropDuplicates(["table", "source_id", "kind"]))
-
-    return ExportResult(
-        ticket=tickets, ticket_change=ticket_change, attachments=attachments,
-        component=component, version=version, milestone=milestone, enum=enum,
-        session=sessions.select("sid", "authenticated", "last_visit"),
-        session_attribute=session_attribute, ticket_map=ticket_map, log=log, audit=audit,
-        base_tickets=base)
+    """Build every output table of an export (materializing the ticket key map; the other
+    tables are built when first used)."""
+    return ExportResult(source, target, options)
 
 
 ATTACHMENT_COLUMNS = ("type", "id", "filename", "size", "time", "description", "author", "ipnr")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,23 +31,6 @@ class ImportOptions:
     append: bool = True
 
 
-@dataclass
-class ImportResult:
-    project: DataFrame
-    bug: DataFrame
-    bug_text: DataFrame
-    bugnote: DataFrame
-    bugnote_text: DataFrame
-    bug_history: DataFrame
-    tag: DataFrame
-    bug_tag: DataFrame
-    category: DataFrame
-    account: DataFrame
-    bug_map: DataFrame
-    user_map: DataFrame
-    audit: DataFrame
-
-
 def accepted_tickets(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Encoded tickets an import keeps: known status and priority, and a known severity
     unless the ticket is a feature (which forces severity 10).  An unknown resolution
@@ -55,70 +39,128 @@ def accepted_tickets(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
                                 required=("status", "severity", "priority"))
 
 
+class ImportResult:
+    """Every table an import appends.
+
+    The project, the bug and text key maps, users and categories are resolved when the
+    result is built, since the bug rows need them.  Notes, history, tags, accounts
+    (with their drawn credentials) and the audit are built on first use, so a job that
+    needs only the bug rows allocates no other keys.
+    """
+
+    def __init__(self, source: Mapping[str, DataFrame], target: Mapping[str, DataFrame],
+                 options: ImportOptions):
+        spark: SparkSession = source["ticket"].sparkSession
+        self.source, self.target, self.options = source, target, options
+        tickets, changes = source["ticket"], source["ticket_change"]
+        self.project = ident.resolve_project(spark, target["project"], options.project)
+        self.project_id = int(self.project.first()["project_id"])
+        existing = target["bug"].filter(F.col("project_id") == self.project_id)
+        if not options.append and not existing.isEmpty():
+            raise TargetNotEmpty(f"project {options.project!r} already holds bugs")
+
+        self.encoded, self.rejected = accepted_tickets(tickets)
+        bug_offset, text_offset = max_id(target["bug"]), max_id(target["bug_text"])
+        self.bug_map = key_map(self.encoded, "id", bug_offset)
+        self.text_map = self.bug_map.select(
+            "old_id", (F.col("new_id") - bug_offset + text_offset).alias("new_id"))
+        self.kept_changes = changes.join(self.encoded.select(F.col("id").alias("ticket")),
+                                         "ticket", "left_semi")
+        names = ident.mentioned_names(self.encoded, self.kept_changes)
+        self.user_map = ident.resolve_users_by_name(names, target["account"])
+        self.categories = ident.resolve_categories(self.encoded, target["category"], self.project_id)
+
+    @cached_property
+    def bug(self) -> DataFrame:
+        return bug_ops.shape_bugs(self.encoded, self.bug_map, self.text_map, self.user_map,
+                                  self.categories, self.project_id)
+
+    @cached_property
+    def bug_text(self) -> DataFrame:
+        return bug_ops.split_ticket_text(self.encoded, self.text_map)
+
+    @cached_property
+    def _keywords(self) -> DataFrame:
+        return ident.explode_keywords(self.encoded)
+
+    @cached_property
+    def _tags(self) -> DataFrame:
+        return ident.resolve_tags(self._keywords, self.encoded, self.user_map, self.target.get("tag"))
+
+    @cached_property
+    def bug_tag(self) -> DataFrame:
+        return ident.link_tags(self._keywords, self.encoded, self.bug_map, self._tags, self.user_map)
+
+    @cached_property
+    def tag(self) -> DataFrame:
+        return self._tags.filter("created").select(
+            F.col("tag_id").alias("id"), "user_id", "name", F.lit("").alias("description"),
+            "date_created", "date_updated")
+
+    @cached_property
+    def _comments(self) -> DataFrame:
+        return bug_ops.split_comments(self.kept_changes, self.encoded, self.bug_map, self.user_map,
+                                      max_id(self.target["bugnote"]),
+                                      max_id(self.target["bugnote_text"]))
+
+    @cached_property
+    def _routed(self) -> tuple[DataFrame, DataFrame]:
+        return bug_ops.route_changes(self.kept_changes, self.bug_map, self.user_map)
+
+    @cached_property
+    def bugnote(self) -> DataFrame:
+        return self._comments.select(
+            F.col("note_id").alias("id"), "bug_id", "reporter_id",
+            F.col("text_id").alias("bugnote_text_id"),
+            F.col("date").alias("date_submitted"), F.col("date").alias("last_modified"))
+
+    @cached_property
+    def bugnote_text(self) -> DataFrame:
+        return self._comments.select(F.col("text_id").alias("id"), "note")
+
+    @cached_property
+    def bug_history(self) -> DataFrame:
+        """Routed field changes and note-added rows, numbered after the target's history."""
+        note_history = self._comments.select(
+            "bug_id", F.col("reporter_id").alias("user_id"),
+            F.lit("").alias("field_name"), F.col("history_old_value").alias("old_value"),
+            F.lit("").alias("new_value"), F.col("history_type").alias("type"),
+            F.col("date").alias("date_modified"))
+        history = assign_keys(
+            self._routed[0].drop("ticket").unionByName(note_history),
+            ["bug_id", "date_modified", "type", "field_name", "old_value", "new_value", "user_id"],
+            max_id(self.target["bug_history"]), name="id")
+        return history.select("id", *[c for c in history.columns if c != "id"])
+
+    @cached_property
+    def account(self) -> DataFrame:
+        """New accounts, each with a drawn password hash and cookie."""
+        new_users = self.user_map.filter("created")
+        creds = ident.provision_credentials(new_users, self.target["account"])
+        return new_users.join(creds, "user_id").select(
+            F.col("user_id").alias("id"), F.col("name").alias("username"), "realname", "email",
+            F.lit(0).cast("long").alias("last_visit"), "password", "cookie_string")
+
+    @cached_property
+    def category(self) -> DataFrame:
+        return self.categories.filter("created").select(
+            F.col("category_id").alias("id"), F.lit(self.project_id).cast("long").alias("project_id"),
+            F.lit(0).cast("long").alias("user_id"), "name")
+
+    @cached_property
+    def audit(self) -> DataFrame:
+        """Rejected tickets and changes, and tickets kept with an unknown resolution."""
+        rejected_changes = self._routed[1]
+        unknown_resolution = self.encoded.filter(F.col("resolution").isNull())
+        return (audit_rows(self.rejected, "ticket", "unknown_code", detail=F.col("detail"))
+                .unionByName(audit_rows(rejected_changes, "ticket_change", "unknown_code",
+                                        detail=F.concat_ws(":", F.col("detail"),
+                                                           F.col("time").cast("string"))))
+                .unionByName(audit_rows(unknown_resolution, "ticket", "unknown_resolution", "id")))
+
+
 def import_tickets(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame],
                    options: ImportOptions) -> ImportResult:
-    spark: SparkSession = source["ticket"].sparkSession
-    tickets, changes = source["ticket"], source["ticket_change"]
-    project = ident.resolve_project(spark, target["project"], options.project)
-    project_id = int(project.first()["project_id"])
-    existing = target["bug"].filter(F.col("project_id") == project_id)
-    if not options.append and not existing.isEmpty():
-        raise TargetNotEmpty(f"project {options.project!r} already holds bugs")
-
-    encoded, rejected = accepted_tickets(tickets)
-    bug_offset, text_offset = max_id(target["bug"]), max_id(target["bug_text"])
-    bug_map = key_map(encoded, "id", bug_offset)
-    text_map = bug_map.select("old_id", (F.col("new_id") - bug_offset + text_offset).alias("new_id"))
-
-    kept_changes = changes.join(encoded.select(F.col("id").alias("ticket")), "ticket", "left_semi")
-    names = ident.mentioned_names(encoded, kept_changes)
-    user_map = ident.resolve_users_by_name(names, target["account"])
-    categories = ident.resolve_categories(encoded, target["category"], project_id)
-
-    bug_rows = bug_ops.shape_bugs(encoded, bug_map, text_map, user_map, categories, project_id)
-    texts = bug_ops.split_ticket_text(encoded, text_map)
-
-    keywords = ident.explode_keywords(encoded)
-    tags = ident.resolve_tags(keywords, encoded, user_map, target.get("tag"))
-    bug_tags = ident.link_tags(keywords, encoded, bug_map, tags, user_map)
-
-    comments = bug_ops.split_comments(kept_changes, encoded, bug_map, user_map,
-                                      max_id(target["bugnote"]), max_id(target["bugnote_text"]))
-    routed, rejected_changes = bug_ops.route_changes(kept_changes, bug_map, user_map)
-
-    new_users = user_map.filter("created")
-    creds = ident.provision_credentials(new_users, target["account"])
-    accounts = new_users.join(creds, "user_id").select(
-        F.col("user_id").alias("id"), F.col("name").alias("username"), "realname", "email",
-        F.lit(0).cast("long").alias("last_visit"), "password", "cookie_string")
-
-    notes = comments.select(F.col("note_id").alias("id"), "bug_id", "reporter_id",
-                            F.col("text_id").alias("bugnote_text_id"),
-                            F.col("date").alias("date_submitted"), F.col("date").alias("last_modified"))
-    note_texts = comments.select(F.col("text_id").alias("id"), "note")
-    note_history = comments.select(
-        F.lit(None).cast("long").alias("id"), "bug_id", F.col("reporter_id").alias("user_id"),
-        F.lit("").alias("field_name"), F.col("history_old_value").alias("old_value"),
-        F.lit("").alias("new_value"), F.col("history_type").alias("type"),
-        F.col("date").alias("date_modified"))
-    history = assign_keys(
-        routed.drop("ticket").unionByName(note_history.drop("id")),
-        ["bug_id", "date_modified", "type", "field_name", "old_value", "new_value", "user_id"],
-        max_id(target["bug_history"]), name="id")
-    history = history.select("id", *[c for c in history.columns if c != "id"])
-
-    unknown_resolution = encoded.filter(F.col("resolution").isNull())
-    audit = (audit_rows(rejected, "ticket", "unknown_code", detail=F.col("detail"))
-             .unionByName(audit_rows(rejected_changes, "ticket_change", "unknown_code",
-                                     detail=F.concat_ws(":", F.col("detail"), F.col("time").cast("string"))))
-             .unionByName(audit_rows(unknown_resolution, "ticket", "unknown_resolution", "id")))
-    category_rows = categories.filter("created").select(
-        F.col("category_id").alias("id"), F.lit(project_id).cast("long").alias("project_id"),
-        F.lit(0).cast("long").alias("user_id"), "name")
-    tag_rows = tags.filter("created").select(
-        F.col("tag_id").alias("id"), "user_id", "name", F.lit("").alias("description"),
-        "date_created", "date_updated")
-    return ImportResult(project=project, bug=bug_rows, bug_text=texts, bugnote=notes,
-                        bugnote_text=note_texts, bug_history=history, tag=tag_rows,
-                        bug_tag=bug_tags, category=category_rows, account=accounts,
-                        bug_map=bug_map, user_map=user_map, audit=audit)
+    """Resolve the project, key maps, users and categories; the appended tables are built
+    when first used."""
+    return ImportResult(source, target, options)
