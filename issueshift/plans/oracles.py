@@ -447,11 +447,13 @@ FROM ticket t WHERE t.id IN (SELECT id FROM kept)
 QUARANTINE_SQL_TEMPLATE = """
 SELECT '{table}' AS "table", NULL::BIGINT AS id, 'null_key' AS rule, count(*) AS n FROM {table} WHERE id IS NULL HAVING count(*) > 0
 UNION ALL
-SELECT '{table}', id, 'repeated_row', sum(c - 1) FROM (SELECT id, count(*) AS c FROM {table} WHERE id IS NOT NULL GROUP BY ALL)
- GROUP BY id HAVING sum(c - 1) > 0
+SELECT '{table}', id, 'repeated_row', CAST(sum(c - 1) AS BIGINT)
+FROM (SELECT *, count(*) AS c FROM {table} WHERE id IS NOT NULL GROUP BY ALL)
+GROUP BY id HAVING sum(c - 1) > 0
 UNION ALL
-SELECT '{table}', id, 'conflicting_key', sum(c) FROM (SELECT id, count(*) AS c FROM {table} WHERE id IS NOT NULL GROUP BY ALL)
- GROUP BY id HAVING count(*) > 1
+SELECT '{table}', id, 'conflicting_key', CAST(sum(c) AS BIGINT)
+FROM (SELECT *, count(*) AS c FROM {table} WHERE id IS NOT NULL GROUP BY ALL)
+GROUP BY id HAVING count(*) > 1
 """
 
 _QUARANTINE_TABLES = ("bug", "bug_text", "category", "project", "account", "bugnote", "bugnote_text",
@@ -460,6 +462,101 @@ _QUARANTINE_TABLES = ("bug", "bug_text", "category", "project", "account", "bugn
 QUARANTINE_SQL = "\nUNION ALL\n".join(
     "SELECT * FROM (" + QUARANTINE_SQL_TEMPLATE.format(table=t) + ")" for t in _QUARANTINE_TABLES)
 
+_TICKET_COLUMNS = ("id, type, time, changetime, component, severity, priority, owner, reporter, cc, "
+                   "version, milestone, status, resolution, summary, description, keywords")
+
+TICKET_QUARANTINE_SQL = f"""
+SELECT 'ticket' AS "table", NULL::BIGINT AS ticket, NULL::BIGINT AS time, NULL::VARCHAR AS field,
+       'null_key' AS rule, count(*) AS n
+FROM ticket WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'ticket', id, NULL, NULL, 'conflicting_key', CAST(sum(c) AS BIGINT)
+FROM (SELECT {_TICKET_COLUMNS}, count(*) AS c FROM ticket WHERE id IS NOT NULL GROUP BY ALL)
+GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'ticket_change', ticket, time, field, 'null_key', count(*)
+FROM ticket_change WHERE ticket IS NULL OR time IS NULL OR field IS NULL GROUP BY ticket, time, field
+UNION ALL
+SELECT 'ticket_change', ticket, time, field, 'conflicting_key', CAST(sum(c) AS BIGINT)
+FROM (SELECT ticket, time, author, field, oldvalue, newvalue, count(*) AS c FROM ticket_change
+      WHERE ticket IS NOT NULL AND time IS NOT NULL AND field IS NOT NULL GROUP BY ALL)
+GROUP BY ticket, time, field HAVING count(*) > 1
+UNION ALL
+SELECT 'ticket_change', c.ticket, c.time, c.field, 'orphan', count(*)
+FROM ticket_change c
+WHERE c.ticket IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ticket t WHERE t.id = c.ticket)
+GROUP BY c.ticket, c.time, c.field
+"""
+
+# The ticket table appended to itself: every row twice.
+SELF_APPENDED_TICKETS_SQL = f"""
+SELECT {_TICKET_COLUMNS} FROM ticket
+UNION ALL
+SELECT {_TICKET_COLUMNS} FROM ticket
+"""
+
+# The enum table after its priority slice is replaced by the ranked priorities: ranked
+# severities and priorities ('1' for the highest code) and one row per bug status code.
+REPLACED_ENUM_SLICE_SQL = f"""
+SELECT 'severity' AS type, {_SEVERITY.format(c='code')} AS name,
+       CAST(row_number() OVER (ORDER BY code DESC) AS VARCHAR) AS value
+FROM range(10, 90, 10) r(code)
+UNION ALL
+SELECT 'priority', {_PRIORITY.format(c='code')}, CAST(row_number() OVER (ORDER BY code DESC) AS VARCHAR)
+FROM range(10, 70, 10) r(code)
+UNION ALL
+SELECT DISTINCT 'status', CAST(status AS VARCHAR), CAST(status AS VARCHAR) FROM bug WHERE status IS NOT NULL
+"""
+
+CLEANED_TABLES_SQL = """
+SELECT name AS "table", 0::BIGINT AS rows
+FROM (VALUES ('bug'), ('bug_text'), ('bugnote'), ('bugnote_text'), ('bug_history'), ('bug_file')) t(name)
+"""
+
+# Stored files of exported bugs (new ticket ids as in the export), lowest file id per
+# (ticket, filename).
+_EXPORTED_FILES = f"""
+WITH exported AS (
+  SELECT b.id, row_number() OVER (ORDER BY b.id) AS ticket_id
+  FROM bug b JOIN category c ON b.category_id = c.id WHERE {_KNOWN.replace('status', 'b.status')
+      .replace('resolution', 'b.resolution').replace('severity', 'b.severity').replace('priority', 'b.priority')}
+), stored AS (
+  SELECT f.*, e.ticket_id FROM bug_file f JOIN exported e ON f.bug_id = e.id WHERE f.content IS NOT NULL
+), kept AS (
+  SELECT s.* FROM stored s
+  WHERE s.id = (SELECT min(s2.id) FROM stored s2 WHERE s2.ticket_id = s.ticket_id AND s2.filename = s.filename)
+)
+"""
+
+
+def _storage_path(ticket_id: str, filename: str) -> str:
+    h = f"sha1(CAST({ticket_id} AS VARCHAR))"
+    return (f"'files/attachments/ticket/' || substr({h}, 1, 3) || '/' || {h} || '/' || sha1({filename}) "
+            f"|| regexp_extract({filename}, '[^/.][^/]*(\\.[^./]*)$', 1)")
+
+
+ATTACHMENT_PATHS_SQL = _EXPORTED_FILES + f"""
+SELECT id AS file_id, ticket_id, {_storage_path('ticket_id', 'filename')} AS path FROM kept
+"""
+
+ATTACHMENT_ROWS_SQL = _EXPORTED_FILES + """
+SELECT 'ticket' AS type, k.ticket_id AS id, k.filename, k.filesize AS size, k.date_added * 1000000 AS time,
+       k.description, coalesce(u.username, '') AS author, '127.0.0.1' AS ipnr
+FROM kept k
+LEFT JOIN (SELECT bug_id, old_value, arg_min(user_id, id) AS user_id FROM bug_history WHERE type = 9
+           GROUP BY bug_id, old_value) up ON up.bug_id = k.bug_id AND up.old_value = k.filename
+LEFT JOIN account u ON u.id = up.user_id AND up.user_id <> 0
+"""
+
+# Files written by the blob sink, each at the path of (file id, filename): the lowest id
+# of a path is written with all its bytes; later rows of the same path are not.
+FILE_MANIFEST_SQL = f"""
+SELECT id, path, CASE WHEN first THEN octet_length(content) END AS bytes, first AS ok
+FROM (SELECT id, content, {_storage_path('id', 'filename')} AS path,
+             row_number() OVER (PARTITION BY {_storage_path('id', 'filename')} ORDER BY id) = 1 AS first
+      FROM bug_file WHERE content IS NOT NULL)
+"""
+
 ORACLES: dict[str, str] = {
     "decode_enums": BUG_LABELS_SQL,
     "encode_enums": TICKET_CODES_SQL,
@@ -515,4 +612,12 @@ ORACLES: dict[str, str] = {
     "export_ticket_key_map": EXPORT_KEY_MAP_SQL,
     "split_ticket_text": TICKET_TEXT_SQL,
     "load_bug_database": QUARANTINE_SQL,
+    "load_ticket_database": TICKET_QUARANTINE_SQL,
+    "sink_append": SELF_APPENDED_TICKETS_SQL,
+    "sink_replace_table": DISTINCT_VERSIONS_SQL,
+    "sink_replace_where": REPLACED_ENUM_SLICE_SQL,
+    "clean_target": CLEANED_TABLES_SQL,
+    "attachment_paths": ATTACHMENT_PATHS_SQL,
+    "attachment_metadata": ATTACHMENT_ROWS_SQL,
+    "sink_attachment_files": FILE_MANIFEST_SQL,
 }
