@@ -557,6 +557,152 @@ FROM (SELECT id, content, {_storage_path('id', 'filename')} AS path,
       FROM bug_file WHERE content IS NOT NULL)
 """
 
+def _floor_seconds(c: str) -> str:
+    """Epoch microseconds in ``c`` floored to seconds, in integer arithmetic."""
+    return f"(({c} - ((({c}) % 1000000) + 1000000) % 1000000) // 1000000)"
+
+
+# Accounts for every non-empty username: the lowest existing id, else a new id above the
+# largest account id, numbered in name order.  ``{names}`` lists the names mentioned.
+_USER_MAP = """
+ex AS (SELECT username, min(id) AS uid FROM account GROUP BY username),
+m AS (SELECT n.name, ex.uid FROM (SELECT DISTINCT name FROM {names} WHERE name IS NOT NULL AND name <> '') n
+      LEFT JOIN ex ON n.name = ex.username),
+users AS (SELECT name, uid AS user_id FROM m WHERE uid IS NOT NULL
+          UNION ALL
+          SELECT name, (SELECT max(id) FROM account) + row_number() OVER (ORDER BY name) FROM m WHERE uid IS NULL)
+"""
+
+_MENTIONED = """(
+  SELECT reporter AS name FROM {t} UNION ALL SELECT owner FROM {t} UNION ALL SELECT author FROM {c}
+  UNION ALL SELECT oldvalue FROM {c} WHERE field IN ('owner', 'reporter')
+  UNION ALL SELECT newvalue FROM {c} WHERE field IN ('owner', 'reporter'))"""
+
+# Tickets an import keeps: known status and priority, and a known severity unless the type
+# contains 'feature' (severity 10); an unknown resolution is kept with a NULL code.  New bug
+# ids follow the largest bug id in ticket-id order.
+_IMPORT_TICKETS = f"""
+coded AS (
+  SELECT t.*, {_ENC_STATUS.format(c='t.status')} AS status_code,
+         {_ENC_RESOLUTION.format(c='t.resolution')} AS resolution_code,
+         CASE WHEN contains(t.type, 'feature') THEN 10 ELSE {_ENC_SEVERITY.format(c='t.severity')} END AS severity_code,
+         {_ENC_PRIORITY.format(c='t.priority')} AS priority_code
+  FROM ticket t),
+kept AS (SELECT * FROM coded WHERE status_code IS NOT NULL AND severity_code IS NOT NULL AND priority_code IS NOT NULL),
+bug_map AS (SELECT id AS ticket, (SELECT coalesce(max(id), 0) FROM bug) + row_number() OVER (ORDER BY id) AS bug_id,
+                   (SELECT coalesce(max(id), 0) FROM bug_text) + row_number() OVER (ORDER BY id) AS text_id
+            FROM kept)
+"""
+
+IMPORTED_BUGS_SQL = f"""
+WITH {_IMPORT_TICKETS},
+kept_changes AS (SELECT * FROM ticket_change WHERE ticket IN (SELECT id FROM kept)),
+{_USER_MAP.format(names=_MENTIONED.format(t='kept', c='kept_changes'))},
+p AS (SELECT min(id) AS pid FROM project WHERE name = 'Helix'),
+comp AS (SELECT coalesce(component, '') AS name, min(id) AS first_ticket FROM kept GROUP BY 1),
+cex AS (SELECT name, min(id) AS cid FROM category WHERE project_id = (SELECT pid FROM p) GROUP BY name),
+cm AS (SELECT comp.name, comp.first_ticket, cex.cid FROM comp LEFT JOIN cex ON comp.name = cex.name),
+cats AS (SELECT name, cid AS category_id FROM cm WHERE cid IS NOT NULL
+         UNION ALL
+         SELECT name, (SELECT max(id) FROM category) + row_number() OVER (ORDER BY first_ticket, name) FROM cm WHERE cid IS NULL)
+SELECT b.bug_id AS id, (SELECT pid FROM p) AS project_id, coalesce(r.user_id, 0) AS reporter_id,
+       coalesce(o.user_id, 0) AS handler_id, c.category_id, b.text_id AS bug_text_id,
+       k.priority_code AS priority, k.severity_code AS severity, k.status_code AS status,
+       k.resolution_code AS resolution, k.version, k.milestone AS target_version, k.summary,
+       {_floor_seconds('k.time')} AS date_submitted, {_floor_seconds('k.changetime')} AS last_updated
+FROM kept k JOIN bug_map b ON b.ticket = k.id
+LEFT JOIN users r ON r.name = k.reporter
+LEFT JOIN users o ON o.name = k.owner
+LEFT JOIN cats c ON c.name = coalesce(k.component, '')
+"""
+
+# Users of the import reports that show one step on its own: every name the ticket
+# database mentions.
+_ALL_USERS = _USER_MAP.format(names=_MENTIONED.format(t="ticket", c="ticket_change"))
+
+# Type-0 history rows from routed ticket changes; a change of a ticket the import does not
+# keep has no bug id.
+ROUTED_CHANGES_SQL = f"""
+WITH {_IMPORT_TICKETS}, {_ALL_USERS},
+routed AS (
+  SELECT c.*,
+         CASE c.field
+           WHEN 'owner' THEN CAST(coalesce(uo.user_id, 0) AS VARCHAR)
+           WHEN 'reporter' THEN CAST(coalesce(uo.user_id, 0) AS VARCHAR)
+           WHEN 'resolution' THEN CAST({_ENC_RESOLUTION.format(c='c.oldvalue')} AS VARCHAR)
+           WHEN 'status' THEN CAST({_ENC_STATUS.format(c='c.oldvalue')} AS VARCHAR)
+           WHEN 'priority' THEN CAST({_ENC_PRIORITY.format(c='c.oldvalue')} AS VARCHAR)
+           WHEN 'severity' THEN CAST({_ENC_SEVERITY.format(c='c.oldvalue')} AS VARCHAR)
+           ELSE coalesce(c.oldvalue, '') END AS old_value,
+         CASE c.field
+           WHEN 'owner' THEN CAST(coalesce(un.user_id, 0) AS VARCHAR)
+           WHEN 'reporter' THEN CAST(coalesce(un.user_id, 0) AS VARCHAR)
+           WHEN 'resolution' THEN CAST({_ENC_RESOLUTION.format(c='c.newvalue')} AS VARCHAR)
+           WHEN 'status' THEN CAST({_ENC_STATUS.format(c='c.newvalue')} AS VARCHAR)
+           WHEN 'priority' THEN CAST({_ENC_PRIORITY.format(c='c.newvalue')} AS VARCHAR)
+           WHEN 'severity' THEN CAST({_ENC_SEVERITY.format(c='c.newvalue')} AS VARCHAR)
+           ELSE coalesce(c.newvalue, '') END AS new_value,
+         coalesce(ua.user_id, 0) AS user_id
+  FROM ticket_change c
+  LEFT JOIN users uo ON uo.name = c.oldvalue
+  LEFT JOIN users un ON un.name = c.newvalue
+  LEFT JOIN users ua ON ua.name = c.author
+  WHERE c.field IN ('resolution', 'status', 'priority', 'severity', 'owner', 'reporter', 'milestone',
+                    'summary', 'version', 'fixed_in_version'))
+SELECT b.bug_id, r.user_id,
+       CASE r.field WHEN 'owner' THEN 'handler_id' WHEN 'reporter' THEN 'reporter_id'
+                    WHEN 'milestone' THEN 'target_version' ELSE r.field END AS field_name,
+       r.old_value, r.new_value, 0 AS type, {_floor_seconds('r.time')} AS date_modified
+FROM routed r LEFT JOIN bug_map b ON b.ticket = r.ticket
+WHERE r.old_value IS NOT NULL AND r.new_value IS NOT NULL
+"""
+
+# Each comment of an existing ticket as a note, its text and a note-added history row;
+# (ticket, time) is unique among comments, so it orders them.
+SPLIT_COMMENTS_SQL = f"""
+WITH {_IMPORT_TICKETS}, {_ALL_USERS},
+comments AS (
+  SELECT c.*, row_number() OVER (ORDER BY c.ticket, c.time) AS rank
+  FROM ticket_change c WHERE c.field = 'comment' AND c.ticket IN (SELECT id FROM ticket))
+SELECT (SELECT coalesce(max(id), 0) FROM bugnote) + rank AS note_id,
+       (SELECT coalesce(max(id), 0) FROM bugnote_text) + rank AS text_id,
+       b.bug_id, coalesce(u.user_id, 0) AS reporter_id, {_floor_seconds('c.time')} AS date,
+       coalesce(regexp_replace(c.newvalue, '[^\\x{{00}}-\\x{{FF}}]', '?', 'g'), '') AS note,
+       2 AS history_type, CAST((SELECT coalesce(max(id), 0) FROM bugnote) + rank AS VARCHAR) AS history_old_value
+FROM comments c LEFT JOIN bug_map b ON b.ticket = c.ticket LEFT JOIN users u ON u.name = c.author
+"""
+
+# One tag per distinct keyword piece, numbered by (first ticket using it, position there).
+_KEYWORD_TAGS = f"""
+pieces AS ({KEYWORD_PIECES_SQL}),
+firsts AS (SELECT keyword, min(struct_pack(id := id, pos := pos)) AS first FROM pieces GROUP BY keyword),
+tags AS (SELECT keyword AS name, row_number() OVER (ORDER BY first) AS tag_id, first.id AS ticket FROM firsts)
+"""
+
+KEYWORD_TAGS_SQL = f"""
+WITH {_ALL_USERS}, {_KEYWORD_TAGS}
+SELECT g.name, g.tag_id, coalesce(u.user_id, 0) AS user_id, {_floor_seconds('t.time')} AS date_created,
+       {_floor_seconds('t.time')} AS date_updated
+FROM tags g JOIN ticket t ON t.id = g.ticket LEFT JOIN users u ON u.name = t.reporter
+"""
+
+TAG_LINKS_SQL = f"""
+WITH {_IMPORT_TICKETS}, {_ALL_USERS}, {_KEYWORD_TAGS}
+SELECT DISTINCT b.bug_id, g.tag_id, coalesce(u.user_id, 0) AS user_id, {_floor_seconds('t.time')} AS date_attached
+FROM pieces p JOIN ticket t ON t.id = p.id JOIN bug_map b ON b.ticket = p.id JOIN tags g ON g.name = p.keyword
+LEFT JOIN users u ON u.name = t.reporter
+"""
+
+EXPORTED_ATTACHMENTS_SQL = _EXPORTED_FILES + f"""
+SELECT 'ticket' AS type, k.ticket_id AS id, k.filename, k.filesize AS size, k.date_added * 1000000 AS time,
+       k.description, coalesce(u.username, '') AS author, '127.0.0.1' AS ipnr,
+       {_storage_path('k.ticket_id', 'k.filename')} AS path
+FROM kept k
+LEFT JOIN (SELECT bug_id, old_value, arg_min(user_id, id) AS user_id FROM bug_history WHERE type = 9
+           GROUP BY bug_id, old_value) up ON up.bug_id = k.bug_id AND up.old_value = k.filename
+LEFT JOIN account u ON u.id = up.user_id AND up.user_id <> 0
+"""
+
 ORACLES: dict[str, str] = {
     "decode_enums": BUG_LABELS_SQL,
     "encode_enums": TICKET_CODES_SQL,
@@ -620,4 +766,10 @@ ORACLES: dict[str, str] = {
     "attachment_paths": ATTACHMENT_PATHS_SQL,
     "attachment_metadata": ATTACHMENT_ROWS_SQL,
     "sink_attachment_files": FILE_MANIFEST_SQL,
+    "import_bug_rows": IMPORTED_BUGS_SQL,
+    "route_changes": ROUTED_CHANGES_SQL,
+    "split_comments": SPLIT_COMMENTS_SQL,
+    "resolve_tags": KEYWORD_TAGS_SQL,
+    "link_tags": TAG_LINKS_SQL,
+    "export_attachments": EXPORTED_ATTACHMENTS_SQL,
 }
