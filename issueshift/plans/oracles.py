@@ -703,6 +703,36 @@ LEFT JOIN (SELECT bug_id, old_value, arg_min(user_id, id) AS user_id FROM bug_hi
 LEFT JOIN account u ON u.id = up.user_id AND up.user_id <> 0
 """
 
+# Bugs copied into project 1 of an empty target: ids ranked by source id; accounts referenced
+# by bugs and categories numbered in source-id order; categories sharing a name share the id
+# ranked by their lowest source id; text ids ranked; unknown, NULL or 0 keys become 0.
+MERGED_BUGS_SQL = """
+WITH users AS (
+  SELECT id AS old_id, row_number() OVER (ORDER BY id) AS new_id FROM account
+  WHERE id <> 0 AND id IN (SELECT reporter_id FROM bug UNION SELECT handler_id FROM bug UNION SELECT user_id FROM category)
+), names AS (
+  SELECT name, row_number() OVER (ORDER BY min(id)) AS new_id FROM category GROUP BY name
+), cats AS (
+  SELECT c.id AS old_id, n.new_id FROM category c JOIN names n ON n.name = c.name
+), texts AS (
+  SELECT DISTINCT id AS old_id, dense_rank() OVER (ORDER BY id) AS new_id FROM bug_text WHERE id IS NOT NULL
+), bugs AS (
+  SELECT b.*, dense_rank() OVER (ORDER BY b.id) AS new_id FROM bug b
+)
+SELECT b.new_id AS id, b.id AS source_id, 1 AS project_id, coalesce(r.new_id, 0) AS reporter_id,
+       coalesce(h.new_id, 0) AS handler_id,
+       CASE WHEN b.duplicate_id > 0 THEN coalesce(d.new_id, 0) ELSE 0 END AS duplicate_id, 0 AS profile_id,
+       coalesce(c.new_id, 0) AS category_id, coalesce(t.new_id, 0) AS bug_text_id,
+       b.priority, b.severity, b.status, b.resolution, b.version, b.target_version, b.summary,
+       b.date_submitted, b.last_updated
+FROM bugs b
+LEFT JOIN users r ON r.old_id = b.reporter_id
+LEFT JOIN users h ON h.old_id = b.handler_id
+LEFT JOIN (SELECT DISTINCT id, new_id FROM bugs) d ON d.id = b.duplicate_id
+LEFT JOIN cats c ON c.old_id = b.category_id
+LEFT JOIN texts t ON t.old_id = b.bug_text_id
+"""
+
 ORACLES: dict[str, str] = {
     "decode_enums": BUG_LABELS_SQL,
     "encode_enums": TICKET_CODES_SQL,
@@ -772,4 +802,5 @@ ORACLES: dict[str, str] = {
     "resolve_tags": KEYWORD_TAGS_SQL,
     "link_tags": TAG_LINKS_SQL,
     "export_attachments": EXPORTED_ATTACHMENTS_SQL,
+    "merge_bug_copy": MERGED_BUGS_SQL,
 }
