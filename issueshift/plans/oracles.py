@@ -733,6 +733,39 @@ LEFT JOIN cats c ON c.old_id = b.category_id
 LEFT JOIN texts t ON t.old_id = b.bug_text_id
 """
 
+def _status_keyword(v: str) -> str:
+    """Keyword of a status code given as text (20 FEEDBACK, 30 ACKNOWLEDGED, 40 CONFIRMED,
+    60 QA, 80 RESOLVED); NULL for other codes and non-integers."""
+    code = f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END"
+    return (f"CASE {code} WHEN 20 THEN 'FEEDBACK' WHEN 30 THEN 'ACKNOWLEDGED' WHEN 40 THEN 'CONFIRMED' "
+            f"WHEN 60 THEN 'QA' WHEN 80 THEN 'RESOLVED' END")
+
+
+# The keyword list of each bug folded event by event over its status history in
+# (date_modified, id) order, one recursion step per event.
+STATUS_KEYWORD_CHANGES_SQL = f"""
+WITH RECURSIVE ev AS (
+  SELECT bug_id, id, user_id, date_modified, {_status_keyword('old_value')} AS r, {_status_keyword('new_value')} AS a,
+         row_number() OVER (PARTITION BY bug_id ORDER BY date_modified, id) AS i
+  FROM bug_history WHERE lower(field_name) = 'status'
+), fold AS (
+  SELECT bug_id, 0::BIGINT AS i, []::VARCHAR[] AS s, NULL::VARCHAR[] AS old,
+         NULL::BIGINT AS id, NULL::BIGINT AS user_id, NULL::BIGINT AS time
+  FROM (SELECT DISTINCT bug_id FROM ev)
+  UNION ALL
+  SELECT bug_id, i,
+         CASE WHEN a IS NOT NULL AND NOT list_contains(kept, a) THEN list_append(kept, a) ELSE kept END,
+         CASE WHEN r IS NOT NULL AND NOT list_contains(s, r) THEN list_append(s, r) ELSE s END,
+         id, user_id, date_modified
+  FROM (SELECT e.*, f.s, list_filter(f.s, lambda x: x IS DISTINCT FROM e.r) AS kept
+        FROM fold f JOIN ev e ON e.bug_id = f.bug_id AND e.i = f.i + 1)
+)
+SELECT f.bug_id, f.id, f.time, coalesce(u.username, '') AS author, 'keywords' AS field,
+       array_to_string(f.old, ' ') AS oldvalue, array_to_string(f.s, ' ') AS newvalue
+FROM fold f LEFT JOIN account u ON u.id = f.user_id AND f.user_id <> 0
+WHERE f.i > 0 AND f.old <> f.s
+"""
+
 ORACLES: dict[str, str] = {
     "decode_enums": BUG_LABELS_SQL,
     "encode_enums": TICKET_CODES_SQL,
@@ -803,4 +836,5 @@ ORACLES: dict[str, str] = {
     "link_tags": TAG_LINKS_SQL,
     "export_attachments": EXPORTED_ATTACHMENTS_SQL,
     "merge_bug_copy": MERGED_BUGS_SQL,
+    "status_keyword_changes": STATUS_KEYWORD_CHANGES_SQL,
 }
