@@ -766,6 +766,24 @@ FROM fold f LEFT JOIN account u ON u.id = f.user_id AND f.user_id <> 0
 WHERE f.i > 0 AND f.old <> f.s
 """
 
+# The four kinds of change row of the export, tagged with rank (0 notes, 1 changeset
+# comments, 2 keyword changes, 3 decoded field changes) and their source id.
+CHANGE_LOG_SQL = f"""
+SELECT bug_id, time, author, field, oldvalue, newvalue, 0 AS rank, note_id AS source_id FROM ({NOTE_COMMENTS_SQL})
+UNION ALL
+SELECT bug_id, time, author, field, oldvalue, newvalue, 1, id FROM ({CHANGESET_COMMENTS_SQL})
+UNION ALL
+SELECT bug_id, time, author, field, oldvalue, newvalue, 2, id FROM ({STATUS_KEYWORD_CHANGES_SQL})
+UNION ALL
+SELECT d.bug_id, d.date_modified, coalesce(u.username, ''),
+       CASE d.field WHEN 'handler_id' THEN 'owner' WHEN 'name' THEN 'component'
+                    WHEN 'version' THEN 'product_version' WHEN 'milestone' THEN 'product_version'
+                    ELSE d.field END,
+       d.old_value, d.new_value, 3, d.id
+FROM ({_decoded(KEPT_FIELDS_SQL)}) d LEFT JOIN account u ON u.id = d.user_id AND d.user_id <> 0
+WHERE d.old_value IS DISTINCT FROM d.new_value
+"""
+
 ORACLES: dict[str, str] = {
     "decode_enums": BUG_LABELS_SQL,
     "encode_enums": TICKET_CODES_SQL,
@@ -837,4 +855,5 @@ ORACLES: dict[str, str] = {
     "export_attachments": EXPORTED_ATTACHMENTS_SQL,
     "merge_bug_copy": MERGED_BUGS_SQL,
     "status_keyword_changes": STATUS_KEYWORD_CHANGES_SQL,
+    "union_change_log": CHANGE_LOG_SQL,
 }
