@@ -784,6 +784,39 @@ FROM ({_decoded(KEPT_FIELDS_SQL)}) d LEFT JOIN account u ON u.id = d.user_id AND
 WHERE d.old_value IS DISTINCT FROM d.new_value
 """
 
+_REPLAYED = ("type", "component", "severity", "priority", "owner", "reporter", "cc", "version", "milestone",
+             "status", "resolution", "summary", "description", "keywords")
+
+# Base tickets with every text column that the change log names as a field replaced by its
+# latest change.  De-collision keeps the order of each (bug, field) group, so the latest by
+# new time is the latest by (time, rank, source id).
+EXPORTED_TICKETS_SQL = f"""
+WITH base AS ({BASE_TICKETS_SQL}),
+tmap AS (
+  SELECT b.id AS bug_id, row_number() OVER (ORDER BY b.id) AS ticket_id
+  FROM bug b JOIN category c ON b.category_id = c.id
+  WHERE b.status IN (10,20,30,40,50,60,80,90) AND b.resolution IN (10,20,30,40,50,60,70,80,90)
+    AND b.severity IN (10,20,30,40,50,60,70,80) AND b.priority IN (10,20,30,40,50,60)),
+latest AS (
+  SELECT t.ticket_id, l.field,
+         arg_max(l.newvalue, struct_pack(t := l.time, r := l.rank, s := l.source_id)) AS v
+  FROM ({CHANGE_LOG_SQL}) l JOIN tmap t ON t.bug_id = l.bug_id
+  WHERE l.field IN ({", ".join(f"'{c}'" for c in _REPLAYED)})
+  GROUP BY t.ticket_id, l.field)
+SELECT b.id, {", ".join(
+    f"CASE WHEN bool_or(l.field = '{c}') THEN max(l.v) FILTER (WHERE l.field = '{c}') ELSE any_value(b.{c}) END AS {c}"
+    if c in _REPLAYED else f"any_value(b.{c}) AS {c}"
+    for c in ("type", "time", "changetime", "component", "severity", "priority", "owner", "reporter", "cc",
+              "version", "milestone", "status", "resolution", "summary", "description", "keywords"))}
+FROM base b LEFT JOIN latest l ON l.ticket_id = b.id
+GROUP BY b.id
+"""
+
+REPLAYED_FIELDS_SQL = f"""
+SELECT id, status, resolution, priority, severity, owner, component, summary, keywords, milestone, version
+FROM ({EXPORTED_TICKETS_SQL})
+"""
+
 ORACLES: dict[str, str] = {
     "decode_enums": BUG_LABELS_SQL,
     "encode_enums": TICKET_CODES_SQL,
@@ -856,4 +889,6 @@ ORACLES: dict[str, str] = {
     "merge_bug_copy": MERGED_BUGS_SQL,
     "status_keyword_changes": STATUS_KEYWORD_CHANGES_SQL,
     "union_change_log": CHANGE_LOG_SQL,
+    "export_ticket_rows": EXPORTED_TICKETS_SQL,
+    "replay_changes": REPLAYED_FIELDS_SQL,
 }
