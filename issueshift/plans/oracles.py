@@ -817,6 +817,20 @@ SELECT id, status, resolution, priority, severity, owner, component, summary, ke
 FROM ({EXPORTED_TICKETS_SQL})
 """
 
+# Rows an export produces: tickets, comments (note and changeset comments), changes (keyword
+# and field changes) of exported bugs, and attachment rows.
+MIGRATION_TOTALS_SQL = f"""
+WITH exported AS (
+  SELECT b.id FROM bug b JOIN category c ON b.category_id = c.id
+  WHERE b.status IN (10,20,30,40,50,60,80,90) AND b.resolution IN (10,20,30,40,50,60,70,80,90)
+    AND b.severity IN (10,20,30,40,50,60,70,80) AND b.priority IN (10,20,30,40,50,60)),
+log AS (SELECT rank FROM ({CHANGE_LOG_SQL}) WHERE bug_id IN (SELECT id FROM exported))
+SELECT 'tickets' AS kind, count(*) AS rows FROM exported
+UNION ALL SELECT 'comments', count(*) FILTER (WHERE rank <= 1) FROM log
+UNION ALL SELECT 'changes', count(*) FILTER (WHERE rank >= 2) FROM log
+UNION ALL SELECT 'attachments', count(*) FROM ({EXPORTED_ATTACHMENTS_SQL})
+"""
+
 ORACLES: dict[str, str] = {
     "decode_enums": BUG_LABELS_SQL,
     "encode_enums": TICKET_CODES_SQL,
@@ -891,4 +905,5 @@ ORACLES: dict[str, str] = {
     "union_change_log": CHANGE_LOG_SQL,
     "export_ticket_rows": EXPORTED_TICKETS_SQL,
     "replay_changes": REPLAYED_FIELDS_SQL,
+    "migration_totals": MIGRATION_TOTALS_SQL,
 }
