@@ -12,12 +12,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from .. import vocab
 from ..functions.changesets import changeset_link
 from ..functions.enums import integer_code, integer_text, known, literal_map, lookup
 from ..session import materialize
-from .scan import carried, fold_slices, index_and_running_max, local_window, slice_groups
+from .scan import (carried, drop_carries, fold_slices, index_and_running_max, local_window,
+                   slice_groups, with_carries)
 from .tickets import resolve_logins
 
 CHANGE_COLUMNS = ("bug_id", "time", "author", "field", "oldvalue", "newvalue")
@@ -203,14 +205,16 @@ def status_keyword_changes(history: DataFrame, users: DataFrame,
                 **{f"t{i}": s[f"t{i}"] if s[f"t{i}"] is not None else carry[f"t{i}"]
                    for i in range(len(words))}}
 
-    carries, firsts = fold_slices(local, group, order, stats, extend)
-    seq = F.col("_li") + F.coalesce(carried(carries, "n", group, firsts), F.lit(0))
+    carries = fold_slices(local, group, order, stats, extend,
+                          {"n": LongType(), **{f"t{i}": StringType() for i in range(len(words))}})
+    local = with_carries(local, carries, group)
+    seq = F.col("_li") + F.coalesce(carried("n"), F.lit(0))
     filled = {"_seq": seq.cast("long")}
     for i, _ in enumerate(words):
-        touch = carried(carries, f"t{i}", group, firsts)
+        touch = carried(f"t{i}")
         filled[f"_pt{i}"] = F.coalesce(F.col(f"_lpt{i}"), touch)
         filled[f"_ct{i}"] = F.coalesce(F.col(f"_lct{i}"), touch)
-    local = local.withColumns(filled)
+    local = drop_carries(local.withColumns(filled))
     appended = {}
     for i, word in enumerate(words):
         appends = (F.col(f"_t{i}") == "a") & (F.coalesce(F.col("_r") == word, F.lit(False))
@@ -232,13 +236,15 @@ def status_keyword_changes(history: DataFrame, users: DataFrame,
             return dict(s)
         return {k: s[k] if s[k] is not None else carry[k] for k in s}
 
-    carries, firsts = fold_slices(local, group, order, stats, latest)
+    carries = fold_slices(local, group, order, stats, latest,
+                          {f"p{i}": LongType() for i in range(len(words))})
+    local = with_carries(local, carries, group)
     positions = {}
     for i, _ in enumerate(words):
-        pos = carried(carries, f"p{i}", group, firsts)
+        pos = carried(f"p{i}")
         positions[f"_pp{i}"] = F.coalesce(F.col(f"_lpp{i}"), pos)
         positions[f"_cp{i}"] = F.coalesce(F.col(f"_lcp{i}"), pos)
-    local = local.withColumns(positions)
+    local = drop_carries(local.withColumns(positions))
 
     def listed(touch: str, pos: str) -> Column:
         entries = F.array(*[F.when(F.col(f"{touch}{i}") == "a",

@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.enums import literal_map
 from ..session import materialize
 
 # Bits of monotonically_increasing_id() that hold the row position inside a partition.
@@ -52,13 +51,15 @@ def assign_keys(df: DataFrame, order_by: Sequence[str | Column], offset: int = 0
     numbered = materialize(numbered)
     counts = sorted((r[0], r[1]) for r in
                     numbered.groupBy("_kpart").agg(F.count(F.lit(1))).collect())
-    starts, running = {}, offset
+    starts, running = [], offset
     for part, count in counts:
-        starts[part] = running
+        starts.append((part, running))
         running += count
-    start = literal_map(starts)[F.col("_kpart")] if starts else F.lit(offset)
-    return numbered.withColumn(name, (start + F.col("_kpos") + 1).cast("long")) \
-        .drop("_kpart", "_kpos")
+    # One row per non-empty partition: a local table, broadcast without a job of its own.
+    start_rows = spark.createDataFrame(starts, "_kpart int, _kstart long")
+    return (numbered.join(F.broadcast(start_rows), "_kpart")
+            .withColumn(name, (F.col("_kstart") + F.col("_kpos") + 1).cast("long"))
+            .drop("_kpart", "_kpos", "_kstart"))
 
 
 def key_map(df: DataFrame, key: str = "id", offset: int = 0,

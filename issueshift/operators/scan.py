@@ -7,7 +7,8 @@ into many contiguous slices.  Each slice is scanned locally (a window over
 (slice, group)), and what one slice needs from the slices before it -- a row count,
 a running maximum, the last non-NULL values -- is read from one summary row per
 slice.  The summaries are a bounded list (one per partition), folded in order on the
-driver, and applied back as literal maps keyed by slice.
+driver, and joined back as a small local table keyed by slice (broadcast, its size bounded
+by the number of partitions).
 
 Local results are materialized before the summaries are taken, so the slicing the
 summaries describe is the one the rows carry, even after a lost executor.
@@ -19,8 +20,8 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, IntegerType, LongType, StructField, StructType
 
-from ..functions.enums import literal_map
 from ..session import materialize
 
 SLICE = "_slice"
@@ -39,14 +40,14 @@ def local_window(group_cols: Sequence[str], order_cols: Sequence[str]) -> Window
 
 
 def fold_slices(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                stats: Mapping[str, Column],
-                combine: Callable[[dict | None, dict], dict]) -> tuple[dict[int, dict], dict[int, tuple]]:
+                stats: Mapping[str, Column], combine: Callable[[dict | None, dict], dict],
+                carry_types: Mapping[str, DataType]) -> DataFrame:
     """Carry into each slice's first group from the slices before it.
 
     ``stats`` are read at the last row of each slice (the end of its last group);
-    ``combine(carry, stats)`` extends a group's carry over one slice.  Returns
-    ``{slice: carry}`` for slices whose first group started in an earlier slice, and the
-    first group key of those slices.
+    ``combine(carry, stats)`` extends a group's carry over one slice and returns the
+    values named in ``carry_types``.  Returns a small table, one row per slice whose
+    first group started in an earlier slice: the slice, that group's key and its carry.
     """
     key = F.struct(*[F.col(c) for c in group_cols])
     last = F.struct(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)],
@@ -54,7 +55,7 @@ def fold_slices(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     order = F.struct(*[F.col(c) for c in (*group_cols, *order_cols)])
     rows = (df.groupBy(SLICE).agg(F.min(key).alias("_first"), F.max_by(last, order).alias("_last"))
             .collect())
-    carries: dict[int, dict] = {}
+    carries = []
     run_key, run_state = None, None
     for row in sorted(rows, key=lambda r: r[SLICE]):
         first = tuple(row["_first"])
@@ -62,24 +63,34 @@ def fold_slices(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
         last_key = tuple(last_row[f"_g{i}"] for i in range(len(group_cols)))
         carry = run_state if first == run_key else None
         if carry is not None:
-            carries[row[SLICE]] = carry
+            carries.append((row[SLICE], *first, True, *[carry.get(k) for k in carry_types]))
         start = carry if last_key == first else None
         run_key, run_state = last_key, combine(start, {k: last_row[k] for k in stats})
-    firsts = {row[SLICE]: tuple(row["_first"]) for row in rows if row[SLICE] in carries}
-    return carries, firsts
+    schema = StructType([StructField(SLICE, IntegerType()),
+                         *[StructField(f"_cf{i}", df.schema[g].dataType) for i, g in enumerate(group_cols)],
+                         StructField("_carry_row", BooleanType()),
+                         *[StructField(f"_carry_{k}", t) for k, t in carry_types.items()]])
+    return df.sparkSession.createDataFrame(carries, schema)
 
 
-def carried(carries: dict[int, dict], name: str, group_cols: Sequence[str],
-            first_keys: dict[int, tuple]) -> Column:
-    """The carried value ``name`` for rows of a slice's first group; NULL elsewhere."""
-    values = {s: c[name] for s, c in carries.items() if c.get(name) is not None}
-    if not values:
-        return F.lit(None)
-    in_first = F.lit(True)
+def with_carries(df: DataFrame, carries: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Join the carry table (a local table, one row per slice at most, broadcast without a
+    job of its own) and flag the rows of each slice's first group."""
+    in_first = F.coalesce(F.col("_carry_row"), F.lit(False))
     for i, g in enumerate(group_cols):
-        keys = {s: first_keys[s][i] for s in values}
-        in_first = in_first & F.col(g).eqNullSafe(F.try_element_at(literal_map(keys), F.col(SLICE)))
-    return F.when(in_first, F.try_element_at(literal_map(values), F.col(SLICE)))
+        in_first = in_first & F.col(g).eqNullSafe(F.col(f"_cf{i}"))
+    return (df.join(F.broadcast(carries), SLICE, "left").withColumn("_in_first", in_first)
+            .drop("_carry_row", *[f"_cf{i}" for i in range(len(group_cols))]))
+
+
+def carried(name: str) -> Column:
+    """The carried value ``name`` for rows of a slice's first group; NULL elsewhere."""
+    return F.when(F.col("_in_first"), F.col(f"_carry_{name}"))
+
+
+def drop_carries(df: DataFrame) -> DataFrame:
+    """Remove the columns :func:`with_carries` added."""
+    return df.drop("_in_first", *[c for c in df.columns if c.startswith("_carry_")])
 
 
 def index_and_running_max(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
@@ -108,11 +119,13 @@ def index_and_running_max(df: DataFrame, group_cols: Sequence[str], order_cols:
         g = None if s.get("m") is None else max(carry["g"], s["m"] - carry["c"])
         return {"c": carry["c"] + s["n"], "g": g}
 
-    carries, firsts = fold_slices(local, group_cols, order_cols, stats, combine)
-    c = F.coalesce(carried(carries, "c", group_cols, firsts), F.lit(0)).cast("long")
-    out = local.withColumn(index, F.col("_li") + c)
+    carries = fold_slices(local, group_cols, order_cols, stats, combine,
+                          {"c": LongType(), "g": LongType()})
+    out = with_carries(local, carries, group_cols)
+    c = F.coalesce(carried("c"), F.lit(0)).cast("long")
+    out = out.withColumn(index, F.col("_li") + c)
     if value is not None:
-        g = carried(carries, "g", group_cols, firsts)
+        g = carried("g")
         out = out.withColumn(running, F.when(g.isNull(), F.col("_lm") - c)
                              .otherwise(F.greatest(g, F.col("_lm") - c)))
-    return out.drop(SLICE, "_li", "_lm")
+    return drop_carries(out).drop(SLICE, "_li", "_lm")
