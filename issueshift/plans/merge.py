@@ -56,9 +56,33 @@ class MergeOptions:
     now: int = 0
 
 
+class LazyTables(Mapping):
+    """Tables by name, in insertion order; an entry given as a function is built on first
+    access and kept."""
+
+    def __init__(self) -> None:
+        self._items: dict = {}
+
+    def __setitem__(self, name: str, value) -> None:
+        self._items[name] = value
+
+    def __getitem__(self, name: str) -> DataFrame:
+        value = self._items[name]
+        if not isinstance(value, DataFrame):
+            value = value()
+            self._items[name] = value
+        return value
+
+    def __iter__(self):
+        return iter(self._items)
+
+    def __len__(self) -> int:
+        return len(self._items)
+
+
 @dataclass
 class MergeResult:
-    tables: dict[str, DataFrame]
+    tables: Mapping[str, DataFrame]
     key_maps: dict[str, DataFrame]
     audit: DataFrame | None = None
     extra: dict = field(default_factory=dict)
@@ -86,15 +110,20 @@ def merge_trackers(source: Mapping[str, DataFrame], target: Mapping[str, DataFra
     referenced = ident.referenced_accounts(dict(source))
     maps["account"], clashes = ident.resolve_users_by_identity(referenced, source["account"],
                                                                tgt("account"))
-    tables: dict[str, DataFrame] = {}
+    tables = LazyTables()
     new_users = maps["account"].filter("created")
-    creds = ident.provision_credentials(new_users.select(F.col("new_id").alias("user_id")), tgt("account"))
-    src_users = source["account"].select("id", "username", "realname", "email")
-    tables["account"] = (src_users.join(new_users, F.col("id") == F.col("old_id"))
-                         .join(creds, F.col("new_id") == F.col("user_id"))
-                         .select(F.col("new_id").alias("id"), "username", "realname", "email",
-                                 F.lit(0).cast("long").alias("last_visit"), "password",
-                                 "cookie_string"))
+
+    def accounts() -> DataFrame:
+        creds = ident.provision_credentials(new_users.select(F.col("new_id").alias("user_id")),
+                                            tgt("account"))
+        src_users = source["account"].select("id", "username", "realname", "email")
+        return (src_users.join(new_users, F.col("id") == F.col("old_id"))
+                .join(creds, F.col("new_id") == F.col("user_id"))
+                .select(F.col("new_id").alias("id"), "username", "realname", "email",
+                        F.lit(0).cast("long").alias("last_visit"), "password", "cookie_string"))
+
+    # New accounts draw credentials, so they are only built when the table is read.
+    tables["account"] = accounts
 
     # Categories and versions are matched on (target project, natural key).
     cats = source["category"].withColumn("project_id", F.lit(project_id).cast("long"))
