@@ -594,7 +594,7 @@ bug_map AS (SELECT id AS ticket, (SELECT coalesce(max(id), 0) FROM bug) + row_nu
             FROM kept)
 """
 
-IMPORTED_BUGS_SQL = f"""
+_IMPORTED_BUG_ROWS = f"""
 WITH {_IMPORT_TICKETS},
 kept_changes AS (SELECT * FROM ticket_change WHERE ticket IN (SELECT id FROM kept)),
 {_USER_MAP.format(names=_MENTIONED.format(t='kept', c='kept_changes'))},
@@ -609,13 +609,24 @@ SELECT b.bug_id AS id, (SELECT pid FROM p) AS project_id, coalesce(r.user_id, 0)
        coalesce(o.user_id, 0) AS handler_id, c.category_id, b.text_id AS bug_text_id,
        k.priority_code AS priority, k.severity_code AS severity, k.status_code AS status,
        k.resolution_code AS resolution, k.version, k.milestone AS target_version, k.summary,
-       {_floor_seconds('k.time')} AS date_submitted, {_floor_seconds('k.changetime')} AS last_updated
+       {_floor_seconds('k.time')} AS date_submitted, {_floor_seconds('k.changetime')} AS last_updated,
+       k.id AS ticket_id
 FROM kept k JOIN bug_map b ON b.ticket = k.id
 LEFT JOIN users r ON r.name = k.reporter
 LEFT JOIN users o ON o.name = k.owner
 LEFT JOIN cats c ON c.name = coalesce(k.component, '')
 """
 
+_BUG_ROW_COLUMNS = ("category_id, bug_text_id, priority, severity, status, resolution, version, "
+                    "target_version, summary, date_submitted, last_updated")
+
+IMPORTED_BUGS_SQL = (f"SELECT id, project_id, reporter_id, handler_id, {_BUG_ROW_COLUMNS} "
+                     f"FROM ({_IMPORTED_BUG_ROWS})")
+
+# The same rows as the import shapes them, with the unused keys and the source ticket.
+SHAPED_BUGS_SQL = (f"SELECT id, project_id, reporter_id, handler_id, 0 AS duplicate_id, 0 AS profile_id, "
+                   f"{_BUG_ROW_COLUMNS}, ticket_id FROM ({_IMPORTED_BUG_ROWS})")
+
 # Users of the import reports that show one step on its own: every name the ticket
 # database mentions.
 _ALL_USERS = _USER_MAP.format(names=_MENTIONED.format(t="ticket", c="ticket_change"))
@@ -831,6 +842,32 @@ UNION ALL SELECT 'changes', count(*) FILTER (WHERE rank >= 2) FROM log
 UNION ALL SELECT 'attachments', count(*) FROM ({EXPORTED_ATTACHMENTS_SQL})
 """
 
+# Codes that change when exported tickets are imported back: per field, (code before,
+# code after, bugs); a ticket the import rejects gives a NULL code after.
+ROUNDTRIP_CHANGES_SQL = f"""
+WITH exported AS ({EXPORTED_TICKETS_SQL}),
+tmap AS (
+  SELECT b.id AS bug_id, b.status, b.resolution, b.severity, b.priority,
+         row_number() OVER (ORDER BY b.id) AS ticket_id
+  FROM bug b JOIN category c ON b.category_id = c.id
+  WHERE b.status IN (10,20,30,40,50,60,80,90) AND b.resolution IN (10,20,30,40,50,60,70,80,90)
+    AND b.severity IN (10,20,30,40,50,60,70,80) AND b.priority IN (10,20,30,40,50,60)),
+coded AS (
+  SELECT t.id, {_ENC_STATUS.format(c='t.status')} AS status,
+         {_ENC_RESOLUTION.format(c='t.resolution')} AS resolution,
+         CASE WHEN contains(t.type, 'feature') THEN 10 ELSE {_ENC_SEVERITY.format(c='t.severity')} END AS severity,
+         {_ENC_PRIORITY.format(c='t.priority')} AS priority
+  FROM exported t),
+back AS (SELECT * FROM coded WHERE status IS NOT NULL AND severity IS NOT NULL AND priority IS NOT NULL),
+j AS (SELECT m.*, k.status AS status_back, k.resolution AS resolution_back, k.severity AS severity_back,
+             k.priority AS priority_back
+      FROM tmap m LEFT JOIN back k ON k.id = m.ticket_id)
+{" UNION ALL ".join(
+    f"SELECT '{c}' AS field, CAST({c} AS VARCHAR) AS before, CAST({c}_back AS VARCHAR) AS after, count(*) AS bugs "
+    f"FROM j WHERE {c} IS DISTINCT FROM {c}_back GROUP BY {c}, {c}_back"
+    for c in ("status", "resolution", "severity", "priority"))}
+"""
+
 ORACLES: dict[str, str] = {
     "decode_enums": BUG_LABELS_SQL,
     "encode_enums": TICKET_CODES_SQL,
@@ -906,4 +943,6 @@ ORACLES: dict[str, str] = {
     "export_ticket_rows": EXPORTED_TICKETS_SQL,
     "replay_changes": REPLAYED_FIELDS_SQL,
     "migration_totals": MIGRATION_TOTALS_SQL,
+    "shape_bugs": SHAPED_BUGS_SQL,
+    "roundtrip_export_import": ROUNDTRIP_CHANGES_SQL,
 }
