@@ -171,7 +171,9 @@ def status_keyword_changes(history: DataFrame, users: DataFrame,
     running "last non-NULL" scans.  They run as sliced scans, so a bug with a huge
     history is spread over many tasks: one pass finds each event's position and the
     touches before it, a second the append positions.
-    Output: ``bug_id, id, time, author, field, oldvalue, newvalue``.
+    Output: ``bug_id, id, time, author, field, oldvalue, newvalue, seq``; ``seq`` is the
+    event's position in its bug's status history, which orders the changes that copies of
+    one event (same id and time) emit.
     """
     words = sorted(set(keywords.values()))
     group, order = ["bug_id"], ["date_modified", "id"]
@@ -261,7 +263,8 @@ def status_keyword_changes(history: DataFrame, users: DataFrame,
     return ev.select("bug_id", "id", F.col("date_modified").alias("time"), "author",
                      F.lit("keywords").alias("field"),
                      F.array_join("_old", " ").alias("oldvalue"),
-                     F.array_join("_after", " ").alias("newvalue"))
+                     F.array_join("_after", " ").alias("newvalue"),
+                     F.col("_seq").alias("seq"))
 
 
 def field_changes(history: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -282,12 +285,18 @@ def field_changes(history: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
 def union_change_log(notes: DataFrame, changesets: DataFrame, keywords: DataFrame,
                      changes: DataFrame) -> DataFrame:
     """UNION ALL of the four kinds of change row, tagged with ``rank`` (0-3, in argument
-    order) and ``source_id`` so that later steps can order them deterministically."""
+    order) and ``source_id`` so that later steps can order them deterministically.
+
+    ``sub_order`` breaks the remaining ties: the keyword fold's event position (copies of
+    one status event emit different keyword changes), 0 for the other kinds, whose copies
+    are identical rows.
+    """
     parts = []
     for rank, (df, id_col) in enumerate(((notes, "note_id"), (changesets, "id"),
                                          (keywords, "id"), (changes, "id"))):
+        sub = F.col("seq") if "seq" in df.columns else F.lit(0)
         parts.append(df.select(*CHANGE_COLUMNS, F.lit(rank).alias("rank"),
-                               F.col(id_col).alias("source_id")))
+                               F.col(id_col).alias("source_id"), sub.cast("long").alias("sub_order")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

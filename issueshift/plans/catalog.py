@@ -281,7 +281,8 @@ def link_changesets(spark, root):
 
 
 def status_keyword_changes(spark, root):
-    return hist.status_keyword_changes(_t(spark, root, "bug_history"), _t(spark, root, "account"))
+    return hist.status_keyword_changes(_t(spark, root, "bug_history"), _t(spark, root, "account")).select(
+        "bug_id", "id", "time", "author", "field", "oldvalue", "newvalue")
 
 
 def union_change_log(spark, root):
@@ -292,8 +293,9 @@ def union_change_log(spark, root):
     changes = tix.resolve_logins(changes, users, {"author": "user_id"}).select(
         "id", "bug_id", F.col("date_modified").alias("time"), "author", "field",
         F.col("old_value").alias("oldvalue"), F.col("new_value").alias("newvalue"))
-    return hist.union_change_log(notes, hist.changeset_comments(history, users),
-                                 hist.status_keyword_changes(history, users), changes)
+    log = hist.union_change_log(notes, hist.changeset_comments(history, users),
+                                hist.status_keyword_changes(history, users), changes)
+    return log.drop("sub_order")
 
 
 def decollide_timestamps(spark, root):

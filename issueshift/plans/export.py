@@ -91,7 +91,7 @@ def change_log(source: Mapping[str, DataFrame], exported_ids: DataFrame,
     keywords = hist.status_keyword_changes(history, users)
     changes, rejected = hist.field_changes(history, users)
     log = hist.union_change_log(comments, changesets, keywords, changes)
-    log = hist.decollide_timestamps(log, ["bug_id", "field"], "time", ("rank", "source_id"))
+    log = hist.decollide_timestamps(log, ["bug_id", "field"], "time", ("rank", "source_id", "sub_order"))
     return log, rejected
 
 

@@ -172,7 +172,7 @@ WITH kept AS ({_decoded(KEPT_FIELDS_SQL.replace('FROM bug_history', 'FROM (' + _
 changed AS (SELECT id, bug_id, field, date_modified AS time FROM kept WHERE old_value IS DISTINCT FROM new_value),
 numbered AS (SELECT *, row_number() OVER (PARTITION BY bug_id, field ORDER BY time, id) AS i FROM changed)
 SELECT id, bug_id, field, time, new_time, new_time <> time AS moved FROM (
-  SELECT *, i + max(time - i) OVER (PARTITION BY bug_id, field ORDER BY time, id
+  SELECT *, i + max(time - i) OVER (PARTITION BY bug_id, field ORDER BY i
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS new_time
   FROM numbered)
 """
@@ -754,7 +754,7 @@ def _status_keyword(v: str) -> str:
 
 # The keyword list of each bug folded event by event over its status history in
 # (date_modified, id) order, one recursion step per event.
-STATUS_KEYWORD_CHANGES_SQL = f"""
+_KEYWORD_FOLD = f"""
 WITH RECURSIVE ev AS (
   SELECT bug_id, id, user_id, date_modified, {_status_keyword('old_value')} AS r, {_status_keyword('new_value')} AS a,
          row_number() OVER (PARTITION BY bug_id ORDER BY date_modified, id) AS i
@@ -772,11 +772,13 @@ WITH RECURSIVE ev AS (
         FROM fold f JOIN ev e ON e.bug_id = f.bug_id AND e.i = f.i + 1)
 )
 SELECT f.bug_id, f.id, f.time, coalesce(u.username, '') AS author, 'keywords' AS field,
-       array_to_string(f.old, ' ') AS oldvalue, array_to_string(f.s, ' ') AS newvalue
+       array_to_string(f.old, ' ') AS oldvalue, array_to_string(f.s, ' ') AS newvalue, f.i AS seq
 FROM fold f LEFT JOIN account u ON u.id = f.user_id AND f.user_id <> 0
 WHERE f.i > 0 AND f.old <> f.s
 """
 
+STATUS_KEYWORD_CHANGES_SQL = f"SELECT bug_id, id, time, author, field, oldvalue, newvalue FROM ({_KEYWORD_FOLD})"
+
 # The four kinds of change row of the export, tagged with rank (0 notes, 1 changeset
 # comments, 2 keyword changes, 3 decoded field changes) and their source id.
 CHANGE_LOG_SQL = f"""
@@ -868,6 +870,171 @@ j AS (SELECT m.*, k.status AS status_back, k.resolution AS resolution_back, k.se
     for c in ("status", "resolution", "severity", "priority"))}
 """
 
+# The export's final change log: note comments with changeset links appended, changeset
+# comments, keyword changes and field changes of exported bugs, each moved to the next free
+# second of its (bug, field) in (time, rank, source id, fold position) order, with ticket
+# ids and microsecond times.
+_EXPORT_LOG = f"""
+WITH tmap AS (
+  SELECT b.id AS bug_id, row_number() OVER (ORDER BY b.id) AS ticket_id
+  FROM bug b JOIN category c ON b.category_id = c.id
+  WHERE b.status IN (10,20,30,40,50,60,80,90) AND b.resolution IN (10,20,30,40,50,60,70,80,90)
+    AND b.severity IN (10,20,30,40,50,60,70,80) AND b.priority IN (10,20,30,40,50,60)),
+ev AS (
+  SELECT h.id, h.bug_id, h.user_id, h.date_modified,
+         {_WORDS}[1] || ' [/browser/?rev=' || {_WORDS}[3] || ' ' || {_WORDS}[2] || '] [' || {_WORDS}[3] || ']' AS link
+  FROM bug_history h WHERE lower(h.field_name) = 'source_changeset_attached' AND len({_WORDS}) = 3),
+notes AS (SELECT n.*, t.note, row_number() OVER () AS rid FROM bugnote n JOIN bugnote_text t ON n.bugnote_text_id = t.id),
+best AS (
+  SELECT n.rid, min(e.id) AS event_id FROM notes n JOIN ev e
+    ON e.bug_id = n.bug_id AND e.user_id = n.reporter_id AND abs(e.date_modified - n.date_submitted) < 2
+  GROUP BY n.rid),
+linked AS (
+  SELECT n.bug_id, n.date_submitted AS time, coalesce(u.username, '') AS author, 'comment' AS field,
+         '' AS oldvalue,
+         CASE WHEN b.event_id IS NULL THEN coalesce(n.note, '')
+              ELSE coalesce(n.note, '') || chr(10) || chr(10) || e.link END AS newvalue,
+         0 AS rank, n.id AS source_id
+  FROM notes n LEFT JOIN best b ON n.rid = b.rid LEFT JOIN (SELECT DISTINCT id, link FROM ev) e ON e.id = b.event_id
+  LEFT JOIN account u ON u.id = n.reporter_id AND n.reporter_id <> 0),
+log AS (
+  SELECT *, 0 AS sub FROM linked
+  UNION ALL
+  SELECT bug_id, time, author, field, oldvalue, newvalue, rank, source_id, 0 FROM ({CHANGE_LOG_SQL}) WHERE rank IN (1, 3)
+  UNION ALL
+  SELECT bug_id, time, author, field, oldvalue, newvalue, 2, id, seq FROM ({_KEYWORD_FOLD})),
+numbered AS (
+  SELECT l.*, m.ticket_id,
+         row_number() OVER (PARTITION BY l.bug_id, l.field ORDER BY l.time, l.rank, l.source_id, l.sub) AS i
+  FROM log l JOIN tmap m ON m.bug_id = l.bug_id)
+SELECT *, i + max(time - i) OVER (PARTITION BY bug_id, field ORDER BY i
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS new_time
+FROM numbered
+"""
+
+EXPORT_CHANGE_LOG_SQL = f"""
+SELECT ticket_id AS ticket, new_time * 1000000 AS time, author, field, oldvalue, newvalue
+FROM ({_EXPORT_LOG})
+"""
+
+def _unknown_label(field: str, v: str) -> str:
+    """True when the history value ``v`` of a priority, resolution or severity change has no
+    label."""
+    code = f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END"
+    return (f"(CASE {field} WHEN 'priority' THEN {_PRIORITY.format(c=code)} "
+            f"WHEN 'resolution' THEN {_RESOLUTION.format(c=code)} "
+            f"ELSE {_SEVERITY.format(c=code)} END) IS NULL")
+
+
+# Every bug, history row, note or file an export rejects, drops or moves: bugs without a
+# category, bugs and field changes with unknown codes (naming the columns or the field),
+# changes moved by de-collision (with their original second) and same-named files that are
+# not the lowest id; one row per (table, source id, kind).
+MIGRATION_AUDIT_SQL = f"""
+WITH joined AS (SELECT b.* FROM bug b JOIN category c ON b.category_id = c.id),
+exported AS (
+  SELECT id FROM joined
+  WHERE status IN (10,20,30,40,50,60,80,90) AND resolution IN (10,20,30,40,50,60,70,80,90)
+    AND severity IN (10,20,30,40,50,60,70,80) AND priority IN (10,20,30,40,50,60)),
+kept_history AS (
+  SELECT h.id, lower(h.field_name) AS field, h.old_value, h.new_value FROM bug_history h
+  WHERE h.bug_id IN (SELECT id FROM exported) AND h.field_name IS NOT NULL
+    AND lower(h.field_name) NOT IN ('', 'project_id', 'reproducibility', 'view_state', 'os', 'os_build', 'duplicate_id')
+    AND NOT starts_with(lower(h.field_name), 'doba')),
+stored AS (SELECT f.id, f.bug_id, f.filename FROM bug_file f
+           WHERE f.content IS NOT NULL AND f.bug_id IN (SELECT id FROM exported)),
+findings AS (
+  SELECT 'bug' AS "table", b.id AS source_id, 'no_category' AS kind, '' AS detail FROM bug b
+  WHERE NOT EXISTS (SELECT 1 FROM category c WHERE c.id = b.category_id)
+  UNION ALL
+  SELECT 'bug', id, 'unknown_code',
+         concat_ws(',', CASE WHEN status NOT IN (10,20,30,40,50,60,80,90) THEN 'status' END,
+                        CASE WHEN resolution NOT IN (10,20,30,40,50,60,70,80,90) THEN 'resolution' END,
+                        CASE WHEN severity NOT IN (10,20,30,40,50,60,70,80) THEN 'severity' END,
+                        CASE WHEN priority NOT IN (10,20,30,40,50,60) THEN 'priority' END)
+  FROM joined WHERE id NOT IN (SELECT id FROM exported)
+  UNION ALL
+  SELECT 'bug_history', id, 'unknown_code', field FROM kept_history
+  WHERE field IN ('priority', 'resolution', 'severity')
+    AND ({_unknown_label('field', 'old_value')} OR {_unknown_label('field', 'new_value')})
+  UNION ALL
+  SELECT CASE WHEN rank = 0 THEN 'bugnote' ELSE 'bug_history' END, source_id, 'time_shift', CAST(time AS VARCHAR)
+  FROM ({_EXPORT_LOG}) WHERE new_time <> time
+  UNION ALL
+  SELECT 'bug_file', s.id, 'file_duplicate', '' FROM stored s
+  WHERE s.id > (SELECT min(s2.id) FROM stored s2 WHERE s2.bug_id = s.bug_id AND s2.filename = s.filename))
+SELECT "table", source_id, kind, min(detail) AS detail FROM findings GROUP BY "table", source_id, kind
+"""
+
+# Rows of every table a whole export writes (the enum table holds the 8 ranked severities
+# and 6 ranked priorities; sessions are for users named by exported bugs, their notes and
+# history, two attributes each).
+EXPORT_TABLE_COUNTS_SQL = f"""
+WITH exported AS (
+  SELECT b.id FROM bug b JOIN category c ON b.category_id = c.id
+  WHERE b.status IN (10,20,30,40,50,60,80,90) AND b.resolution IN (10,20,30,40,50,60,70,80,90)
+    AND b.severity IN (10,20,30,40,50,60,70,80) AND b.priority IN (10,20,30,40,50,60)),
+sessions AS (
+  SELECT username FROM account
+  WHERE username IS NOT NULL AND username <> '' AND id IN (
+    SELECT uid FROM (SELECT reporter_id AS uid FROM bug WHERE id IN (SELECT id FROM exported)
+                     UNION ALL SELECT handler_id FROM bug WHERE id IN (SELECT id FROM exported)
+                     UNION ALL SELECT reporter_id FROM bugnote WHERE bug_id IN (SELECT id FROM exported)
+                     UNION ALL SELECT user_id FROM bug_history WHERE bug_id IN (SELECT id FROM exported))
+    WHERE uid IS NOT NULL AND uid <> 0))
+SELECT 'ticket' AS "table", count(*) AS rows FROM exported
+UNION ALL SELECT 'ticket_change', count(*) FROM ({EXPORT_CHANGE_LOG_SQL})
+UNION ALL SELECT 'attachment', count(*) FROM ({EXPORTED_ATTACHMENTS_SQL})
+UNION ALL SELECT 'component', count(*) FROM ({COMPONENTS_SQL})
+UNION ALL SELECT 'version', count(*) FROM ({DISTINCT_VERSIONS_SQL})
+UNION ALL SELECT 'milestone', count(*) FROM ({MILESTONES_SQL})
+UNION ALL SELECT 'enum', 14
+UNION ALL SELECT 'session', count(*) FROM sessions
+UNION ALL SELECT 'session_attribute', 2 * count(*) FROM sessions
+UNION ALL SELECT 'audit', count(*) FROM ({MIGRATION_AUDIT_SQL})
+"""
+
+def _routed_value(v: str) -> str:
+    """A routed change value as the import encodes it; NULL when a coded value is unknown."""
+    return (f"CASE c.field WHEN 'resolution' THEN CAST({_ENC_RESOLUTION.format(c=v)} AS VARCHAR) "
+            f"WHEN 'status' THEN CAST({_ENC_STATUS.format(c=v)} AS VARCHAR) "
+            f"WHEN 'priority' THEN CAST({_ENC_PRIORITY.format(c=v)} AS VARCHAR) "
+            f"WHEN 'severity' THEN CAST({_ENC_SEVERITY.format(c=v)} AS VARCHAR) ELSE coalesce({v}, '') END")
+
+
+# Rows of every table a whole import appends, and of its audit (rejected tickets, rejected
+# changes of kept tickets, kept tickets with an unknown resolution).
+IMPORT_TABLE_COUNTS_SQL = f"""
+WITH {_IMPORT_TICKETS},
+kept_changes AS (SELECT * FROM ticket_change WHERE ticket IN (SELECT id FROM kept)),
+{_USER_MAP.format(names=_MENTIONED.format(t='kept', c='kept_changes'))},
+p AS (SELECT min(id) AS pid FROM project WHERE name = 'Helix'),
+comp AS (SELECT DISTINCT coalesce(component, '') AS name FROM kept),
+new_comp AS (SELECT name FROM comp WHERE name NOT IN (
+  SELECT name FROM category WHERE project_id = (SELECT pid FROM p))),
+pieces AS (SELECT id, keyword FROM ({KEYWORD_PIECES_SQL}) WHERE id IN (SELECT id FROM kept)),
+routed AS (
+  SELECT {_routed_value('c.oldvalue')} AS old_code, {_routed_value('c.newvalue')} AS new_code
+  FROM kept_changes c
+  WHERE c.field IN ('resolution', 'status', 'priority', 'severity', 'owner', 'reporter', 'milestone',
+                    'summary', 'version', 'fixed_in_version')),
+comments AS (SELECT count(*) AS n FROM kept_changes WHERE field = 'comment')
+SELECT 'project' AS "table", 1 AS rows
+UNION ALL SELECT 'account', count(*) FROM m WHERE uid IS NULL
+UNION ALL SELECT 'category', count(*) FROM new_comp
+UNION ALL SELECT 'bug', count(*) FROM kept
+UNION ALL SELECT 'bug_text', count(*) FROM kept
+UNION ALL SELECT 'bugnote', n FROM comments
+UNION ALL SELECT 'bugnote_text', n FROM comments
+UNION ALL SELECT 'bug_history', (SELECT count(*) FROM routed WHERE old_code IS NOT NULL AND new_code IS NOT NULL)
+                                + (SELECT n FROM comments)
+UNION ALL SELECT 'tag', count(DISTINCT keyword) FROM pieces
+UNION ALL SELECT 'bug_tag', count(*) FROM (SELECT DISTINCT id, keyword FROM pieces)
+UNION ALL SELECT 'audit', (SELECT count(*) FROM coded) - (SELECT count(*) FROM kept)
+                          + (SELECT count(*) FROM routed WHERE old_code IS NULL OR new_code IS NULL)
+                          + (SELECT count(*) FROM kept WHERE resolution_code IS NULL)
+"""
+
 ORACLES: dict[str, str] = {
     "decode_enums": BUG_LABELS_SQL,
     "encode_enums": TICKET_CODES_SQL,
@@ -945,4 +1112,8 @@ ORACLES: dict[str, str] = {
     "migration_totals": MIGRATION_TOTALS_SQL,
     "shape_bugs": SHAPED_BUGS_SQL,
     "roundtrip_export_import": ROUNDTRIP_CHANGES_SQL,
+    "export_change_log": EXPORT_CHANGE_LOG_SQL,
+    "migration_audit": MIGRATION_AUDIT_SQL,
+    "export_tickets": EXPORT_TABLE_COUNTS_SQL,
+    "import_tickets": IMPORT_TABLE_COUNTS_SQL,
 }

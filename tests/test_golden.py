@@ -202,3 +202,20 @@ def test_route_owner_change(spark):
     out, rejected = bug_ops.route_changes(changes, bmap, users)
     assert rows(out.drop("ticket")) == [(50, 8, "handler_id", "0", "7", 0, 3)]
     assert rejected.count() == 1
+
+
+def test_copies_of_a_status_event_keep_their_fold_order(spark):
+    # Two copies of one status event (same id and second) emit different keyword changes:
+    # the first copy's change keeps the second, the second copy's moves one second later,
+    # however the rows are partitioned.
+    rec = dict(id=5, bug_id=1, user_id=0, field_name="status", old_value="40", new_value="20",
+               date_modified=100)
+    history = table(spark, "bug_history", [rec, rec])
+    keywords = hist.status_keyword_changes(history, table(spark, "account", []))
+    log = keywords.select("bug_id", "field", "time", "oldvalue", "newvalue", F.lit(2).alias("rank"),
+                          F.col("id").alias("source_id"), F.col("seq").alias("sub_order"))
+    for parts in (1, 3):
+        out = hist.decollide_timestamps(log.repartition(parts), ["bug_id", "field"], "time",
+                                        ("rank", "source_id", "sub_order"), partitions=parts)
+        got = sorted((r.new_time, r.oldvalue, r.newvalue) for r in out.collect())
+        assert got == [(100, "CONFIRMED", "FEEDBACK"), (101, "FEEDBACK CONFIRMED", "FEEDBACK")]
