@@ -1035,6 +1035,35 @@ UNION ALL SELECT 'audit', (SELECT count(*) FROM coded) - (SELECT count(*) FROM k
                           + (SELECT count(*) FROM kept WHERE resolution_code IS NULL)
 """
 
+# A stopped export redone into a fresh folder: every table equals one uninterrupted run's.
+RERUN_TABLES_SQL = f'SELECT "table", rows, true AS same FROM ({EXPORT_TABLE_COUNTS_SQL})'
+
+# Rows of every table a whole merge writes into an empty target: each account referenced
+# by bugs, notes, history, files or categories; one category per name and one version per
+# version name; every row of the keyed tables; the Project custom field, its link and one
+# value per bug; no username clashes.
+MERGE_TABLE_COUNTS_SQL = """
+WITH referenced AS (
+  SELECT DISTINCT uid FROM (
+    SELECT reporter_id AS uid FROM bug UNION ALL SELECT handler_id FROM bug
+    UNION ALL SELECT reporter_id FROM bugnote UNION ALL SELECT user_id FROM bug_history
+    UNION ALL SELECT user_id FROM bug_file UNION ALL SELECT user_id FROM category)
+  WHERE uid IS NOT NULL AND uid <> 0)
+SELECT 'account' AS "table", count(*) AS rows FROM account WHERE id IN (SELECT uid FROM referenced)
+UNION ALL SELECT 'category', count(*) FROM (SELECT DISTINCT name FROM category)
+UNION ALL SELECT 'project_version', count(*) FROM (SELECT DISTINCT version FROM project_version)
+UNION ALL SELECT 'bug_text', count(*) FROM bug_text
+UNION ALL SELECT 'bug', count(*) FROM bug
+UNION ALL SELECT 'bugnote_text', count(*) FROM bugnote_text
+UNION ALL SELECT 'bugnote', count(*) FROM bugnote
+UNION ALL SELECT 'bug_file', count(*) FROM bug_file
+UNION ALL SELECT 'bug_history', count(*) FROM bug_history
+UNION ALL SELECT 'custom_field_project_field', 1
+UNION ALL SELECT 'custom_field_project_link', 1
+UNION ALL SELECT 'custom_field_project_values', count(*) FROM bug
+UNION ALL SELECT 'audit', 0
+"""
+
 ORACLES: dict[str, str] = {
     "decode_enums": BUG_LABELS_SQL,
     "encode_enums": TICKET_CODES_SQL,
@@ -1116,4 +1145,6 @@ ORACLES: dict[str, str] = {
     "migration_audit": MIGRATION_AUDIT_SQL,
     "export_tickets": EXPORT_TABLE_COUNTS_SQL,
     "import_tickets": IMPORT_TABLE_COUNTS_SQL,
+    "rerun_after_stop": RERUN_TABLES_SQL,
+    "merge_trackers": MERGE_TABLE_COUNTS_SQL,
 }
