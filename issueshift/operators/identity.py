@@ -16,6 +16,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType, StructField, StructType
 
 from .. import vocab
+from ..functions.joins import spread_key
 from ..functions.times import micros_to_seconds
 from ..session import materialize
 from .keys import assign_keys, max_id
@@ -85,11 +86,17 @@ def resolve_users_by_name(names: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def user_id_of(df: DataFrame, name_col: str, user_map: DataFrame, out: str) -> DataFrame:
-    """Add ``out`` = account id of the username in ``name_col`` (0 for NULL, '' or unknown)."""
+    """Add ``out`` = account id of the username in ``name_col`` (0 for NULL, '' or unknown).
+
+    Rows without a name join on a spread key, so they do not gather in one task.
+    """
     m = user_map.select(F.col("name").alias(f"_um_{out}"), F.col("user_id").alias(f"_uv_{out}"))
-    return (df.join(m, F.col(name_col) == F.col(f"_um_{out}"), "left")
+    valid = F.col(name_col).isNotNull() & (F.col(name_col) != "")
+    keyed = df.withColumn(f"_uk_{out}",
+                          spread_key(F.col(name_col), valid, [F.col(df.columns[0])], text=True))
+    return (keyed.join(m, valid & (F.col(f"_uk_{out}") == F.col(f"_um_{out}")), "left")
             .withColumn(out, F.coalesce(F.col(f"_uv_{out}"), F.lit(0)).cast("long"))
-            .drop(f"_um_{out}", f"_uv_{out}"))
+            .drop(f"_uk_{out}", f"_um_{out}", f"_uv_{out}"))
 
 
 _COOKIE_ALPHABET = string.ascii_letters + string.digits

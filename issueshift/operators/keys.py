@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import spread_key
 from ..session import materialize
 
 # Bits of monotonically_increasing_id() that hold the row position inside a partition.
@@ -75,10 +76,13 @@ def remap_column(df: DataFrame, col: str, mapping: DataFrame, zero_unmapped: boo
     0 itself stays 0 unless the map names it explicitly.
     """
     m = mapping.select(F.col("old_id").alias("_rm_old"), F.col("new_id").alias("_rm_new"))
-    joined = df.join(m, F.col(col) == F.col("_rm_old"), "left")
+    # NULL keys match nothing; they join on spread keys so they do not gather in one task.
+    valid = F.col(col).isNotNull()
+    keyed = df.withColumn("_rm_key", spread_key(F.col(col), valid, [F.col(df.columns[0])]))
+    joined = keyed.join(m, (F.col("_rm_key") == F.col("_rm_old")) & valid, "left")
     fallback = F.lit(0).cast("long") if zero_unmapped else F.col(col)
     return (joined.withColumn(col, F.coalesce(F.col("_rm_new"), fallback).cast("long"))
-            .drop("_rm_old", "_rm_new"))
+            .drop("_rm_key", "_rm_old", "_rm_new"))
 
 
 def remap_foreign_keys(df: DataFrame, spec: Mapping[str, str],
@@ -94,10 +98,12 @@ def remap_self_reference(bugs: DataFrame, bug_map: DataFrame, col: str = "duplic
     """New id of each row, and ``col`` rewritten through the same map when positive; else 0."""
     ids = bug_map.select(F.col("old_id").alias(key), F.col("new_id"))
     targets = bug_map.select(F.col("old_id").alias("_sr_old"), F.col("new_id").alias("_sr_new"))
-    out = bugs.join(ids, key, "inner").join(
-        targets, (F.col(col) > 0) & (F.col(col) == F.col("_sr_old")), "left")
+    out = bugs.join(ids, key, "inner")
+    valid = F.coalesce(F.col(col) > 0, F.lit(False))
+    out = out.withColumn("_sr_key", spread_key(F.col(col), valid, [F.col(out.columns[0])]))
+    out = out.join(targets, valid & (F.col("_sr_key") == F.col("_sr_old")), "left")
     return out.withColumn(col, F.coalesce(F.col("_sr_new"), F.lit(0)).cast("long")) \
-        .drop("_sr_old", "_sr_new")
+        .drop("_sr_key", "_sr_old", "_sr_new")
 
 
 @dataclass(frozen=True)

@@ -219,3 +219,28 @@ def test_copies_of_a_status_event_keep_their_fold_order(spark):
                                         ("rank", "source_id", "sub_order"), partitions=parts)
         got = sorted((r.new_time, r.oldvalue, r.newvalue) for r in out.collect())
         assert got == [(100, "CONFIRMED", "FEEDBACK"), (101, "FEEDBACK CONFIRMED", "FEEDBACK")]
+
+
+def test_lookups_without_a_key_under_shuffle_joins(spark):
+    """With broadcasting off, rows naming nobody join on spread keys and still find nothing."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        users = table(spark, "account", [dict(id=0, username="zero"), dict(id=7, username="ann"),
+                                         dict(id=-3, username="neg")])
+        rows_in = spark.createDataFrame([(1, 7), (2, 0), (3, None), (4, 99), (5, -3)],
+                                        "id long, handler_id long")
+        got = {r.id: r.owner for r in
+               tix.resolve_logins(rows_in, users, {"owner": "handler_id"}).collect()}
+        assert got == {1: "ann", 2: "", 3: "", 4: "", 5: "neg"}
+
+        mapping = spark.createDataFrame([(0, 100), (7, 107)], "old_id long, new_id long")
+        remapped = {r.id: r.handler_id for r in keys.remap_column(rows_in, "handler_id", mapping).collect()}
+        assert remapped == {1: 107, 2: 100, 3: 0, 4: 0, 5: 0}
+
+        names = spark.createDataFrame([(1, "ann"), (2, ""), (3, None), (4, "bob")], "id long, owner string")
+        user_map = spark.createDataFrame([("ann", 7), ("bob", 8)], "name string, user_id long")
+        ids = {r.id: r.owner_id for r in ident.user_id_of(names, "owner", user_map, "owner_id").collect()}
+        assert ids == {1: 7, 2: 0, 3: 0, 4: 8}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
