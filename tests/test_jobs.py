@@ -167,3 +167,16 @@ def test_attachment_sink_first_id_per_path(spark, tmp_path):
     assert manifest == {1: (3, True), 2: (None, False), 4: (0, True)}
     assert (tmp_path / "a" / "x").read_bytes() == b"one"
     assert not [p for p in tmp_path.rglob("*.part")]
+
+
+def test_attachment_sink_resolves_uri_roots(spark, tmp_path):
+    """A root given as a ``file:`` URI (as checkpoint folders are named) is the folder it
+    names, not a relative folder called ``file:``."""
+    files = spark.createDataFrame([(1, "a/one.txt", bytearray(b"one")), (2, "b/two.txt", bytearray(b"two"))],
+                                  "id long, path string, content binary")
+    root = tmp_path / "out"
+    manifest = {r.id: r.ok for r in sinks.sink_attachment_files(files, f"file:{root}").collect()}
+    assert manifest == {1: True, 2: True}
+    assert (root / "a" / "one.txt").read_bytes() == b"one"
+    assert (root / "b" / "two.txt").read_bytes() == b"two"
+    assert not os.path.exists(os.path.abspath(f"file:{root}"))
