@@ -43,9 +43,8 @@ def assign_keys(df: DataFrame, order_by: Sequence[str | Column], offset: int = 0
     numbering even after a lost executor.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order_by)
-    numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    numbered = (df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
                 .withColumn("_kpart", F.spark_partition_id())
                 .withColumn("_kpos", F.monotonically_increasing_id()
                             - F.col("_kpart").cast("long") * F.lit(1 << _POSITION_BITS)))

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "issueshift",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:
     """A session with adaptive execution on, UTC time and the web UI off.
 
-    ``checkpoint_dir`` is only applied when the cluster has not named one already.
+    ``checkpoint_dir`` is only applied when the cluster has not named one already.  The number of
+    shuffle partitions is left to the cluster's setting, which adaptive execution merges to fit
+    the data, unless the caller gives one.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -24,6 +27,8 @@ def build_session(master: str = "local[*]", app: str = "issueshift",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -46,6 +51,10 @@ def shared_folder(spark: SparkSession, required: bool = True) -> str | None:
     return folder
 
 
+#: Folders that ``materialize`` made and nothing has removed yet.
+_made: list[str] = []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage by writing it to the shared checkpoint folder.
 
@@ -54,5 +63,23 @@ def materialize(df: DataFrame) -> DataFrame:
     if executors are lost later.
     """
     folder = f"{shared_folder(df.sparkSession).rstrip('/')}/issueshift-{uuid.uuid4().hex}"
+    _made.append(folder)
     df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` writes inside the block when it ends.
+
+    For jobs that have written their results by then; frames built inside cannot be read later.
+    """
+    first = len(_made)
+    try:
+        yield
+    finally:
+        jvm = spark.sparkContext._jvm
+        for folder in _made[first:]:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        del _made[first:]
