@@ -1,8 +1,8 @@
 """Token ids of whole texts, with each distinct word encoded once.
 
 The public tokenizers split a text into pieces before merging, and no merge crosses the point
-between a word and the white space after it.  So a text's ids are the ids of its words, each
-taken with the white space before it, one after the other.  A worker keeps the ids of the words
+between a word and the white space after it, or between a letter and a mark after it.  So a text's
+ids are the ids of its words, each taken with the white space before it, one after the other.  A worker keeps the ids of the words
 that it has met, up to a fixed number, and puts the ids of a text together from them.
 """
 
@@ -28,13 +28,16 @@ _FIRST_WORD = np.uint64(0x632BE59BD9B4E019)
 class WordEncoder:
     """Ids of whole texts from an ``encode`` function for lists of short strings.
 
-    ``text_prefix`` is put before the first word of each text.  At most ``max_words`` distinct
+    ``text_prefix`` is put before the first word of each text.  ``keep_spaces`` is false for
+    vocabularies without white space.  ``split_marks`` and ``whole`` are those of ``words``.  At most ``max_words`` distinct
     words are kept; beyond it the memory starts afresh.
     """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], spaces: Spaces = UNICODE_SPACES,
-                 text_prefix: str = "", max_words: int = 1_000_000):
+                 text_prefix: str = "", keep_spaces: bool = True,
+                 split_marks: bool = False, whole: tuple[bytes, ...] = (), max_words: int = 1_500_000):
         self._encode, self._spaces, self._prefix, self._max = encode, spaces, text_prefix, max_words
+        self._how = {"spaces": spaces, "keep_spaces": keep_spaces, "split_marks": split_marks, "whole": whole}
         self._forget()
 
     def _forget(self) -> None:
@@ -88,7 +91,7 @@ class WordEncoder:
 
     def encode(self, column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, ids, bounds) for runs of texts: text i has ids[bounds[i]:bounds[i + 1]]."""
-        for run in words(column, spaces=self._spaces, keep_spaces=True, chunk_bytes=chunk_bytes):
+        for run in words(column, **self._how, chunk_bytes=chunk_bytes):
             slots = self.slots(run)
             ends = np.concatenate([[0], np.cumsum(self.lengths(slots))])
             take = np.repeat(self._ends[slots - 1] - ends[:-1], np.diff(ends)) + np.arange(ends[-1])
@@ -115,4 +118,5 @@ def json_encoder(model: bytes) -> WordEncoder:
         return [e.ids for i in range(0, len(texts), 20_000)
                 for e in tokenizer.encode_batch_fast(texts[i:i + 20_000], add_special_tokens=False)]
 
-    return WordEncoder(encode)
+    specials = tuple(t.content.encode() for t in tokenizer.get_added_tokens_decoder().values())
+    return WordEncoder(encode, keep_spaces=any(encode([" ", "\n"])), split_marks=True, whole=specials)

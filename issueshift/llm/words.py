@@ -56,6 +56,9 @@ _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]
 
+#: 1 for ASCII letters, 2 for ASCII digits and marks, 0 for all else.
+_KINDS = np.array([(1 if chr(c).isalpha() else 2) if 32 < c < 127 else 0 for c in range(256)], dtype=np.uint8)
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -131,11 +134,14 @@ def text_runs(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tupl
 
 
 def words(column: pa.Array, lower: bool = False, spaces: Spaces = ASCII_SPACES,
-          keep_spaces: bool = False, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
+          keep_spaces: bool = False, split_marks: bool = False, whole: tuple[bytes, ...] = (),
+          chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
     """The words of a string column, run by run; ``lower`` folds A-Z into a-z first.
 
     With ``keep_spaces`` the separators before a word belong to it, and separators at the end
-    of a text form a last word of their own, so that the words add up to the text.
+    of a text form a last word of their own, so that the words add up to the text.  With
+    ``split_marks`` a word also ends where an ASCII letter is followed by an ASCII digit or mark,
+    except in runs that hold one of the strings ``whole``.
     """
     for row, data, offsets in text_runs(column, chunk_bytes):
         n = len(data)
@@ -148,6 +154,11 @@ def words(column: pa.Array, lower: bool = False, spaces: Spaces = ASCII_SPACES,
         cuts = cuts[(inner[cuts] == 1) & (inner[cuts + 1] == 1)]  # a text ends inside a run
         if len(cuts):
             start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
+        if split_marks and not any(w in data.tobytes() for w in whole):
+            kind = _KINDS[data]
+            cuts = np.flatnonzero((kind[1:] == 2) & (kind[:-1] == 1)) + 1
+            cuts = cuts[~np.isin(cuts, offsets)]
+            start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
         if keep_spaces:
             edges = np.unique(np.concatenate([end, offsets]))
             start, end = edges[:-1], edges[1:]
