@@ -20,12 +20,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     stars = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .filter("a != b").distinct())
-    state = None
     while True:
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
+        ends = stars.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            stars.select("b", F.lit(0), F.lit(1)))
+        unfinished = (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+                      .filter("up > 1 or up + down > 1"))
+        if unfinished.isEmpty():  # every node has one link, to one that has none of its own
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = now
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low"))
         wide = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()

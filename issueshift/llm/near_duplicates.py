@@ -33,8 +33,8 @@ TOKENS = 64
 SLACK = 0.2
 #: Independent trees: a pair at similarity 0.8 is parted by all with probability 0.2 ** 12.
 TREES = 12
-#: Nodes of up to this many documents are compared exhaustively.
-NODE_DOCUMENTS = 1000
+#: Nodes of up to this many documents are compared exhaustively, within about a second.
+NODE_DOCUMENTS = 4096
 #: Shingles that one comparison on full sets holds.
 NODE_SHINGLES = 1 << 22
 
