@@ -39,6 +39,14 @@ def first_file_per_name(files: DataFrame, ticket_col: str = "ticket_id") -> tupl
     return kept, dupes
 
 
+def stored_file_paths(files: DataFrame, ticket_map: DataFrame) -> DataFrame:
+    """``file_id, ticket_id, path`` of every stored file of an exported bug, repeated names included."""
+    tm = ticket_map.select(F.col("old_id").alias("bug_id"), F.col("new_id").alias("ticket_id"))
+    return (files.filter(F.col("content").isNotNull()).select("id", "bug_id", "filename").join(tm, "bug_id")
+            .select(F.col("id").alias("file_id"), "ticket_id",
+                    attachment_path(F.col("ticket_id"), F.col("filename")).alias("path")))
+
+
 def attachment_rows(files: DataFrame, ticket_map: DataFrame, history: DataFrame,
                     users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Target attachment rows (with ``path`` and ``content``) for stored blobs of exported bugs.

@@ -114,8 +114,7 @@ def _random_credentials(ids: pd.Series) -> pd.DataFrame:
 _random_credentials = _random_credentials.asNondeterministic()
 
 
-def provision_credentials(new_users: DataFrame, users: DataFrame, id_col: str = "user_id",
-                          max_rounds: int = 5) -> DataFrame:
+def provision_credentials(new_users: DataFrame, users: DataFrame, id_col: str = "user_id") -> DataFrame:
     """A random 32-hex password hash and a 64-character cookie per new account.
 
     Values come from the ``secrets`` module in Arrow batches and are materialized, so
@@ -126,7 +125,7 @@ def provision_credentials(new_users: DataFrame, users: DataFrame, id_col: str =
     pending = new_users.select(F.col(id_col).alias("user_id")).distinct()
     taken = users.select("cookie_string").filter(F.col("cookie_string").isNotNull())
     done = None
-    for _ in range(max_rounds):
+    while True:
         drawn = materialize(pending.withColumn("_c", _random_credentials(F.col("user_id")))
                             .select("user_id", "_c.password", "_c.cookie_string"))
         dupes = drawn.groupBy("cookie_string").count().filter(F.col("count") > 1).select("cookie_string")
@@ -138,7 +137,6 @@ def provision_credentials(new_users: DataFrame, users: DataFrame, id_col: str =
         taken = taken.unionByName(good.select("cookie_string"))
         if pending.isEmpty():
             return done
-    raise RuntimeError("could not draw unique cookies")
 
 
 def resolve_categories(tickets: DataFrame, categories: DataFrame, project_id: int) -> DataFrame:
@@ -213,9 +211,10 @@ def link_tags(keywords: DataFrame, tickets: DataFrame, bug_map: DataFrame, tag_m
 
 
 def referenced_accounts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Distinct non-zero account ids used by bugs, notes, history, files and categories."""
+    """Distinct non-zero account ids that any copied table names."""
     uses = [("bug", "reporter_id"), ("bug", "handler_id"), ("bugnote", "reporter_id"),
-            ("bug_history", "user_id"), ("bug_file", "user_id"), ("category", "user_id")]
+            ("bug_history", "user_id"), ("bug_file", "user_id"), ("category", "user_id"),
+            ("user_profile", "user_id"), ("bug_monitor", "user_id"), ("tag", "user_id"), ("bug_tag", "user_id")]
     parts = [tables[t].select(F.col(c).cast("long").alias("old_id")) for t, c in uses if t in tables]
     out = parts[0]
     for p in parts[1:]:
@@ -247,14 +246,16 @@ def resolve_users_by_identity(referenced: DataFrame, source_users: DataFrame,
 
 
 def projects_to_tags(bugs: DataFrame, projects: DataFrame, now: int,
-                     tags: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                     tags: DataFrame | None = None, unused: bool = False) -> tuple[DataFrame, DataFrame]:
     """One tag per source project with bugs (``Project was: <name>``, user 0, dated ``now``)
-    and one link per bug of a known project.  Tags are matched by name in the target.
+    and one link per bug of a known project.  Tags are matched by name in the target.  With
+    ``unused``, projects without bugs get a tag too.
 
     Returns ``(tags, links)``: tags ``tag_id, name, description, user_id, date_created,
     date_updated, created``; links ``bug_id, tag_id, user_id, date_attached``.
     """
-    used = projects.join(bugs.select(F.col("project_id").alias("id")).distinct(), "id", "left_semi")
+    used = projects if unused else projects.join(
+        bugs.select(F.col("project_id").alias("id")).distinct(), "id", "left_semi")
     offset = 0
     if tags is not None:
         existing = tags.groupBy("name").agg(F.min("id").alias("_tid"))

@@ -32,7 +32,7 @@ from ..session import shared_folder
 from ..sources import sinks
 from ..sources.tables import load_bug_database as _load_bug_db
 from ..sources.tables import load_ticket_database as _load_ticket_db
-from ..sources.tables import read_table
+from ..sources.tables import read_table, split_links
 from . import export as exp
 from . import importer as imp
 from . import merge as mrg
@@ -99,13 +99,6 @@ def derive_feature_severity(spark, root):
     return t.select("id", bug_ops.derive_feature_severity(F.col("type"), code).cast("int").alias("severity"))
 
 
-def ranked_enums(spark, root):
-    """The ranked severity and priority enum rows, plus one status row per bug status code."""
-    return sink_replace_where(spark, root)
-
-
-# ---------------------------------------------------------------- export pieces
-
 def _export_source(spark, root):
     return _db(spark, root, "bug", "bug_text", "category", "project", "account", "bugnote",
                "bugnote_text", "bug_history", "bug_file", "project_version")
@@ -157,7 +150,7 @@ def attachment_metadata(spark, root):
 
 def attachment_paths(spark, root):
     result = exp.export_tickets(_export_source(spark, root))
-    return result.attachments.select("file_id", F.col("id").alias("ticket_id"), "path")
+    return att.stored_file_paths(result.source["bug_file"], result.ticket_map)
 
 
 def export_tickets(spark, root):
@@ -566,6 +559,58 @@ def merge_trackers(spark, root):
     return _row_counts(spark, {**result.tables, "audit": result.audit})
 
 
+def _merged(spark, root, *names, **options):
+    """A merge of the named tables, and of the small tables that ``link`` holds, into an empty target."""
+    src = _db(spark, root, "bug", "category", "bug_text", "account", "project", "bugnote", *names)
+    src |= split_links(spark.read.parquet(f"{root}/link.parquet"))
+    return mrg.merge_trackers(src, _merge_target(spark), mrg.MergeOptions(project="Merged", **options))
+
+
+def merge_history_copy(spark, root):
+    """History rows of a merge, with the id that each had before."""
+    result = mrg.merge_trackers(_db(spark, root, "bug", "category", "account", "project", "bug_history"),
+                                _merge_target(spark), mrg.MergeOptions(project="Merged", project_field=False))
+    ids = result.key_maps["bug_history"].select(F.col("new_id").alias("id"), F.col("old_id").alias("source_id"))
+    return result.tables["bug_history"].join(ids, "id").select(
+        "id", "source_id", "bug_id", "user_id", "field_name", "old_value", "new_value", "type", "date_modified")
+
+
+def merge_bug_relations(spark, root):
+    """Relationships, earlier texts and watchers of merged bugs."""
+    result = _merged(spark, root, project_field=False)
+    none = F.lit(None).cast("long")
+    names = result.key_maps["account"].join(
+        _t(spark, root, "account").select(F.col("id").alias("old_id"), "username"), "old_id").groupBy(
+        F.col("new_id").alias("user_id")).agg(F.min_by("username", "old_id").alias("watcher"))
+    no_name = F.lit(None).cast("string").alias("watcher")
+    relations = result.tables["bug_relationship"].select(
+        F.lit("bug_relationship").alias("table"), "id", "type", F.col("source_bug_id").alias("bug_id"),
+        F.col("destination_bug_id").alias("other_bug_id"), none.alias("note_id"), no_name)
+    texts = result.tables["bug_revision"].select(
+        F.lit("bug_revision").alias("table"), "id", "type", "bug_id", none.alias("other_bug_id"),
+        F.col("bugnote_id").alias("note_id"), no_name)
+    watchers = result.tables["bug_monitor"].join(names, "user_id", "left").select(
+        F.lit("bug_monitor").alias("table"), none.alias("id"), F.lit(None).cast("int").alias("type"), "bug_id",
+        none.alias("other_bug_id"), none.alias("note_id"), F.coalesce("watcher", F.lit("")).alias("watcher"))
+    return relations.unionByName(texts).unionByName(watchers)
+
+
+def merge_custom_fields(spark, root):
+    """Custom field values after a merge, with each bug's old project in the field ``Project``."""
+    tables = _merged(spark, root, "custom_field").tables
+    fields = tables["custom_field"].select(F.col("id").alias("field_id"), "name")
+    links = tables["custom_field_project"].select("field_id", "sequence")
+    return (tables["custom_field_string"].join(fields, "field_id", "left").join(links, "field_id", "left")
+            .select("field_id", "name", F.when(F.col("name").isNotNull(), F.col("sequence")).alias("sequence"), "bug_id", "value"))
+
+
+def merge_tag_links(spark, root):
+    """Tags of merged bugs, their old projects among them."""
+    tables = _merged(spark, root, "tag", project_tags=True, project_field=False, now=RUN_TIME).tables
+    names = tables["tag"].select(F.col("id").alias("tag_id"), "name")
+    return tables["bug_tag"].join(names, "tag_id", "left").select("bug_id", "tag_id", "name")
+
+
 # ---------------------------------------------------------------- loading and audits
 
 def load_bug_database(spark, root):

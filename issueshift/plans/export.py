@@ -278,9 +278,41 @@ def write_export(result: ExportResult, target_location: str, files_root: str,
 
 def run_export(spark: SparkSession, source_location: str, target_location: str, files_root: str,
                options: ExportOptions = ExportOptions(), fmt: str = "parquet") -> ExportResult:
-    """Read a bug database, export it and write the ticket database, files and audit."""
-    from ..sources.tables import read_bug_tables
+    """Read a bug database, export it and write the ticket database, files and audit.
+
+    Tickets that the target holds already are counted before anything is written: without
+    ``append`` they stop the job.  With it, new rows follow the stored ones, and components,
+    versions, milestones, enum values and sessions are added where they are missing.
+    """
+    from ..schemas import TICKET_TABLES
+    from ..sources.tables import existing_tables, read_bug_tables, read_ticket_tables
     source = read_bug_tables(spark, source_location, fmt=fmt)
-    result = export_tickets(source, None, options)
-    write_export(result, target_location, files_root, fmt)
+    stored = existing_tables(spark, target_location, TICKET_TABLES, fmt)
+    target = read_ticket_tables(spark, target_location, stored, fmt)
+    result = export_tickets(source, target, options)
+    if target:
+        append_export(result, target, target_location, files_root, fmt)
+    else:
+        write_export(result, target_location, files_root, fmt)
     return result
+
+
+def append_export(result: ExportResult, target: Mapping[str, DataFrame], target_location: str, files_root: str,
+                  fmt: str = "parquet") -> None:
+    """Append an export to a stored ticket database; dimension rows are matched by their names."""
+    from ..sources.sinks import append_tables
+    written, failed = write_attachments(result, files_root)
+
+    def missing(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.join(target[name].select(*keys), keys, "left_anti").select(*rows.columns) if name in target else rows
+
+    append_tables({
+        "enum": missing("enum", result.enum, ["type", "name"]),
+        "component": missing("component", result.component, ["name"]),
+        "version": missing("version", result.version, ["name"]),
+        "milestone": missing("milestone", result.milestone, ["name"]),
+        "ticket": result.ticket, "ticket_change": result.ticket_change,
+        "attachment": written.select(*ATTACHMENT_COLUMNS),
+        "session": result.session, "session_attribute": result.session_attribute,
+        "audit": result.audit.unionByName(failed),
+    }, target_location, fmt)

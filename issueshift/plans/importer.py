@@ -20,6 +20,10 @@ from ..operators import identity as ident
 from ..operators.audit import audit_rows
 from ..operators.dimensions import TargetNotEmpty
 from ..operators.keys import assign_keys, key_map, max_id
+from ..schemas import BUG_TABLES
+from ..session import temporary_tables
+from ..sources.sinks import append_tables
+from ..sources.tables import existing_tables, read_bug_tables, read_ticket_tables
 
 
 @dataclass(frozen=True)
@@ -164,3 +168,24 @@ def import_tickets(source: Mapping[str, DataFrame], target: Mapping[str, DataFra
     """Resolve the project, key maps, users and categories; the appended tables are built
     when first used."""
     return ImportResult(source, target, options)
+
+
+# Parents before children.
+WRITE_ORDER = ("account", "category", "tag", "bug_text", "bug", "bugnote_text", "bugnote", "bug_history", "bug_tag")
+
+
+def run_import(spark: SparkSession, source_location: str, target_location: str, options: ImportOptions,
+               fmt: str = "parquet") -> ImportResult:
+    """Import a stored ticket database and append its rows to a stored bug database.
+
+    The target is checked before anything is written, and all new rows are computed before the
+    first is appended.  What the import left out is appended to the table ``import_audit`` there.
+    """
+    source = read_ticket_tables(spark, source_location, fmt=fmt)
+    target = read_bug_tables(spark, target_location, existing_tables(spark, target_location, BUG_TABLES, fmt), fmt)
+    with temporary_tables(spark):
+        result = import_tickets(source, target, options)
+        project = result.project.filter("created").select(F.col("project_id").alias("id"), "name")
+        append_tables({"project": project, **{name: getattr(result, name) for name in WRITE_ORDER},
+                       "import_audit": result.audit}, target_location, fmt)
+    return result

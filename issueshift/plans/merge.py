@@ -19,6 +19,9 @@ from ..operators import identity as ident
 from ..operators.dimensions import TargetNotEmpty
 from ..operators.keys import TableSpec, copy_table, max_id, merge_on_natural_key, remap_foreign_keys
 from ..schemas import BUG_TABLES
+from ..session import temporary_tables
+from ..sources.sinks import append_tables
+from ..sources.tables import existing_tables, read_bug_tables
 
 # Copy order and foreign keys of the keyed tables a merge copies (parents first).
 COPY_SPECS: tuple[TableSpec, ...] = (
@@ -36,11 +39,19 @@ COPY_SPECS: tuple[TableSpec, ...] = (
     TableSpec("bug_relationship", "id", {"source_bug_id": "bug", "destination_bug_id": "bug"}),
     TableSpec("bug_revision", "id", {"bug_id": "bug", "bugnote_id": "bugnote"}),
     TableSpec("custom_field", "id"),
+    TableSpec("custom_field_project", None, {"field_id": "custom_field", "project_id": "project"}),
     TableSpec("custom_field_string", None, {"field_id": "custom_field", "bug_id": "bug"}),
     TableSpec("bug_tag", None, {"bug_id": "bug", "tag_id": "tag", "user_id": "account"}),
 )
 
 
+# Tables whose exact repeats, which share an id, are copied once.
+REPEATED = ("bugnote", "bug_history")
+
+# What identifies a row of the link tables after their keys were rewritten.
+PAIR_KEYS = {"bug_tag": ["bug_id", "tag_id"], "custom_field_project": ["field_id", "project_id"]}
+
+
 @dataclass(frozen=True)
 class MergeOptions:
     """project: target project name (created when missing).
@@ -141,48 +152,91 @@ def merge_trackers(source: Mapping[str, DataFrame], target: Mapping[str, DataFra
         tables["project_version"] = (vers.join(ver_map.filter("inserted").select(
             F.col("old_id").alias("id"), "new_id"), "id").withColumn("id", F.col("new_id"))
             .select(*vers.columns))
+    # What the options add is numbered first, so that no copied row can take the same id.
+    project_tags = project_links = field_row = None
+    if options.project_tags:
+        project_tags, project_links = ident.projects_to_tags(source["bug"], source["project"], options.now,
+                                                             tgt("tag"), unused=True)
+        project_tags = project_tags.filter("created").drop("created").withColumnRenamed("tag_id", "id")
+        tables["tag"] = project_tags
+    if options.project_field:
+        field_row, field_link, field_values = ident.projects_to_custom_field(
+            source["bug"], source["project"], project_id, tgt("custom_field"))
     if "tag" in source:
-        tag_map = merge_on_natural_key(source["tag"], tgt("tag"), ["name"], max_id(tgt("tag")))
+        known = tgt("tag").select("id", "name")
+        if project_tags is not None:
+            known = known.unionByName(project_tags.select("id", "name"))
+        tag_map = merge_on_natural_key(source["tag"], known, ["name"], max_id(known))
         maps["tag"] = tag_map.select("old_id", "new_id")
         tag_rows = source["tag"].join(tag_map.filter("inserted").select(
             F.col("old_id").alias("id"), "new_id"), "id").withColumn("id", F.col("new_id"))
-        tables["tag"] = remap_foreign_keys(tag_rows, {"user_id": "account"}, maps).select(*source["tag"].columns)
+        _add(tables, "tag", remap_foreign_keys(tag_rows, {"user_id": "account"}, maps).select(*source["tag"].columns))
 
     for spec in COPY_SPECS:
+        for fk in spec.foreign.values():
+            maps.setdefault(fk, spark.createDataFrame([], "old_id long, new_id long"))
         if spec.name not in source:
-            for fk in spec.foreign.values():
-                maps.setdefault(fk, spark.createDataFrame([], "old_id long, new_id long"))
             if spec.key:
                 maps.setdefault(spec.name, spark.createDataFrame([], "old_id long, new_id long"))
             continue
-        for fk in spec.foreign.values():
-            maps.setdefault(fk, spark.createDataFrame([], "old_id long, new_id long"))
-        copied, new_map = copy_table(source[spec.name], spec, maps, max_id(tgt(spec.name)))
+        rows, offset = source[spec.name], max_id(tgt(spec.name)) if spec.key else 0
+        if spec.name in REPEATED:
+            rows = rows.dropDuplicates([spec.key])
+        if spec.name == "custom_field" and field_row is not None:
+            offset = max(offset, int(field_row.first()["id"]))
+        if spec.name == "custom_field_project":  # all links of a field now name one project
+            rows = rows.groupBy("field_id").agg(F.min_by("sequence", "project_id").alias("sequence"),
+                                                F.min("project_id").alias("project_id"))
+        copied, new_map = copy_table(rows, spec, maps, offset)
         if new_map is not None:
             maps[spec.name] = new_map
         if spec.name == "bug":
             copied = _remap_duplicates(maps["bug"], copied)
-        if spec.name in ("bug_tag", "custom_field_string"):
-            copied = copied.dropDuplicates()
+        if spec.name in PAIR_KEYS:
+            copied = copied.dropDuplicates(PAIR_KEYS[spec.name])
         tables[spec.name] = copied
 
-    if options.project_field:
-        field_row, link, values = ident.projects_to_custom_field(
-            source["bug"], source["project"], project_id, target.get("custom_field"))
-        values = remap_foreign_keys(values, {"bug_id": "bug"}, maps)
-        tables["custom_field_project_field"] = field_row.filter("created").drop("created")
-        tables["custom_field_project_link"] = link
-        tables["custom_field_project_values"] = values
-    if options.project_tags:
-        tag_rows, links = ident.projects_to_tags(source["bug"], source["project"], options.now,
-                                                 target.get("tag"))
-        tables["project_tag"] = tag_rows.filter("created").drop("created")
-        tables["project_bug_tag"] = remap_foreign_keys(links, {"bug_id": "bug"}, maps).dropDuplicates()
+    if field_row is not None:
+        _add(tables, "custom_field", field_row.filter("created").drop("created"))
+        _add(tables, "custom_field_project", field_link.join(
+            tgt("custom_field_project"), ["field_id", "project_id"], "left_anti").select(*field_link.columns))
+        _add(tables, "custom_field_string", remap_foreign_keys(field_values, {"bug_id": "bug"}, maps))
+    if project_links is not None:
+        _add(tables, "bug_tag", remap_foreign_keys(project_links, {"bug_id": "bug"}, maps))
+        tables["bug_tag"] = tables["bug_tag"].dropDuplicates(PAIR_KEYS["bug_tag"])
+    if project_row["created"]:
+        tables["project"] = project.select(F.col("project_id").alias("id"), "name")
     audit = clashes.select(F.lit("account").alias("table"), F.col("old_id").alias("source_id"),
                            F.lit("username_clash").alias("kind"), F.col("username").alias("detail"))
     return MergeResult(tables=tables, key_maps=maps, audit=audit, extra={"project": project})
 
 
+def _add(tables: LazyTables, name: str, rows: DataFrame) -> None:
+    """Append rows to a table of the result; columns that one side lacks are null."""
+    tables[name] = tables[name].unionByName(rows, allowMissingColumns=True) if name in tables else rows
+
+
+# Parents before children.
+WRITE_ORDER = ("project", "account", "category", "project_version", "tag", *(spec.name for spec in COPY_SPECS))
+
+
+def run_merge(spark: SparkSession, source_location: str, target_location: str, options: MergeOptions,
+              fmt: str = "parquet") -> MergeResult:
+    """Merge one stored bug database into another and append the new rows to its tables.
+
+    Username clashes are appended to the table ``merge_audit`` there.  The target is checked before anything is written.  All new rows are computed and stored aside
+    first, so a job that fails on the way leaves the target as it was.
+    """
+    source = read_bug_tables(spark, source_location, existing_tables(spark, source_location, BUG_TABLES, fmt), fmt, keep_extra=True)
+    target = read_bug_tables(spark, target_location, existing_tables(spark, target_location, BUG_TABLES, fmt), fmt, keep_extra=True)
+    with temporary_tables(spark):
+        result = merge_trackers(source, target, options)
+        append_tables({name: result.tables[name] for name in WRITE_ORDER if name in result.tables}, target_location, fmt)
+        append_tables({"merge_audit": result.audit}, target_location, fmt)
+    result.audit = spark.read.format(fmt).load(f"{target_location.rstrip('/')}/merge_audit.{fmt}")
+    return result
+
+
 def _remap_duplicates(bug_map: DataFrame, copied: DataFrame) -> DataFrame:
     """Rewrite the copied bugs' duplicate_id (still a source id) through the bug map."""
     return remap_foreign_keys(

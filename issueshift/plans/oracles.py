@@ -536,7 +536,7 @@ def _storage_path(ticket_id: str, filename: str) -> str:
 
 
 ATTACHMENT_PATHS_SQL = _EXPORTED_FILES + f"""
-SELECT id AS file_id, ticket_id, {_storage_path('ticket_id', 'filename')} AS path FROM kept
+SELECT id AS file_id, ticket_id, {_storage_path('ticket_id', 'filename')} AS path FROM stored
 """
 
 ATTACHMENT_ROWS_SQL = _EXPORTED_FILES + """
@@ -1055,12 +1055,12 @@ UNION ALL SELECT 'project_version', count(*) FROM (SELECT DISTINCT version FROM
 UNION ALL SELECT 'bug_text', count(*) FROM bug_text
 UNION ALL SELECT 'bug', count(*) FROM bug
 UNION ALL SELECT 'bugnote_text', count(*) FROM bugnote_text
-UNION ALL SELECT 'bugnote', count(*) FROM bugnote
+UNION ALL SELECT 'bugnote', count(DISTINCT id) FROM bugnote
 UNION ALL SELECT 'bug_file', count(*) FROM bug_file
-UNION ALL SELECT 'bug_history', count(*) FROM bug_history
-UNION ALL SELECT 'custom_field_project_field', 1
-UNION ALL SELECT 'custom_field_project_link', 1
-UNION ALL SELECT 'custom_field_project_values', count(*) FROM bug
+UNION ALL SELECT 'bug_history', count(DISTINCT id) FROM bug_history
+UNION ALL SELECT 'custom_field', 1
+UNION ALL SELECT 'custom_field_project', 1
+UNION ALL SELECT 'custom_field_string', count(*) FROM bug
 UNION ALL SELECT 'audit', 0
 """
 

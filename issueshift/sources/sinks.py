@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..session import materialize
-from .tables import table_path
+from .tables import existing_tables, table_path
 
 
 def align_to(rows: DataFrame, schema: StructType, defaults: Mapping[str, object] | None = None) -> DataFrame:
@@ -81,6 +81,21 @@ def clean_target(spark: SparkSession, location: str, names: Iterable[str],
     return spark.createDataFrame(counts, "table string, rows long")
 
 
+def append_tables(tables: Mapping[str, DataFrame], location: str, fmt: str = "parquet") -> None:
+    """Append rows to the tables of a stored database, in the given order (parents first).
+
+    Every table is computed and stored aside before the first one is appended, so rows that fail to
+    compute leave the database unchanged.  Tables that it lacks are created.
+    """
+    stored = {name: materialize(rows) for name, rows in tables.items()}
+    for name, rows in stored.items():
+        if existing_tables(rows.sparkSession, location, [name], fmt):
+            known = rows.sparkSession.read.format(fmt).load(table_path(location, name, fmt)).columns
+            sink_append(rows.select(*[c for c in rows.columns if c in known]), location, name, fmt)
+        else:
+            rows.write.format(fmt).save(table_path(location, name, fmt))
+
+
 def write_tables(tables: Mapping[str, DataFrame], location: str, fmt: str = "parquet",
                  mode: str = "errorifexists") -> None:
     """Write each table to ``<location>/<name>.<fmt>`` in the given order (parents first)."""
@@ -121,6 +136,8 @@ def _file_writer(root: str):
                         ok, size = True, len(content)
                     except OSError:
                         ok = False
+                        if filesystem.get_file_info(tmp).is_file:  # the part written so far
+                            filesystem.delete_file(tmp)
                 ids.append(fid), paths.append(path), sizes.append(size), oks.append(ok)
             yield pa.RecordBatch.from_pydict(
                 {"id": pa.array(ids, pa.int64()), "path": pa.array(paths, pa.string()),
@@ -128,6 +145,14 @@ def _file_writer(root: str):
     return write
 
 
+def qualified(spark: SparkSession, root: str) -> str:
+    """``root`` with its file system named: a bare path lies on the cluster's default one, where
+    Spark writes its tables, and not on each executor's own disk."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(path).toString()
+
+
 def sink_attachment_files(files: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
     """Write each blob (``id, path, content``) to ``root/path`` and return the manifest
     ``id, path, bytes, ok``.
@@ -136,8 +161,6 @@ def sink_attachment_files(files: DataFrame, root: str, partitions: int | None =
     path and the lowest id wins; blobs cross one shuffle and are written in Arrow
     batches on the executors.  Rows without content are neither written nor listed.
     """
-    spark = files.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = (files.select("id", "path", "content").filter(F.col("content").isNotNull())
-              .repartition(n, "path").sortWithinPartitions("path", "id"))
-    return staged.mapInArrow(_file_writer(root), _MANIFEST)
+              .repartition(*([partitions] if partitions else []), "path").sortWithinPartitions("path", "id"))
+    return staged.mapInArrow(_file_writer(qualified(files.sparkSession, root)), _MANIFEST)

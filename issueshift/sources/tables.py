@@ -60,12 +60,33 @@ def read_table(spark: SparkSession, location: str, name: str, schema: StructType
 
 
 def read_bug_tables(spark: SparkSession, location: str, names: Iterable[str] | None = None,
-                    fmt: str = "parquet") -> dict[str, DataFrame]:
+                    fmt: str = "parquet", keep_extra: bool = False) -> dict[str, DataFrame]:
     """The named bug-schema tables (all ten core tables by default)."""
-    return {n: read_table(spark, location, n, BUG_TABLES[n], fmt)
+    return {n: read_table(spark, location, n, BUG_TABLES[n], fmt, keep_extra)
             for n in (names or BUG_LOAD_ORDER)}
 
 
+def existing_tables(spark: SparkSession, location: str, names: Iterable[str], fmt: str = "parquet") -> list[str]:
+    """Those of the named tables that the location holds."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    paths = {n: jvm.org.apache.hadoop.fs.Path(table_path(location, n, fmt)) for n in names}
+    return [n for n, path in paths.items() if path.getFileSystem(conf).exists(path)]
+
+
+def split_links(links: DataFrame) -> dict[str, DataFrame]:
+    """The small tables that hang on bugs, tags and fields, from a table that stores the rows of
+    all of them under ``table_name``."""
+    columns = {
+        "custom_field_project": ["field_id", "project_id", "sequence"],
+        "custom_field_string": ["field_id", "bug_id", "value"],
+        "bug_tag": ["bug_id", "tag_id", "user_id", F.col("time").alias("date_attached")],
+        "bug_monitor": ["user_id", "bug_id"],
+        "bug_relationship": ["id", F.col("bug_id").alias("source_bug_id"), "destination_bug_id", "type"],
+        "bug_revision": ["id", "bug_id", "bugnote_id", "type", "value", F.col("time").alias("timestamp")],
+    }
+    return {name: links.filter(F.col("table_name") == name).select(*cols) for name, cols in columns.items()}
+
+
 def read_ticket_tables(spark: SparkSession, location: str,
                        names: Iterable[str] = ("ticket", "ticket_change"),
                        fmt: str = "parquet") -> dict[str, DataFrame]:
