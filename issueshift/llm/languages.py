@@ -94,8 +94,10 @@ def fit_languages(documents: DataFrame, training: Column, text_col: str = "text"
     known = documents.filter(training & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
     languages = tuple(sorted(sizes))
-    if not 0 < len(languages) <= 64:
-        raise ValueError(f"{len(languages)} languages to learn; the filter holds 1 to 64")
+    if len(languages) > 64:
+        raise ValueError(f"{len(languages)} languages to learn; the filter holds 64")
+    if not languages:  # nothing to learn from: every text is undetermined
+        return LanguageFilter(("und",), np.zeros(cells, dtype=np.uint8))
     rank = F.pmod(F.xxhash64(id_col, F.lit(17)), F.lit(1 << 30)) / (1 << 30)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, documents_per_language / n)]), F.col(lang_col))
     number = F.array_position(F.array(*map(F.lit, languages)), F.col(lang_col)) - 1

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from .encoding import json_encoder
 from .packing import _with_end
+from .words import CHUNK_BYTES
 
 MAGIC = b"PFOR1\0\0\0"
 BLOCK = 1024
@@ -136,7 +137,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: bytes, end_i
 
         for batch in batches:
             keys = batch["_key"].to_numpy(zero_copy_only=False)
-            for row, ids, bounds in json_encoder(tokenizer).encode(batch["_text"]):
+            for row, ids, bounds in json_encoder(tokenizer).encode(batch["_text"], min(CHUNK_BYTES, ids_per_file)):
                 ids, bounds = _with_end(ids, bounds, end_id)
                 held.append((keys[row:row + len(bounds) - 1], np.diff(bounds), ids))
                 if sum(len(x[2]) for x in held) >= ids_per_file:
