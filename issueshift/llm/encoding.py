@@ -9,6 +9,7 @@ that it has met, up to a fixed number, and puts the ids of a text together from
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -103,6 +104,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: printable ones as themselves, the others as the
+    characters from 256 on, in order."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+_BYTE_LETTERS = _byte_letters()
+#: At most one space and letters of Latin-1, which no normalization changes but for their case.
+_LATIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
+
+
 @lru_cache(maxsize=2)
 def json_encoder(model: bytes) -> WordEncoder:
     """Encoder of a ``tokenizers`` JSON file, kept by the worker for its next tasks.
@@ -118,5 +132,22 @@ def json_encoder(model: bytes) -> WordEncoder:
         return [e.ids for i in range(0, len(texts), 20_000)
                 for e in tokenizer.encode_batch_fast(texts[i:i + 20_000], add_special_tokens=False)]
 
+    has_spaces, folds = any(encode([" ", "\n"])), encode(["A"]) == encode(["a"])
+    merge = tokenizer.model.tokenize
+
+    def encode_words(texts: list[str]) -> list[list[int]]:
+        """A word of Latin letters is one piece of the split, so it goes straight to the merges."""
+        out: list = [None] * len(texts)
+        other = []
+        for i, text in enumerate(texts):
+            if _LATIN_WORD(text):
+                text = text.lower() if folds else text
+                out[i] = [t.id for t in merge(text.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+            else:
+                other.append(i)
+        for i, ids in zip(other, encode([texts[i] for i in other])):
+            out[i] = ids
+        return out
+
     specials = tuple(t.content.encode() for t in tokenizer.get_added_tokens_decoder().values())
-    return WordEncoder(encode, keep_spaces=any(encode([" ", "\n"])), split_marks=True, whole=specials)
+    return WordEncoder(encode_words, keep_spaces=has_spaces, split_marks=True, whole=specials)

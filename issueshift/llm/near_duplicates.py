@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .components import connected_components
 from .joins import lookup
-from .words import Words, mix, words
+from .words import Words, distinct, mix, words
 
 #: Minwise tokens per document.
 TOKENS = 64
@@ -52,7 +52,7 @@ def shingles(run: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     sets = []
     for i, n in enumerate(counts.tolist()):
         if n >= size:
-            sets.append(np.unique(codes[at[i]:at[i + 1]]))
+            sets.append(distinct(codes[at[i]:at[i + 1]]))
         elif n:
             code = np.uint64(n)
             for word in run.code[run.bounds[i]:run.bounds[i + 1]]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .words import Words, mix, span_codes, words
+from .words import Words, distinct, mix, span_codes, words
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -46,7 +46,7 @@ def _repeated_lines(run: Words) -> np.ndarray:
     """Lines of each text that hold a word and equal an earlier line of it."""
     n = len(run.data)
     breaks = np.flatnonzero(run.data == ord("\n"))
-    start = np.unique(np.concatenate([run.text_bounds[:-1], breaks + 1]))
+    start = distinct(np.concatenate([run.text_bounds[:-1], breaks + 1]))
     start = start[start < n]
     end = np.append(start[1:], n)
     end = end - (run.data[end - 1] == ord("\n"))  # without the line break itself

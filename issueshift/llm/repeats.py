@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ..session import materialize
 from .joins import lookup
-from .words import Words, mix, words
+from .words import Words, distinct, mix, words
 
 #: Words in an anchor, at most.
 ANCHOR_WORDS = 8
@@ -179,7 +179,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = run.start.copy()
             filled = np.diff(run.bounds) > 0
             starts[run.bounds[:-1][filled]] = run.text_bounds[:-1][filled]  # white space before the first word
-            edges = np.unique(np.concatenate([run.text_bounds, starts]))
+            edges = distinct(np.concatenate([run.text_bounds, starts]))
             dropped = np.zeros(len(edges), dtype=bool)
             dropped[np.searchsorted(edges, starts[gone])] = True
             keep = np.repeat(~dropped[:-1], np.diff(edges))

@@ -28,6 +28,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values, by sorting, which is faster here than NumPy's hash table."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 @dataclass(frozen=True)
 class Spaces:
     """What separates words: single bytes, and characters of several bytes."""
@@ -150,7 +156,7 @@ def words(column: pa.Array, lower: bool = False, spaces: Spaces = ASCII_SPACES,
         step = np.diff(inner)
         start, end = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
         cuts = offsets[1:-1]
-        cuts = np.unique(cuts[(cuts > 0) & (cuts < n)])
+        cuts = distinct(cuts[(cuts > 0) & (cuts < n)])
         cuts = cuts[(inner[cuts] == 1) & (inner[cuts + 1] == 1)]  # a text ends inside a run
         if len(cuts):
             start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
@@ -160,7 +166,7 @@ def words(column: pa.Array, lower: bool = False, spaces: Spaces = ASCII_SPACES,
             cuts = cuts[~np.isin(cuts, offsets)]
             start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
         if keep_spaces:
-            edges = np.unique(np.concatenate([end, offsets]))
+            edges = distinct(np.concatenate([end, offsets]))
             start, end = edges[:-1], edges[1:]
         code = span_codes(data, start, end, lower)
         yield Words(row, len(offsets) - 1, data, start, end, code, np.searchsorted(start, offsets), offsets)
