@@ -115,8 +115,9 @@ def test_merge_rewrites_every_key(spark, medium):
     for name, col in (("bugnote", "bug_id"), ("bug_history", "bug_id"), ("bug_file", "bug_id")):
         dangling = t[name].filter(F.col(col) != 0).join(bug_ids.withColumnRenamed("k", col), col, "left_anti")
         assert dangling.count() == 0
-    assert t["bug_history"].count() == src["bug_history"].count()
-    assert t["bug_history"].select("id").distinct().count() == src["bug_history"].count()
+    events = src["bug_history"].distinct().count()  # exact repeats are copied once
+    assert t["bug_history"].count() == events
+    assert t["bug_history"].select("id").distinct().count() == events
     users = t["account"].select(F.col("id").alias("reporter_id"))
     assert t["bug"].filter("reporter_id != 0").join(users, "reporter_id", "left_anti").count() == 0
 
