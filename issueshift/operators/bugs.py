@@ -14,8 +14,8 @@ from ..functions.times import micros_to_seconds
 from .identity import user_id_of
 
 
-def _encoders() -> dict[str, Column]:
-    return {
+def _encoders(force_feature_severity: bool = False) -> dict[str, Column]:
+    encoders = {
         "status": encode_label(vocab.STATUS_CODES, F.col("status")),
         "resolution": F.when(F.col("resolution").isNull() | (F.col("resolution") == ""),
                              F.lit(vocab.RESOLUTION_DEFAULT))
@@ -23,6 +23,9 @@ def _encoders() -> dict[str, Column]:
         "severity": encode_label(vocab.SEVERITY_CODES, F.col("severity"), vocab.SEVERITY_DEFAULT),
         "priority": encode_label(vocab.PRIORITY_CODES, F.col("priority")),
     }
+    if force_feature_severity:
+        encoders["severity"] = derive_feature_severity(F.col("type"), encoders["severity"])
+    return encoders
 
 
 def feature_type(type_col: Column) -> Column:
@@ -36,21 +39,16 @@ def derive_feature_severity(type_col: Column, severity_code: Column) -> Column:
         .otherwise(severity_code)
 
 
-def encode_enums(tickets: DataFrame, force_feature_severity: bool = False,
-                 required: tuple[str, ...] = ("status", "resolution", "severity", "priority")
-                 ) -> tuple[DataFrame, DataFrame]:
+def encode_enums(tickets: DataFrame, force_feature_severity: bool = False) -> tuple[DataFrame, DataFrame]:
     """Replace status, resolution, severity and priority labels with bug codes.
 
-    NULL or '' resolution is 10 and NULL severity 50.  A ticket whose label in one of the
-    ``required`` columns does not map is rejected (``source_id, detail``); labels of other
-    columns that do not map become NULL.  ``force_feature_severity`` gives feature tickets
+    NULL or '' resolution is 10 and NULL severity 50.  A ticket with a label that does not map
+    is rejected (``source_id, detail``).  ``force_feature_severity`` gives feature tickets
     severity 10 without looking up (or rejecting) their severity label.
     """
-    enc = _encoders()
-    if force_feature_severity:
-        enc["severity"] = derive_feature_severity(F.col("type"), enc["severity"])
+    enc = _encoders(force_feature_severity)
     coded = tickets.select("*", *[c.alias(f"_enc_{n}") for n, c in enc.items()])
-    flags = [F.when(F.col(f"_enc_{n}").isNull(), F.lit(n)) for n in required]
+    flags = [F.when(F.col(f"_enc_{n}").isNull(), F.lit(n)) for n in enc]
     coded = coded.withColumn("_unknown", F.concat_ws(",", *flags))
     ok = coded.filter(F.col("_unknown") == "")
     for n in enc:
@@ -60,6 +58,39 @@ def encode_enums(tickets: DataFrame, force_feature_severity: bool = False,
     return ok.drop("_unknown", *[f"_enc_{n}" for n in enc]), rejected
 
 
+def rejected_labels(tickets: DataFrame) -> DataFrame:
+    """Why an import rejects tickets: one row per ticket and column whose label has no code.
+
+    ``table, ticket, time, field, kind, detail``; ``detail`` is the label as stored.
+    """
+    labels = F.array(*[F.when(code.isNull(), F.struct(F.lit(name).alias("field"), F.col(name).alias("detail")))
+                       for name, code in _encoders(force_feature_severity=True).items()])
+    found = tickets.select(F.col("id").alias("ticket"), F.inline(F.array_compact(labels)))
+    return found.select(F.lit("ticket").alias("table"), "ticket", F.lit(None).cast("long").alias("time"),
+                        "field", F.lit("unknown_label").alias("kind"), "detail")
+
+
+def rejected_changes(changes: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Comments and routed changes that an import leaves out, in the layout of
+    :func:`rejected_labels`.
+
+    The first kind that fits: ``missing_ticket``, ``rejected_ticket``, or ``unknown_label`` when the
+    old or new value has no code (``detail`` is that value, the old one if both).
+    """
+    codes = _encoders(force_feature_severity=True).values()
+    verdicts = tickets.select(F.col("id").alias("ticket"), F.array_contains(
+        F.array(*[code.isNull() for code in codes]), True).alias("_rejected")) \
+        .groupBy("ticket").agg(F.min("_rejected").alias("_rejected"))
+    used = changes.filter((F.col("field") == "comment") | F.col("field").isin(list(vocab.ROUTED_FIELDS)))
+    unknown = {side: _route_value(F.col("field"), F.col(side)).isNull() for side in ("oldvalue", "newvalue")}
+    kind = (F.when(F.col("_rejected").isNull(), "missing_ticket").when(F.col("_rejected"), "rejected_ticket")
+            .when(unknown["oldvalue"] | unknown["newvalue"], "unknown_label"))
+    detail = F.when(F.col("kind") == "unknown_label",
+                    F.when(unknown["oldvalue"], F.col("oldvalue")).otherwise(F.col("newvalue")))
+    return (used.join(verdicts, "ticket", "left").withColumn("kind", kind).filter("kind is not null")
+            .select(F.lit("ticket_change").alias("table"), "ticket", "time", "field", "kind", detail.alias("detail")))
+
+
 def shape_bugs(tickets: DataFrame, bug_map: DataFrame, text_map: DataFrame, user_map: DataFrame,
                category_map: DataFrame, project_id: int) -> DataFrame:
     """Bug rows of encoded tickets: owner as handler, milestone as target version,
@@ -93,12 +124,13 @@ def split_ticket_text(tickets: DataFrame, text_map: DataFrame) -> DataFrame:
 
 def split_comments(changes: DataFrame, tickets: DataFrame, bug_map: DataFrame, user_map: DataFrame,
                    note_offset: int, text_offset: int) -> DataFrame:
-    """Each comment change of an existing ticket becomes a note text, a note and a
+    """Each comment change of the given tickets becomes a note text, a note and a
     note-added history row (even when empty).
 
     note_id / text_id = offset + rank by (ticket, time, newvalue, author); the rank runs
     over range-partitioned data, not one task.  Output ``note_id, text_id, bug_id,
-    reporter_id, date, note, history_type, history_old_value``.
+    reporter_id, date, note, history_type, history_old_value`` and the change's ``ticket``
+    and ``time``.
     """
     from .keys import assign_keys
     comments = changes.filter(F.col("field") == "comment") \
@@ -106,15 +138,15 @@ def split_comments(changes: DataFrame, tickets: DataFrame, bug_map: DataFrame, u
     numbered = assign_keys(comments, ["ticket", "time", "newvalue", "author", "oldvalue"], 0,
                            name="_rank")
     numbered = numbered.join(bug_map.select(F.col("old_id").alias("ticket"),
-                                            F.col("new_id").alias("bug_id")), "ticket", "left")
-    numbered = user_id_of(numbered, "author", user_map, "reporter_id")
+                                            F.col("new_id").alias("bug_id")), "ticket")
+    numbered = user_id_of(numbered, "author", user_map, "reporter_id", row=("ticket", "time"))
     note_id = (F.col("_rank") + F.lit(note_offset)).cast("long")
     return numbered.select(
         note_id.alias("note_id"), (F.col("_rank") + F.lit(text_offset)).cast("long").alias("text_id"),
         "bug_id", "reporter_id", micros_to_seconds(F.col("time")).alias("date"),
         F.coalesce(latin1(F.col("newvalue")), F.lit("")).alias("note"),
         F.lit(vocab.HISTORY_NOTE_ADDED).alias("history_type"),
-        note_id.cast("string").alias("history_old_value"))
+        note_id.cast("string").alias("history_old_value"), "ticket", "time")
 
 
 def _route_value(field: Column, value: Column) -> Column:
@@ -133,18 +165,21 @@ def _route_value(field: Column, value: Column) -> Column:
 
 
 def route_changes(changes: DataFrame, bug_map: DataFrame, user_map: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Type-0 bug history rows from routed ticket changes.
+    """Type-0 bug history rows from routed changes of the tickets in ``bug_map``.
 
     Coded fields are encoded (an unmapped value rejects the row), owner and reporter
     become account ids as text ('0' for NULL or ''), milestone becomes target_version and
     summary, version and fixed_in_version are copied; NULL values become ''.  No-op
-    changes are kept.  Returns ``(rows, rejected)``; rows carry ``ticket`` as well.
+    changes are kept.  Returns ``(rows, rejected)``; rows carry the change's ``ticket``,
+    ``time`` and ``field`` as well.
     """
     routed = changes.filter(F.col("field").isin(list(vocab.ROUTED_FIELDS)))
     people = F.col("field").isin("owner", "reporter")
-    routed = user_id_of(routed, "oldvalue", user_map, "_old_uid")
-    routed = user_id_of(routed, "newvalue", user_map, "_new_uid")
-    routed = user_id_of(routed, "author", user_map, "user_id")
+    # Only values that name people are looked up, so labels such as 'closed' don't gather on one key.
+    for side in ("old", "new"):
+        routed = routed.withColumn(f"_{side}_name", F.when(people, F.col(f"{side}value")))
+        routed = user_id_of(routed, f"_{side}_name", user_map, f"_{side}_uid", row=("ticket", "time", "field"))
+    routed = user_id_of(routed, "author", user_map, "user_id", row=("ticket", "time", "field"))
     old = F.when(people, F.col("_old_uid").cast("string")).otherwise(_route_value(F.col("field"), F.col("oldvalue")))
     new = F.when(people, F.col("_new_uid").cast("string")).otherwise(_route_value(F.col("field"), F.col("newvalue")))
     routed = routed.withColumn("_old", old).withColumn("_new", new)
@@ -152,13 +187,13 @@ def route_changes(changes: DataFrame, bug_map: DataFrame, user_map: DataFrame) -
     rejected = routed.filter(bad).select(F.col("ticket").alias("source_id"),
                                          F.col("time").alias("time"), F.col("field").alias("detail"))
     ok = routed.filter(~bad).join(bug_map.select(F.col("old_id").alias("ticket"),
-                                                 F.col("new_id").alias("bug_id")), "ticket", "left")
+                                                 F.col("new_id").alias("bug_id")), "ticket")
     return ok.select(
         "bug_id", "user_id",
         F.try_element_at(_field_map(), F.col("field")).alias("field_name"),
         F.col("_old").alias("old_value"), F.col("_new").alias("new_value"),
         F.lit(vocab.HISTORY_FIELD_CHANGE).alias("type"),
-        micros_to_seconds(F.col("time")).alias("date_modified"), "ticket"), rejected
+        micros_to_seconds(F.col("time")).alias("date_modified"), "ticket", "time", "field"), rejected
 
 
 def _field_map() -> Column:

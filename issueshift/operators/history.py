@@ -156,6 +156,16 @@ def link_changesets(notes: DataFrame, texts: DataFrame, history: DataFrame,
         "reporter_id", "date_submitted")
 
 
+def linking_notes(comments: DataFrame, linked: DataFrame) -> DataFrame:
+    """Add ``note_id`` to changeset comments: the lowest note of the same second to which
+    :func:`link_changesets` appended this very event (NULL if none), so that the comment would
+    only repeat the note's link."""
+    notes = (linked.filter(F.col("event_id").isNotNull())
+             .groupBy(F.col("event_id").alias("id"), F.col("date_submitted").alias("time"))
+             .agg(F.min("note_id").alias("note_id")))
+    return comments.join(notes, ["id", "time"], "left")
+
+
 def status_keyword_changes(history: DataFrame, users: DataFrame,
                            keywords: Mapping[int, str] = vocab.STATUS_KEYWORDS,
                            partitions: int | None = None) -> DataFrame:
@@ -318,6 +328,16 @@ def decollide_timestamps(changes: DataFrame, keys: Sequence[str], time_col: str
     return scanned.withColumn(out, F.col("_dc_i") + F.col("_dc_m")).drop("_dc_i", "_dc_m")
 
 
+def reject_collisions(changes: DataFrame, keys: Sequence[str], time_col: str = "time",
+                      order_by: Sequence[str] = ("rank", "source_id"), out: str = "kept") -> DataFrame:
+    """Mark changes whose (keys, second) is already taken instead of moving them.
+
+    ``out`` is true for the first change in ``order_by`` order and false for the others.
+    """
+    same_second = Window.partitionBy(*keys, time_col).orderBy(*order_by)
+    return changes.withColumn(out, F.row_number().over(same_second) == 1)
+
+
 def sequence_events(df: DataFrame, key: str, order_by: Sequence[str], out: str = "seq",
                     partitions: int | None = None) -> DataFrame:
     """1-based position of each row within ``key`` in ``order_by`` order (sliced scan)."""

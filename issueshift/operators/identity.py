@@ -85,15 +85,17 @@ def resolve_users_by_name(names: DataFrame, users: DataFrame) -> DataFrame:
                                   "user_id", "left").withColumn("created", F.lit(False))))
 
 
-def user_id_of(df: DataFrame, name_col: str, user_map: DataFrame, out: str) -> DataFrame:
+def user_id_of(df: DataFrame, name_col: str, user_map: DataFrame, out: str,
+               row: tuple[str, ...] = ("id",)) -> DataFrame:
     """Add ``out`` = account id of the username in ``name_col`` (0 for NULL, '' or unknown).
 
-    Rows without a name join on a spread key, so they do not gather in one task.
+    Rows without a name join on a key spread by the columns ``row``, which tell rows apart, so
+    they do not gather in one task.
     """
     m = user_map.select(F.col("name").alias(f"_um_{out}"), F.col("user_id").alias(f"_uv_{out}"))
     valid = F.col(name_col).isNotNull() & (F.col(name_col) != "")
     keyed = df.withColumn(f"_uk_{out}",
-                          spread_key(F.col(name_col), valid, [F.col(df.columns[0])], text=True))
+                          spread_key(F.col(name_col), valid, [F.col(c) for c in row], text=True))
     return (keyed.join(m, valid & (F.col(f"_uk_{out}") == F.col(f"_um_{out}")), "left")
             .withColumn(out, F.coalesce(F.col(f"_uv_{out}"), F.lit(0)).cast("long"))
             .drop(f"_uk_{out}", f"_um_{out}", f"_uv_{out}"))
@@ -188,7 +190,7 @@ def resolve_tags(keywords: DataFrame, tickets: DataFrame, user_map: DataFrame,
     else:
         firsts = firsts.withColumn("_tid", F.lit(None).cast("long"))
     t = tickets.select(F.col("id").alias("_t_id"), "reporter", "time")
-    t = user_id_of(t, "reporter", user_map, "user_id")
+    t = user_id_of(t, "reporter", user_map, "user_id", row=("_t_id",))
     firsts = firsts.join(t, F.col("_first.ticket") == F.col("_t_id"), "left")
     new = assign_keys(firsts.filter(F.col("_tid").isNull()), ["_first"], offset, name="tag_id")
     old = firsts.filter(F.col("_tid").isNotNull()).withColumn("tag_id", F.col("_tid"))
@@ -246,17 +248,14 @@ def resolve_users_by_identity(referenced: DataFrame, source_users: DataFrame,
 
 
 def projects_to_tags(bugs: DataFrame, projects: DataFrame, now: int,
-                     tags: DataFrame | None = None, unused: bool = False) -> tuple[DataFrame, DataFrame]:
-    """One tag per source project with bugs (``Project was: <name>``, user 0, dated ``now``)
-    and one link per bug of a known project.  Tags are matched by name in the target.  With
-    ``unused``, projects without bugs get a tag too.
+                     tags: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """One tag per source project (``Project was: <name>``, user 0, dated ``now``), with or
+    without bugs, and one link per bug of a known project.  Tags are matched by name in the target.
 
     Returns ``(tags, links)``: tags ``tag_id, name, description, user_id, date_created,
     date_updated, created``; links ``bug_id, tag_id, user_id, date_attached``.
     """
-    used = projects if unused else projects.join(
-        bugs.select(F.col("project_id").alias("id")).distinct(), "id", "left_semi")
-    offset = 0
+    used, offset = projects, 0
     if tags is not None:
         existing = tags.groupBy("name").agg(F.min("id").alias("_tid"))
         used = used.join(existing, "name", "left")

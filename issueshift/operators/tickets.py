@@ -80,13 +80,14 @@ def join_bug_text(bugs: DataFrame, texts: DataFrame) -> DataFrame:
 def resolve_logins(df: DataFrame, users: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add ``out = username of id_col`` for each ``out -> id_col``; NULL, 0 and unknown give ''.
 
-    Rows without an id join on a spread key (see :func:`spread_key`), so the many rows
-    naming nobody do not all land in one task.
+    Rows without an id join on a key spread by the row's own ``id`` (see :func:`spread_key`), so
+    the many rows naming nobody do not all land in one task.
     """
     for out, id_col in columns.items():
         u = users.select(F.col("id").alias(f"_u_{out}"), F.col("username").alias(f"_n_{out}"))
         valid = F.col(id_col).isNotNull() & (F.col(id_col) != 0)
-        df = df.withColumn(f"_k_{out}", spread_key(F.col(id_col), valid, [F.col(df.columns[0])]))
+        row = "id" if "id" in df.columns else df.columns[0]
+        df = df.withColumn(f"_k_{out}", spread_key(F.col(id_col), valid, [F.col(row)]))
         df = (df.join(u, (F.col(f"_k_{out}") == F.col(f"_u_{out}")) & valid, "left")
               .withColumn(out, F.coalesce(F.col(f"_n_{out}"), F.lit("")))
               .drop(f"_k_{out}", f"_u_{out}", f"_n_{out}"))

@@ -44,6 +44,8 @@ IMPORT_PROJECT = "Helix"
 NEW_PROJECT = "Nimbus"
 COLLAPSED_PROJECT_ID = 100
 SELF_REFERENCE_OFFSET = 1_000_000
+LINK_TABLES = ("custom_field_project", "custom_field_string", "bug_tag", "bug_monitor", "bug_relationship",
+               "bug_revision")
 RUN_TIME = 1_735_689_600            # 2025-01-01T00:00:00Z, the fixed "now" of project tags
 
 
@@ -136,6 +138,17 @@ def export_ticket_key_map(spark, root):
     return tmap.select(F.col("old_id").alias("bug_id"), F.col("new_id").alias("ticket_id"))
 
 
+def export_sessions(spark, root):
+    """Sessions of the users whom the written tickets, changes and components name, and their attributes."""
+    result = exp.export_tickets(_export_source(spark, root))
+    none = F.lit(None).cast("string")
+    sessions = result.session.select(F.lit("session").alias("table"), "sid", "authenticated", "last_visit",
+                                     none.alias("name"), none.alias("value"))
+    return sessions.unionByName(result.session_attribute.select(
+        F.lit("session_attribute").alias("table"), "sid", "authenticated", F.lit(None).cast("long").alias("last_visit"),
+        "name", "value"))
+
+
 def export_attachments(spark, root):
     """Writes the exported blobs under a fresh shared folder and returns their attachment rows."""
     result = exp.export_tickets(_export_source(spark, root))
@@ -291,19 +304,40 @@ def union_change_log(spark, root):
     return log.drop("sub_order")
 
 
-def decollide_timestamps(spark, root):
-    """Field changes of exported bugs moved to the next free second per (bug, field)."""
+def _exported_changes(spark, root):
     src = _export_source(spark, root)
     decoded, _, _ = exp.exported_bugs(src)
     history = src["bug_history"].join(decoded.select(F.col("id").alias("bug_id")), "bug_id", "left_semi")
     kept, _ = hist.decode_change_values(hist.drop_ignored_changes(history), src["account"])
-    changes = hist.drop_noop_changes(kept).select("id", "bug_id", "field",
-                                                  F.col("date_modified").alias("time"))
-    out = hist.decollide_timestamps(changes, ["bug_id", "field"], "time", ("id",))
+    return hist.drop_noop_changes(kept).select("id", "bug_id", "field", F.col("date_modified").alias("time"))
+
+
+def decollide_timestamps(spark, root):
+    """Field changes of exported bugs moved to the next free second per (bug, field)."""
+    out = hist.decollide_timestamps(_exported_changes(spark, root), ["bug_id", "field"], "time", ("id",))
     return out.select("id", "bug_id", "field", "time", "new_time",
                       (F.col("new_time") != F.col("time")).alias("moved"))
 
 
+def reject_colliding_changes(spark, root):
+    """Field changes of exported bugs; only the first per (bug, field, second) is kept."""
+    out = hist.reject_collisions(_exported_changes(spark, root), ["bug_id", "field"], "time", ("id",))
+    return out.select("id", "bug_id", "field", "time", "kept")
+
+
+def linked_changeset_comments(spark, root):
+    """Changeset comments of exported bugs; one that a note of the same second links already is dropped."""
+    src = _export_source(spark, root)
+    decoded, _, _ = exp.exported_bugs(src)
+    ids = decoded.select(F.col("id").alias("bug_id"))
+    history = src["bug_history"].join(ids, "bug_id", "left_semi").dropDuplicates(["id"])
+    linked = hist.link_changesets(src["bugnote"], src["bugnote_text"], history)
+    found = hist.linking_notes(hist.changeset_comments(history, src["account"]), linked)
+    kept = F.col("note_id").isNull()
+    return found.select("id", "bug_id", F.col("newvalue").alias("comment"), "note_id", kept.alias("kept"),
+                        F.when(~kept, "linked_changeset").alias("audit"))
+
+
 def sequence_events(spark, root):
     h = _t(spark, root, "bug_history")
     return hist.sequence_events(h, "bug_id", ["date_modified", "id"]).select("id", "bug_id", "seq")
@@ -510,23 +544,57 @@ def import_tickets(spark, root):
 
 
 def split_ticket_text(spark, root):
-    tickets = _t(spark, root, "ticket")
-    encoded, _ = bug_ops.encode_enums(tickets)
+    encoded, _ = imp.accepted_tickets(_t(spark, root, "ticket"))
     text_map = keys.key_map(encoded, "id", keys.max_id(_t(spark, root, "bug_text")))
     return bug_ops.split_ticket_text(encoded, text_map)
 
 
 def split_comments(spark, root):
     tickets, changes = _t(spark, root, "ticket"), _t(spark, root, "ticket_change")
-    return bug_ops.split_comments(changes, tickets, _import_bug_map(spark, root, tickets),
+    encoded, _ = imp.accepted_tickets(tickets)
+    return bug_ops.split_comments(changes, encoded, _import_bug_map(spark, root, tickets),
                                   _import_users(spark, root), keys.max_id(_t(spark, root, "bugnote")),
-                                  keys.max_id(_t(spark, root, "bugnote_text")))
+                                  keys.max_id(_t(spark, root, "bugnote_text"))).drop("ticket", "time")
 
 
 def route_changes(spark, root):
     tickets, changes = _t(spark, root, "ticket"), _t(spark, root, "ticket_change")
     rows, _ = bug_ops.route_changes(changes, _import_bug_map(spark, root, tickets), _import_users(spark, root))
-    return rows.drop("ticket")
+    return rows.drop("ticket", "time", "field")
+
+
+def import_history_rows(spark, root):
+    """The history rows an import appends, with their ids."""
+    return _run_import(spark, root).bug_history
+
+
+def import_audit(spark, root):
+    """Tickets and changes an import leaves out, each with the reason."""
+    return imp.import_audit(_t(spark, root, "ticket"), _t(spark, root, "ticket_change"))
+
+
+def _stored_copy(spark, root, *names) -> tuple[str, dict[str, int]]:
+    """A copy of the named tables, and of the link tables among them, for a job that appends to its
+    target; with the number of rows in each."""
+    tables = _db(spark, root, *[n for n in names if n not in LINK_TABLES])
+    links = split_links(spark.read.parquet(f"{root}/link.parquet"))
+    tables |= {n: links[n] for n in names if n in LINK_TABLES}
+    location = scratch(spark, "target")
+    sinks.write_tables(tables, location)
+    return location, {n: _t(spark, location, n).count() for n in names}
+
+
+def _growth(spark, location, before: dict[str, int]) -> list[tuple[str, int, int]]:
+    return [(n, rows, _t(spark, location, n).count()) for n, rows in before.items()]
+
+
+def import_into_target(spark, root):
+    """A whole import appended to a stored bug database: rows of each table before and after."""
+    location, before = _stored_copy(spark, root, "project", "account", "category", "bug", "bug_text", "bugnote",
+                                    "bugnote_text", "bug_history", "tag", "bug_tag")
+    imp.run_import(spark, root, location, imp.ImportOptions(project=IMPORT_PROJECT))
+    return spark.createDataFrame([(n, rows, after - rows, after) for n, rows, after in _growth(spark, location, before)],
+                                 "table string, rows_before long, rows_added long, rows_after long")
 
 
 def fill_defaults(spark, root):
@@ -604,6 +672,27 @@ def merge_custom_fields(spark, root):
             .select("field_id", "name", F.when(F.col("name").isNotNull(), F.col("sequence")).alias("sequence"), "bug_id", "value"))
 
 
+def merge_into_target(spark, root):
+    """A whole merge of a stored bug database into a project of its own: rows that each table gains."""
+    names = ("project", "account", "category", "project_version", "bug", "bug_text", "bugnote", "bugnote_text",
+             "bug_history", "bug_file", "user_profile", "custom_field", "tag", *LINK_TABLES)
+    location, before = _stored_copy(spark, root, *names)
+    source_rows = {n: _t(spark, location, n).distinct().count() for n in names}
+    mrg.run_merge(spark, location, location, mrg.MergeOptions(project=IMPORT_PROJECT, append=True))
+    return spark.createDataFrame(
+        [(n, source_rows[n], after - rows, after) for n, rows, after in _growth(spark, location, before)],
+        "table string, source_rows long, rows_added long, rows_after long")
+
+
+def clean_merge_target(spark, root):
+    """Rows that each table keeps when a merge target is emptied before loading."""
+    location, before = _stored_copy(spark, root, "project", *mrg.CLEANED_TABLES)
+    cleaned = scratch(spark, "cleaned")
+    mrg.clean_target(spark, location, cleaned, IMPORT_PROJECT)
+    return spark.createDataFrame([(n, before[n], _t(spark, cleaned, n).count()) for n in mrg.CLEANED_TABLES],
+                                 "table string, rows_before long, rows_after long")
+
+
 def merge_tag_links(spark, root):
     """Tags of merged bugs, their old projects among them."""
     tables = _merged(spark, root, "tag", project_tags=True, project_field=False, now=RUN_TIME).tables

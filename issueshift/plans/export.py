@@ -22,6 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.enums import integer_text
 from ..functions.text import preformat
 from ..functions.times import seconds_to_micros
 from ..operators import audit as audit_ops
@@ -42,12 +43,17 @@ class ExportOptions:
     ignore_version: leave the ticket version empty (the milestone fallback still uses it).
     preformat: wrap descriptions and note comments in preformatted wiki blocks.
     link_changesets: append changeset links to notes written within 2 s of the event.
+    drop_linked: leave out changeset comments that a note of the same second links already.
+    adjust_times: move changes of one ticket and field that share a second; otherwise keep the
+        first and reject the others.
     """
     products: tuple[str, ...] = ()
     append: bool = False
     ignore_version: bool = False
     preformat: bool = False
     link_changesets: bool = True
+    drop_linked: bool = False
+    adjust_times: bool = True
 
 
 def exported_bugs(source: Mapping[str, DataFrame], products=()) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -71,8 +77,8 @@ def ticket_key_map(decoded: DataFrame, target_tickets: DataFrame | None, append:
 
 def change_log(source: Mapping[str, DataFrame], exported_ids: DataFrame,
                options: ExportOptions = ExportOptions()) -> tuple[DataFrame, DataFrame]:
-    """The union of the four kinds of change row of exported bugs, de-collided per
-    (bug, field).  Returns ``(log, rejected history rows)``."""
+    """The union of the four kinds of change row of exported bugs, unique per (bug, field,
+    ``new_time``).  Returns ``(log, audit rows)``."""
     users = source["account"]
     ids = exported_ids.select(F.col("old_id").alias("bug_id"))
     history = source["bug_history"].join(ids, "bug_id", "left_semi")
@@ -88,11 +94,31 @@ def change_log(source: Mapping[str, DataFrame], exported_ids: DataFrame,
     if options.preformat:
         comments = comments.withColumn("newvalue", preformat(F.col("newvalue")))
     changesets = hist.changeset_comments(history, users)
+    repeated = None
+    if options.link_changesets and options.drop_linked:
+        changesets = hist.linking_notes(changesets, linked)
+        repeated = changesets.filter(F.col("note_id").isNotNull())
+        changesets = changesets.filter(F.col("note_id").isNull()).drop("note_id")
     keywords = hist.status_keyword_changes(history, users)
     changes, rejected = hist.field_changes(history, users)
     log = hist.union_change_log(comments, changesets, keywords, changes)
-    log = hist.decollide_timestamps(log, ["bug_id", "field"], "time", ("rank", "source_id", "sub_order"))
-    return log, rejected
+    findings = audit_ops.audit_rows(rejected, "bug_history", "unknown_code", detail=F.col("detail"))
+    if repeated is not None:
+        findings = findings.unionByName(audit_ops.audit_rows(repeated, "bug_history", "linked_changeset", "id"))
+    order = ("rank", "source_id", "sub_order")
+    if options.adjust_times:
+        log = hist.decollide_timestamps(log, ["bug_id", "field"], "time", order)
+        return log, findings.unionByName(_time_findings(log.filter(F.col("new_time") != F.col("time")), "time_shift"))
+    log = hist.reject_collisions(log, ["bug_id", "field"], "time", order)
+    findings = findings.unionByName(_time_findings(log.filter(~F.col("kept")), "time_collision"))
+    return log.filter("kept").drop("kept").withColumn("new_time", F.col("time")), findings
+
+
+def _time_findings(log: DataFrame, kind: str) -> DataFrame:
+    """Audit rows for changes of the log, with their original second."""
+    table = F.when(F.col("rank") == 0, F.lit("bugnote")).otherwise(F.lit("bug_history"))
+    return log.select(table.alias("table"), F.col("source_id").cast("long").alias("source_id"),
+                      F.lit(kind).alias("kind"), F.col("time").cast("string").alias("detail"))
 
 
 class ExportResult:
@@ -115,15 +141,15 @@ class ExportResult:
         self.extra: dict = {}
 
     @cached_property
-    def _log_and_rejected(self) -> tuple[DataFrame, DataFrame]:
-        log, rejected = change_log(self.source, self.ticket_map, self.options)
+    def _log_and_findings(self) -> tuple[DataFrame, DataFrame]:
+        log, findings = change_log(self.source, self.ticket_map, self.options)
         tm = self.ticket_map.select(F.col("old_id").alias("bug_id"), F.col("new_id").alias("ticket"))
-        return log.join(tm, "bug_id", "inner"), rejected
+        return log.join(tm, "bug_id", "inner"), findings
 
     @property
     def log(self) -> DataFrame:
         """Change log before rescaling, with ``ticket``, ``new_time``, ``rank``, ``source_id``."""
-        return self._log_and_rejected[0]
+        return self._log_and_findings[0]
 
     @cached_property
     def ticket_change(self) -> DataFrame:
@@ -172,19 +198,26 @@ class ExportResult:
 
     @cached_property
     def _sessions(self) -> DataFrame:
+        """New sessions of everyone whom the written tickets, changes and components name."""
         src = self.source
-        exported_ids = self.ticket_map.select(F.col("old_id").alias("id"))
-        bugs_out = src["bug"].join(exported_ids, "id", "left_semi")
-        ids = exported_ids.select(F.col("id").alias("bug_id"))
+        bugs = src["bug"].join(self.ticket_map.select(F.col("old_id").alias("id")), "id", "left_semi")
+        ids = self.ticket_map.select(F.col("old_id").alias("bug_id"))
+        texts = src["bugnote_text"].select(F.col("id").alias("bugnote_text_id"))
+        notes = src["bugnote"].join(ids, "bug_id", "left_semi").join(texts, "bugnote_text_id", "left_semi")
+        history = src["bug_history"].join(ids, "bug_id", "left_semi")
+        handlers = history.filter(F.lower("field_name") == "handler_id").select(
+            F.explode(F.array(integer_text(F.col("old_value")), integer_text(F.col("new_value")))).alias("user_id"))
+        owners = self._dimension_sources[0].groupBy("name").agg(F.min_by("user_id", "id").alias("user_id"))
         referenced = dims.referenced_user_ids(
-            (bugs_out, "reporter_id"), (bugs_out, "handler_id"),
-            (src["bugnote"].join(ids, "bug_id", "left_semi"), "reporter_id"),
-            (src["bug_history"].join(ids, "bug_id", "left_semi"), "user_id"))
-        return dims.provision_sessions(src["account"], referenced, self.target.get("session"))
+            (bugs, "reporter_id"), (bugs, "handler_id"), (notes, "reporter_id"), (history, "user_id"),
+            (handlers, "user_id"), (owners, "user_id"))
+        accounts = src["account"].join(referenced.withColumnRenamed("user_id", "id"), "id", "left_semi")
+        firsts = accounts.groupBy("username").agg(F.min("id").alias("user_id"))
+        return dims.provision_sessions(src["account"], firsts.select("user_id"), self.target.get("session"))
 
     @property
     def session(self) -> DataFrame:
-        return self._sessions.select("sid", "authenticated", "last_visit")
+        return self._sessions.select("sid", "authenticated", seconds_to_micros(F.col("last_visit")).alias("last_visit"))
 
     @cached_property
     def session_attribute(self) -> DataFrame:
@@ -193,18 +226,11 @@ class ExportResult:
     @cached_property
     def audit(self) -> DataFrame:
         """Every bug, history row, note or file the export rejected, dropped or moved."""
-        log, rejected_history = self._log_and_rejected
-        shifts = log.filter(F.col("new_time") != F.col("time"))
         duplicate_files = self._attachments_and_duplicates[1]
         return (audit_ops.audit_rows(self.no_category, "bug", "no_category", "id")
                 .unionByName(audit_ops.audit_rows(self.rejected_bugs, "bug", "unknown_code",
                                                   detail=F.col("detail")))
-                .unionByName(audit_ops.audit_rows(rejected_history, "bug_history", "unknown_code",
-                                                  detail=F.col("detail")))
-                .unionByName(shifts.select(
-                    F.when(F.col("rank") == 0, F.lit("bugnote")).otherwise(F.lit("bug_history"))
-                    .alias("table"), F.col("source_id").cast("long").alias("source_id"),
-                    F.lit("time_shift").alias("kind"), F.col("time").cast("string").alias("detail")))
+                .unionByName(self._log_and_findings[1])
                 .unionByName(audit_ops.audit_rows(duplicate_files, "bug_file", "file_duplicate", "id"))
                 .dropDuplicates(["table", "source_id", "kind"]))
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from .. import vocab
 from ..operators import bugs as bug_ops
 from ..operators import identity as ident
-from ..operators.audit import audit_rows
 from ..operators.dimensions import TargetNotEmpty
 from ..operators.keys import assign_keys, key_map, max_id
 from ..schemas import BUG_TABLES
@@ -36,11 +35,14 @@ class ImportOptions:
 
 
 def accepted_tickets(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Encoded tickets an import keeps: known status and priority, and a known severity
-    unless the ticket is a feature (which forces severity 10).  An unknown resolution
-    leaves the code NULL and is reported, not rejected."""
-    return bug_ops.encode_enums(tickets, force_feature_severity=True,
-                                required=("status", "severity", "priority"))
+    """Encoded tickets an import keeps: known status, resolution and priority, and a known
+    severity unless the ticket is a feature (which forces severity 10)."""
+    return bug_ops.encode_enums(tickets, force_feature_severity=True)
+
+
+def import_audit(tickets: DataFrame, changes: DataFrame) -> DataFrame:
+    """Everything an import leaves out: ``table, ticket, time, field, kind, detail``."""
+    return bug_ops.rejected_labels(tickets).unionByName(bug_ops.rejected_changes(changes, tickets))
 
 
 class ImportResult:
@@ -70,9 +72,9 @@ class ImportResult:
             "old_id", (F.col("new_id") - bug_offset + text_offset).alias("new_id"))
         self.kept_changes = changes.join(self.encoded.select(F.col("id").alias("ticket")),
                                          "ticket", "left_semi")
-        names = ident.mentioned_names(self.encoded, self.kept_changes)
+        names = ident.mentioned_names(tickets, changes)
         self.user_map = ident.resolve_users_by_name(names, target["account"])
-        self.categories = ident.resolve_categories(self.encoded, target["category"], self.project_id)
+        self.categories = ident.resolve_categories(tickets, target["category"], self.project_id)
 
     @cached_property
     def bug(self) -> DataFrame:
@@ -124,17 +126,18 @@ class ImportResult:
 
     @cached_property
     def bug_history(self) -> DataFrame:
-        """Routed field changes and note-added rows, numbered after the target's history."""
+        """Routed field changes and note-added rows, numbered after the target's history in the
+        order of the ticket, time and field of the changes they come from."""
         note_history = self._comments.select(
             "bug_id", F.col("reporter_id").alias("user_id"),
             F.lit("").alias("field_name"), F.col("history_old_value").alias("old_value"),
             F.lit("").alias("new_value"), F.col("history_type").alias("type"),
-            F.col("date").alias("date_modified"))
-        history = assign_keys(
-            self._routed[0].drop("ticket").unionByName(note_history),
-            ["bug_id", "date_modified", "type", "field_name", "old_value", "new_value", "user_id"],
-            max_id(self.target["bug_history"]), name="id")
-        return history.select("id", *[c for c in history.columns if c != "id"])
+            F.col("date").alias("date_modified"), "ticket", "time", F.lit("comment").alias("field"))
+        source = ["ticket", "time", "field"]
+        history = assign_keys(self._routed[0].unionByName(note_history),
+                              [*source, "old_value", "new_value", "user_id"],
+                              max_id(self.target["bug_history"]), name="id")
+        return history.select("id", *[c for c in history.columns if c not in ("id", *source)])
 
     @cached_property
     def account(self) -> DataFrame:
@@ -153,14 +156,8 @@ class ImportResult:
 
     @cached_property
     def audit(self) -> DataFrame:
-        """Rejected tickets and changes, and tickets kept with an unknown resolution."""
-        rejected_changes = self._routed[1]
-        unknown_resolution = self.encoded.filter(F.col("resolution").isNull())
-        return (audit_rows(self.rejected, "ticket", "unknown_code", detail=F.col("detail"))
-                .unionByName(audit_rows(rejected_changes, "ticket_change", "unknown_code",
-                                        detail=F.concat_ws(":", F.col("detail"),
-                                                           F.col("time").cast("string"))))
-                .unionByName(audit_rows(unknown_resolution, "ticket", "unknown_resolution", "id")))
+        """Tickets and changes that the import leaves out, each with the reason."""
+        return import_audit(self.source["ticket"], self.source["ticket_change"])
 
 
 def import_tickets(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame],

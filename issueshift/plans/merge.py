@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import identity as ident
+from ..operators.cleanup import delete_by_join, delete_unreferenced, delete_where
 from ..operators.dimensions import TargetNotEmpty
 from ..operators.keys import TableSpec, copy_table, max_id, merge_on_natural_key, remap_foreign_keys
 from ..schemas import BUG_TABLES
 from ..session import temporary_tables
-from ..sources.sinks import append_tables
+from ..sources.sinks import append_tables, write_tables
 from ..sources.tables import existing_tables, read_bug_tables
 
 # Copy order and foreign keys of the keyed tables a merge copies (parents first).
@@ -156,7 +157,7 @@ def merge_trackers(source: Mapping[str, DataFrame], target: Mapping[str, DataFra
     project_tags = project_links = field_row = None
     if options.project_tags:
         project_tags, project_links = ident.projects_to_tags(source["bug"], source["project"], options.now,
-                                                             tgt("tag"), unused=True)
+                                                             tgt("tag"))
         project_tags = project_tags.filter("created").drop("created").withColumnRenamed("tag_id", "id")
         tables["tag"] = project_tags
     if options.project_field:
@@ -216,6 +217,36 @@ def _add(tables: LazyTables, name: str, rows: DataFrame) -> None:
     tables[name] = tables[name].unionByName(rows, allowMissingColumns=True) if name in tables else rows
 
 
+#: Tables that hold nothing but issues and what hangs on them; a clean empties them.
+ISSUE_TABLES = ("bug", "bug_text", "bugnote", "bugnote_text", "bug_history", "bug_file", "bug_monitor",
+                "bug_relationship", "bug_revision", "tag", "bug_tag")
+CLEANED_TABLES = (*ISSUE_TABLES, "category", "project_version", "custom_field_project", "custom_field_string",
+                  "custom_field")
+
+
+def clean_target(spark: SparkSession, target_location: str, cleaned_location: str, project: str,
+                 fmt: str = "parquet") -> None:
+    """Write a bug database without its issues, and without what only ``project`` uses, to a new
+    location, for a merge that should start clean.
+
+    Issues of all projects go.  The project's categories, versions and field links go, and the
+    field values of its bugs; custom fields stay if another project uses them.  Schemas and all
+    other tables stay as they are.
+    """
+    names = existing_tables(spark, target_location, BUG_TABLES, fmt)
+    tables = read_bug_tables(spark, target_location, names, fmt, keep_extra=True)
+    project_id = int(ident.resolve_project(spark, tables["project"], project).first()["project_id"])
+    cleaned = {name: df.limit(0) if name in ISSUE_TABLES else df for name, df in tables.items()}
+    for name in ("category", "project_version", "custom_field_project"):
+        if name in tables:
+            cleaned[name] = delete_where(tables[name], F.col("project_id") == project_id)
+    if "custom_field_string" in tables:
+        cleaned["custom_field_string"] = delete_by_join(tables["custom_field_string"], tables["bug"], project_id)
+    if "custom_field" in tables and "custom_field_project" in tables:
+        cleaned["custom_field"] = delete_unreferenced(tables["custom_field"], tables["custom_field_project"], project_id)
+    write_tables(cleaned, cleaned_location, fmt)
+
+
 # Parents before children.
 WRITE_ORDER = ("project", "account", "category", "project_version", "tag", *(spec.name for spec in COPY_SPECS))
 

@@ -358,8 +358,7 @@ UNION ALL SELECT 1, 100, NULL, NULL
 """
 
 PROJECT_TAGS_SQL = """
-WITH used AS (SELECT id, name, row_number() OVER (ORDER BY id) AS tag_id FROM project
-              WHERE id IN (SELECT project_id FROM bug WHERE project_id IS NOT NULL))
+WITH used AS (SELECT id, name, row_number() OVER (ORDER BY id) AS tag_id FROM project)
 SELECT 'tag' AS kind, tag_id, name, 'Project was: ' || name AS description, NULL::BIGINT AS bug_id,
        0 AS user_id, 1735689600 AS date FROM used
 UNION ALL
@@ -436,7 +435,11 @@ WHERE {_KNOWN.replace('status', 'b.status').replace('resolution', 'b.resolution'
 """
 
 TICKET_TEXT_SQL = f"""
-WITH kept AS ({TICKET_CODES_SQL})
+WITH kept AS (
+  SELECT id FROM ticket t
+  WHERE ({_ENC_STATUS.format(c='t.status')}) IS NOT NULL AND ({_ENC_RESOLUTION.format(c='t.resolution')}) IS NOT NULL
+    AND (contains(t.type, 'feature') OR ({_ENC_SEVERITY.format(c='t.severity')}) IS NOT NULL)
+    AND ({_ENC_PRIORITY.format(c='t.priority')}) IS NOT NULL)
 SELECT (SELECT max(id) FROM bug_text) + row_number() OVER (ORDER BY t.id) AS id, t.id AS ticket_id,
        CASE WHEN t.description IS NULL OR t.description = '' THEN '--'
             ELSE regexp_replace(t.description, '[^\\x{{00}}-\\x{{FF}}]', '?', 'g') END AS description,
@@ -578,9 +581,8 @@ _MENTIONED = """(
   UNION ALL SELECT oldvalue FROM {c} WHERE field IN ('owner', 'reporter')
   UNION ALL SELECT newvalue FROM {c} WHERE field IN ('owner', 'reporter'))"""
 
-# Tickets an import keeps: known status and priority, and a known severity unless the type
-# contains 'feature' (severity 10); an unknown resolution is kept with a NULL code.  New bug
-# ids follow the largest bug id in ticket-id order.
+# Tickets an import keeps: known status, resolution and priority, and a known severity unless the
+# type contains 'feature' (severity 10).  New bug ids follow the largest bug id in ticket-id order.
 _IMPORT_TICKETS = f"""
 coded AS (
   SELECT t.*, {_ENC_STATUS.format(c='t.status')} AS status_code,
@@ -588,7 +590,8 @@ coded AS (
          CASE WHEN contains(t.type, 'feature') THEN 10 ELSE {_ENC_SEVERITY.format(c='t.severity')} END AS severity_code,
          {_ENC_PRIORITY.format(c='t.priority')} AS priority_code
   FROM ticket t),
-kept AS (SELECT * FROM coded WHERE status_code IS NOT NULL AND severity_code IS NOT NULL AND priority_code IS NOT NULL),
+kept AS (SELECT * FROM coded WHERE status_code IS NOT NULL AND resolution_code IS NOT NULL
+         AND severity_code IS NOT NULL AND priority_code IS NOT NULL),
 bug_map AS (SELECT id AS ticket, (SELECT coalesce(max(id), 0) FROM bug) + row_number() OVER (ORDER BY id) AS bug_id,
                    (SELECT coalesce(max(id), 0) FROM bug_text) + row_number() OVER (ORDER BY id) AS text_id
             FROM kept)
@@ -596,10 +599,9 @@ bug_map AS (SELECT id AS ticket, (SELECT coalesce(max(id), 0) FROM bug) + row_nu
 
 _IMPORTED_BUG_ROWS = f"""
 WITH {_IMPORT_TICKETS},
-kept_changes AS (SELECT * FROM ticket_change WHERE ticket IN (SELECT id FROM kept)),
-{_USER_MAP.format(names=_MENTIONED.format(t='kept', c='kept_changes'))},
+{_USER_MAP.format(names=_MENTIONED.format(t='ticket', c='ticket_change'))},
 p AS (SELECT min(id) AS pid FROM project WHERE name = 'Helix'),
-comp AS (SELECT coalesce(component, '') AS name, min(id) AS first_ticket FROM kept GROUP BY 1),
+comp AS (SELECT coalesce(component, '') AS name, min(id) AS first_ticket FROM ticket GROUP BY 1),
 cex AS (SELECT name, min(id) AS cid FROM category WHERE project_id = (SELECT pid FROM p) GROUP BY name),
 cm AS (SELECT comp.name, comp.first_ticket, cex.cid FROM comp LEFT JOIN cex ON comp.name = cex.name),
 cats AS (SELECT name, cid AS category_id FROM cm WHERE cid IS NOT NULL
@@ -631,10 +633,8 @@ SHAPED_BUGS_SQL = (f"SELECT id, project_id, reporter_id, handler_id, 0 AS duplic
 # database mentions.
 _ALL_USERS = _USER_MAP.format(names=_MENTIONED.format(t="ticket", c="ticket_change"))
 
-# Type-0 history rows from routed ticket changes; a change of a ticket the import does not
-# keep has no bug id.
-ROUTED_CHANGES_SQL = f"""
-WITH {_IMPORT_TICKETS}, {_ALL_USERS},
+# Type-0 history rows from routed changes of the tickets an import keeps.
+_ROUTED = f"""
 routed AS (
   SELECT c.*,
          CASE c.field
@@ -659,13 +659,18 @@ routed AS (
   LEFT JOIN users un ON un.name = c.newvalue
   LEFT JOIN users ua ON ua.name = c.author
   WHERE c.field IN ('resolution', 'status', 'priority', 'severity', 'owner', 'reporter', 'milestone',
-                    'summary', 'version', 'fixed_in_version'))
-SELECT b.bug_id, r.user_id,
+                    'summary', 'version', 'fixed_in_version')),
+field_rows AS (SELECT b.bug_id, r.user_id,
        CASE r.field WHEN 'owner' THEN 'handler_id' WHEN 'reporter' THEN 'reporter_id'
                     WHEN 'milestone' THEN 'target_version' ELSE r.field END AS field_name,
-       r.old_value, r.new_value, 0 AS type, {_floor_seconds('r.time')} AS date_modified
-FROM routed r LEFT JOIN bug_map b ON b.ticket = r.ticket
-WHERE r.old_value IS NOT NULL AND r.new_value IS NOT NULL
+       r.old_value, r.new_value, 0 AS type, {_floor_seconds('r.time')} AS date_modified, r.ticket, r.time, r.field
+FROM routed r JOIN bug_map b ON b.ticket = r.ticket
+WHERE r.old_value IS NOT NULL AND r.new_value IS NOT NULL)
+"""
+
+ROUTED_CHANGES_SQL = f"""
+WITH {_IMPORT_TICKETS}, {_ALL_USERS}, {_ROUTED}
+SELECT * EXCLUDE (ticket, time, field) FROM field_rows
 """
 
 # Each comment of an existing ticket as a note, its text and a note-added history row;
@@ -674,13 +679,47 @@ SPLIT_COMMENTS_SQL = f"""
 WITH {_IMPORT_TICKETS}, {_ALL_USERS},
 comments AS (
   SELECT c.*, row_number() OVER (ORDER BY c.ticket, c.time) AS rank
-  FROM ticket_change c WHERE c.field = 'comment' AND c.ticket IN (SELECT id FROM ticket))
+  FROM ticket_change c WHERE c.field = 'comment' AND c.ticket IN (SELECT id FROM kept))
 SELECT (SELECT coalesce(max(id), 0) FROM bugnote) + rank AS note_id,
        (SELECT coalesce(max(id), 0) FROM bugnote_text) + rank AS text_id,
        b.bug_id, coalesce(u.user_id, 0) AS reporter_id, {_floor_seconds('c.time')} AS date,
        coalesce(regexp_replace(c.newvalue, '[^\\x{{00}}-\\x{{FF}}]', '?', 'g'), '') AS note,
        2 AS history_type, CAST((SELECT coalesce(max(id), 0) FROM bugnote) + rank AS VARCHAR) AS history_old_value
-FROM comments c LEFT JOIN bug_map b ON b.ticket = c.ticket LEFT JOIN users u ON u.name = c.author
+FROM comments c JOIN bug_map b ON b.ticket = c.ticket LEFT JOIN users u ON u.name = c.author
+"""
+
+# All history rows of an import, numbered in the order of the changes they come from.
+IMPORTED_HISTORY_SQL = f"""
+WITH {_IMPORT_TICKETS}, {_ALL_USERS}, {_ROUTED},
+comments AS (
+  SELECT c.*, (SELECT coalesce(max(id), 0) FROM bugnote) + row_number() OVER (ORDER BY c.ticket, c.time) AS note_id
+  FROM ticket_change c WHERE c.field = 'comment' AND c.ticket IN (SELECT id FROM kept)),
+history AS (
+  SELECT * FROM field_rows
+  UNION ALL
+  SELECT b.bug_id, coalesce(u.user_id, 0), '', CAST(note_id AS VARCHAR), '', 2, {_floor_seconds('c.time')}, c.ticket, c.time, c.field
+  FROM comments c JOIN bug_map b ON b.ticket = c.ticket LEFT JOIN users u ON u.name = c.author)
+SELECT (SELECT coalesce(max(id), 0) FROM bug_history) + row_number() OVER (ORDER BY ticket, time, field) AS id,
+       * EXCLUDE (ticket, time, field) FROM history
+"""
+
+# What an import leaves out: labels without a code, and changes that name no imported ticket or
+# hold such a label.
+IMPORT_AUDIT_SQL = f"""
+WITH {_IMPORT_TICKETS}, {_ALL_USERS}, {_ROUTED}
+{" UNION ALL ".join(
+    f"SELECT 'ticket' AS \"table\", id AS ticket, NULL::BIGINT AS time, '{c}' AS field, 'unknown_label' AS kind, {c} AS detail "
+    f"FROM coded WHERE {c}_code IS NULL" for c in ("status", "resolution", "priority", "severity"))}
+UNION ALL
+SELECT 'ticket_change', c.ticket, c.time, c.field,
+       CASE WHEN c.ticket NOT IN (SELECT id FROM ticket) THEN 'missing_ticket' ELSE 'rejected_ticket' END, NULL
+FROM ticket_change c
+WHERE c.ticket NOT IN (SELECT id FROM kept)
+  AND c.field IN ('comment', 'resolution', 'status', 'priority', 'severity', 'owner', 'reporter', 'milestone',
+                  'summary', 'version', 'fixed_in_version')
+UNION ALL
+SELECT 'ticket_change', ticket, time, field, 'unknown_label', CASE WHEN old_value IS NULL THEN oldvalue ELSE newvalue END
+FROM routed WHERE ticket IN (SELECT id FROM kept) AND (old_value IS NULL OR new_value IS NULL)
 """
 
 # One tag per distinct keyword piece, numbered by (first ticket using it, position there).
@@ -860,7 +899,8 @@ coded AS (
          CASE WHEN contains(t.type, 'feature') THEN 10 ELSE {_ENC_SEVERITY.format(c='t.severity')} END AS severity,
          {_ENC_PRIORITY.format(c='t.priority')} AS priority
   FROM exported t),
-back AS (SELECT * FROM coded WHERE status IS NOT NULL AND severity IS NOT NULL AND priority IS NOT NULL),
+back AS (SELECT * FROM coded WHERE status IS NOT NULL AND resolution IS NOT NULL AND severity IS NOT NULL
+         AND priority IS NOT NULL),
 j AS (SELECT m.*, k.status AS status_back, k.resolution AS resolution_back, k.severity AS severity_back,
              k.priority AS priority_back
       FROM tmap m LEFT JOIN back k ON k.id = m.ticket_id)
@@ -966,22 +1006,40 @@ findings AS (
 SELECT "table", source_id, kind, min(detail) AS detail FROM findings GROUP BY "table", source_id, kind
 """
 
+# Sessions of everyone whom exported bugs, their notes with a text, their history and the
+# components name, with two attributes each.
+EXPORT_SESSIONS_SQL = """
+WITH exported AS (
+  SELECT b.id, b.reporter_id, b.handler_id FROM bug b JOIN category c ON b.category_id = c.id
+  WHERE b.status IN (10,20,30,40,50,60,80,90) AND b.resolution IN (10,20,30,40,50,60,70,80,90)
+    AND b.severity IN (10,20,30,40,50,60,70,80) AND b.priority IN (10,20,30,40,50,60)),
+history AS (SELECT * FROM bug_history WHERE bug_id IN (SELECT id FROM exported)),
+handlers AS (SELECT unnest([old_value, new_value]) AS v FROM history WHERE lower(field_name) = 'handler_id'),
+named AS (
+  SELECT reporter_id AS uid FROM exported UNION ALL SELECT handler_id FROM exported
+  UNION ALL SELECT reporter_id FROM bugnote
+  WHERE bug_id IN (SELECT id FROM exported) AND bugnote_text_id IN (SELECT id FROM bugnote_text)
+  UNION ALL SELECT user_id FROM history
+  UNION ALL SELECT TRY_CAST(v AS BIGINT) FROM handlers WHERE regexp_full_match(v, '[+-]?[0-9]+')
+  UNION ALL SELECT arg_min(user_id, id) FROM category GROUP BY name),
+users AS (
+  SELECT * FROM account a WHERE username <> '' AND id IN (SELECT uid FROM named WHERE uid IS NOT NULL AND uid <> 0)
+  QUALIFY row_number() OVER (PARTITION BY username ORDER BY id) = 1)
+SELECT 'session' AS "table", username AS sid, 1 AS authenticated, last_visit * 1000000 AS last_visit,
+       NULL::VARCHAR AS name, NULL::VARCHAR AS value FROM users
+UNION ALL SELECT 'session_attribute', username, 1, NULL, 'name', coalesce(realname, '') FROM users
+UNION ALL SELECT 'session_attribute', username, 1, NULL, 'email', coalesce(email, '') FROM users
+"""
+
 # Rows of every table a whole export writes (the enum table holds the 8 ranked severities
-# and 6 ranked priorities; sessions are for users named by exported bugs, their notes and
-# history, two attributes each).
+# and 6 ranked priorities).
 EXPORT_TABLE_COUNTS_SQL = f"""
 WITH exported AS (
   SELECT b.id FROM bug b JOIN category c ON b.category_id = c.id
   WHERE b.status IN (10,20,30,40,50,60,80,90) AND b.resolution IN (10,20,30,40,50,60,70,80,90)
     AND b.severity IN (10,20,30,40,50,60,70,80) AND b.priority IN (10,20,30,40,50,60)),
 sessions AS (
-  SELECT username FROM account
-  WHERE username IS NOT NULL AND username <> '' AND id IN (
-    SELECT uid FROM (SELECT reporter_id AS uid FROM bug WHERE id IN (SELECT id FROM exported)
-                     UNION ALL SELECT handler_id FROM bug WHERE id IN (SELECT id FROM exported)
-                     UNION ALL SELECT reporter_id FROM bugnote WHERE bug_id IN (SELECT id FROM exported)
-                     UNION ALL SELECT user_id FROM bug_history WHERE bug_id IN (SELECT id FROM exported))
-    WHERE uid IS NOT NULL AND uid <> 0))
+  SELECT sid FROM ({EXPORT_SESSIONS_SQL}) WHERE "table" = 'session')
 SELECT 'ticket' AS "table", count(*) AS rows FROM exported
 UNION ALL SELECT 'ticket_change', count(*) FROM ({EXPORT_CHANGE_LOG_SQL})
 UNION ALL SELECT 'attachment', count(*) FROM ({EXPORTED_ATTACHMENTS_SQL})
@@ -1002,14 +1060,13 @@ def _routed_value(v: str) -> str:
             f"WHEN 'severity' THEN CAST({_ENC_SEVERITY.format(c=v)} AS VARCHAR) ELSE coalesce({v}, '') END")
 
 
-# Rows of every table a whole import appends, and of its audit (rejected tickets, rejected
-# changes of kept tickets, kept tickets with an unknown resolution).
+# Rows of every table a whole import appends, and of its audit.
 IMPORT_TABLE_COUNTS_SQL = f"""
 WITH {_IMPORT_TICKETS},
 kept_changes AS (SELECT * FROM ticket_change WHERE ticket IN (SELECT id FROM kept)),
-{_USER_MAP.format(names=_MENTIONED.format(t='kept', c='kept_changes'))},
+{_ALL_USERS},
 p AS (SELECT min(id) AS pid FROM project WHERE name = 'Helix'),
-comp AS (SELECT DISTINCT coalesce(component, '') AS name FROM kept),
+comp AS (SELECT DISTINCT coalesce(component, '') AS name FROM ticket),
 new_comp AS (SELECT name FROM comp WHERE name NOT IN (
   SELECT name FROM category WHERE project_id = (SELECT pid FROM p))),
 pieces AS (SELECT id, keyword FROM ({KEYWORD_PIECES_SQL}) WHERE id IN (SELECT id FROM kept)),
@@ -1030,9 +1087,55 @@ UNION ALL SELECT 'bug_history', (SELECT count(*) FROM routed WHERE old_code IS N
                                 + (SELECT n FROM comments)
 UNION ALL SELECT 'tag', count(DISTINCT keyword) FROM pieces
 UNION ALL SELECT 'bug_tag', count(*) FROM (SELECT DISTINCT id, keyword FROM pieces)
-UNION ALL SELECT 'audit', (SELECT count(*) FROM coded) - (SELECT count(*) FROM kept)
-                          + (SELECT count(*) FROM routed WHERE old_code IS NULL OR new_code IS NULL)
-                          + (SELECT count(*) FROM kept WHERE resolution_code IS NULL)
+UNION ALL SELECT 'audit', count(*) FROM ({IMPORT_AUDIT_SQL})
+"""
+
+# Growth of a bug database by a whole import.
+IMPORT_GROWTH_SQL = f"""
+WITH added AS ({IMPORT_TABLE_COUNTS_SQL}),
+before AS (
+  {" UNION ALL ".join(f"SELECT '{t}' AS name, count(*) AS n FROM {t}" for t in (
+      "project", "account", "category", "bug", "bug_text", "bugnote", "bugnote_text", "bug_history", "tag"))}
+  UNION ALL SELECT 'bug_tag', count(*) FROM link WHERE table_name = 'bug_tag'),
+new_tags AS (SELECT count(DISTINCT p.keyword) AS n FROM ({KEYWORD_PIECES_SQL}) p
+             WHERE p.id IN (SELECT ticket_id FROM ({TICKET_TEXT_SQL})) AND p.keyword NOT IN (SELECT name FROM tag)),
+gains AS (SELECT b.name, b.n, CASE b.name WHEN 'project' THEN 0 WHEN 'tag' THEN (SELECT n FROM new_tags) ELSE a.rows END AS added
+          FROM before b JOIN added a ON a."table" = b.name)
+SELECT name AS "table", n AS rows_before, added AS rows_added, n + added AS rows_after FROM gains
+"""
+
+# Changes that share (bug, field, second): the lowest id, or one of its copies, is kept.
+COLLIDING_CHANGES_SQL = f"""
+SELECT id, bug_id, field, time, row_number() OVER (PARTITION BY bug_id, field, time ORDER BY id) = 1 AS kept
+FROM ({DECOLLIDED_CHANGES_SQL})
+"""
+
+# Changeset comments of exported bugs with the lowest note of the same second that links the event.
+REPEATED_LINKS_SQL = f"""
+WITH notes AS (
+  SELECT l.event_id, n.date_submitted AS time, min(n.id) AS note_id
+  FROM ({LINKED_NOTES_SQL}) l JOIN bugnote n ON n.id = l.note_id WHERE l.event_id IS NOT NULL GROUP BY ALL)
+SELECT DISTINCT c.id, c.bug_id, c.newvalue AS comment, n.note_id, n.note_id IS NULL AS kept,
+       CASE WHEN n.note_id IS NOT NULL THEN 'linked_changeset' END AS audit
+FROM ({CHANGESET_COMMENTS_SQL}) c JOIN ({_EXPORTED_HISTORY}) h ON h.id = c.id
+LEFT JOIN notes n ON n.event_id = c.id AND n.time = c.time
+"""
+
+# Tables of a merge target emptied for project Helix: issues of all projects go, the rest by project.
+CLEANED_MERGE_TARGET_SQL = f"""
+WITH p AS (SELECT id FROM project WHERE name = 'Helix'),
+fields AS (SELECT * FROM link WHERE table_name = 'custom_field_project')
+{" UNION ALL ".join(f"SELECT '{t}' AS \"table\", count(*) AS rows_before, 0 AS rows_after FROM {t}" for t in (
+    "bug", "bug_text", "bugnote", "bugnote_text", "bug_history", "bug_file", "tag"))}
+{"".join(f" UNION ALL SELECT '{t}', count(*), 0 FROM link WHERE table_name = '{t}'" for t in (
+    "bug_monitor", "bug_relationship", "bug_revision", "bug_tag"))}
+UNION ALL SELECT 'category', count(*), count(*) FILTER (WHERE project_id NOT IN (SELECT id FROM p)) FROM category
+UNION ALL SELECT 'project_version', count(*), count(*) FILTER (WHERE project_id NOT IN (SELECT id FROM p)) FROM project_version
+UNION ALL SELECT 'custom_field_project', count(*), count(*) FILTER (WHERE project_id NOT IN (SELECT id FROM p)) FROM fields
+UNION ALL SELECT 'custom_field_string', count(*), count(*) FILTER (WHERE bug_id NOT IN (
+    SELECT id FROM bug WHERE project_id IN (SELECT id FROM p))) FROM link WHERE table_name = 'custom_field_string'
+UNION ALL SELECT 'custom_field', count(*), count(*) FILTER (WHERE id IN (
+    SELECT field_id FROM fields WHERE project_id NOT IN (SELECT id FROM p))) FROM custom_field
 """
 
 # A stopped export redone into a fresh folder: every table equals one uninterrupted run's.
@@ -1130,6 +1233,13 @@ ORACLES: dict[str, str] = {
     "import_bug_rows": IMPORTED_BUGS_SQL,
     "route_changes": ROUTED_CHANGES_SQL,
     "split_comments": SPLIT_COMMENTS_SQL,
+    "import_history_rows": IMPORTED_HISTORY_SQL,
+    "import_audit": IMPORT_AUDIT_SQL,
+    "import_into_target": IMPORT_GROWTH_SQL,
+    "export_sessions": EXPORT_SESSIONS_SQL,
+    "reject_colliding_changes": COLLIDING_CHANGES_SQL,
+    "linked_changeset_comments": REPEATED_LINKS_SQL,
+    "clean_merge_target": CLEANED_MERGE_TARGET_SQL,
     "resolve_tags": KEYWORD_TAGS_SQL,
     "link_tags": TAG_LINKS_SQL,
     "export_attachments": EXPORTED_ATTACHMENTS_SQL,

@@ -200,7 +200,7 @@ def test_route_owner_change(spark):
     users = spark.createDataFrame([("ann", 7), ("bob", 8)], "name string, user_id long")
     bmap = spark.createDataFrame([(1, 50)], "old_id long, new_id long")
     out, rejected = bug_ops.route_changes(changes, bmap, users)
-    assert rows(out.drop("ticket")) == [(50, 8, "handler_id", "0", "7", 0, 3)]
+    assert rows(out.drop("ticket", "time", "field")) == [(50, 8, "handler_id", "0", "7", 0, 3)]
     assert rejected.count() == 1
 
 
