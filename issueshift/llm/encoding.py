@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,7 @@ UNICODE_SPACES = Spaces(b" \t\n\v\f\r", tuple(
     chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 
 _FIRST_WORD = np.uint64(0x632BE59BD9B4E019)
+_RECENT_BITS = 21
 
 
 class WordEncoder:
@@ -43,6 +45,9 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._slots: dict[int, int] = {}
+        # The words met last, each at the place that its code names; others are looked up in _slots.
+        self._recent = np.zeros(1 << _RECENT_BITS, dtype=np.uint64)
+        self._recent_slots = np.zeros(1 << _RECENT_BITS, dtype=np.uint32)
         self._ids = np.zeros(1 << 16, dtype=np.uint32)
         self._ends = np.zeros(1 << 14, dtype=np.int64)  # slot s holds ids _ends[s - 1] .. _ends[s]
         self._n = 1
@@ -70,18 +75,27 @@ class WordEncoder:
             firsts = firsts[run.start[firsts] == run.text_bounds[:-1][np.diff(run.bounds) > 0]]
         if self._prefix:
             codes[firsts] = mix(codes[firsts] ^ _FIRST_WORD)
-        distinct, example, word = np.unique(codes, return_index=True, return_inverse=True)
-        distinct = distinct.tolist()
-        known = list(map(self._slots.get, distinct))
-        new = [i for i, slot in enumerate(known) if slot is None]
-        if new:
-            data, at = run.data.tobytes(), example[new]
-            is_first = np.isin(at, firsts) if self._prefix else np.zeros(len(at), dtype=bool)
-            texts = [(self._prefix if first else "") + data[a:b].decode("utf-8", "replace")
-                     for a, b, first in zip(run.start[at].tolist(), run.end[at].tolist(), is_first.tolist())]
-            self._learn([distinct[i] for i in new], texts)
-            known = list(map(self._slots.get, distinct))
-        return np.array(known, dtype=np.int64)[word] if len(codes) else np.zeros(0, dtype=np.int64)
+        place = codes >> np.uint64(64 - _RECENT_BITS)
+        slots = self._recent_slots[place].astype(np.int64)
+        missed = np.flatnonzero((self._recent[place] != codes) | (slots == 0))
+        if not len(missed):
+            return slots
+        distinct, example, word = np.unique(codes[missed], return_index=True, return_inverse=True)
+        codes_missed = distinct.tolist()
+        known = np.fromiter(map(self._slots.get, codes_missed, repeat(0)), dtype=np.int64, count=len(distinct))
+        new = np.flatnonzero(known == 0)
+        if len(new):
+            data, at = run.data.tobytes(), missed[example[new]]
+            texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(run.start[at].tolist(), run.end[at].tolist())]
+            if self._prefix:
+                texts = [self._prefix + t if first else t for t, first in zip(texts, np.isin(at, firsts).tolist())]
+            known[new] = np.arange(self._n, self._n + len(new))
+            self._learn(distinct[new].tolist(), texts)
+        place = distinct >> np.uint64(64 - _RECENT_BITS)
+        # Of words with one place the last stays, with its own slot: both arrays are written in the same order.
+        self._recent[place], self._recent_slots[place] = distinct, known
+        slots[missed] = known[word]
+        return slots
 
     def lengths(self, slots: np.ndarray) -> np.ndarray:
         return self._ends[slots] - self._ends[slots - 1]
@@ -133,7 +147,7 @@ def json_encoder(model: bytes) -> WordEncoder:
                 for e in tokenizer.encode_batch_fast(texts[i:i + 20_000], add_special_tokens=False)]
 
     has_spaces, folds = any(encode([" ", "\n"])), encode(["A"]) == encode(["a"])
-    merge = tokenizer.model.tokenize
+    merge, space = tokenizer.model.tokenize, _BYTE_LETTERS[ord(" ")]
 
     def encode_words(texts: list[str]) -> list[list[int]]:
         """A word of Latin letters is one piece of the split, so it goes straight to the merges."""
@@ -142,7 +156,11 @@ def json_encoder(model: bytes) -> WordEncoder:
         for i, text in enumerate(texts):
             if _LATIN_WORD(text):
                 text = text.lower() if folds else text
-                out[i] = [t.id for t in merge(text.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+                if text.isascii():  # of these bytes only the space is written as another character
+                    text = text.replace(" ", space)
+                else:
+                    text = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                out[i] = [t.id for t in merge(text)]
             else:
                 other.append(i)
         for i, ids in zip(other, encode([texts[i] for i in other])):

@@ -11,7 +11,8 @@ order of their key, cut into blocks of ``BLOCK`` ids:
                then per exception: uint16 place in the block, uint32 id minus the minimum
 
 The width holds nine tenths of a block's ids; larger ones are exceptions and stand as zero among
-the packed ids.  The positions let a reader open any block alone.
+the packed ids.  The positions let a reader open any block alone.  File names are in key order
+and end in the number of ids, so where a file starts in the whole is known from a listing.
 """
 
 from __future__ import annotations
@@ -127,7 +128,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: bytes, end_i
 
         def flush() -> pa.RecordBatch:
             keys, counts, ids = (np.concatenate(x) for x in zip(*held))
-            path = f"{base}/part-{task:06d}-{written:06d}.tokens"
+            path = f"{base}/part-{task:09d}-{written:06d}-{len(ids)}.tokens"
             part = f"{path}.{uuid.uuid4().hex}.part"
             with system.open_output_stream(part) as out:
                 out.write(write_blocks(keys, counts, ids))
@@ -148,7 +149,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: bytes, end_i
 
     rows = documents.select(F.coalesce(F.col(id_col).cast("long"), F.raise_error(F.lit("a document has no key"))).alias("_key"),
                             F.col(text_col).alias("_text"))
-    return (rows.repartitionByRange("_key").sortWithinPartitions("_key")
+    return (rows.repartitionByRange("_key").sortWithinPartitions("_key", "_text")
             .mapInArrow(write, "path string, first_key long, n_documents long, n_ids long"))
 
 
@@ -169,16 +170,10 @@ def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -
                         [pa.repeat(path, b - a), pa.array(keys[a:b]), pa.array(ends[a:b]), pa.array(counts[a:b]), values],
                         ["path", "_key", "_in_file", "n_tokens", "ids"])
 
-    def head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["path"], pa.array([int.from_bytes(d.as_py()[8:16], "little") for d in batch["content"]], pa.int64())],
-                ["path", "n"])
-
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tokens").load(folder).select("path", "content")
-    # One row per file; file names are in key order.
-    before = (files.mapInArrow(head, "path string, n long")
-              .select("path", (F.sum("n").over(Window.orderBy("path")) - F.col("n")).alias("_before")))
+    # One row per file, from the listing alone.
+    n_ids = F.regexp_extract("path", r"-(\d+)\.tokens$", 1).cast("long")
+    before = files.select("path", (F.sum(n_ids).over(Window.orderBy("path")) - n_ids).alias("_before"))
     rows = files.mapInArrow(sizes, "path string, _key long, _in_file long, n_tokens long, ids binary")
     return (rows.join(F.broadcast(before), "path")
             .select(F.col("_key").alias(id_col), (F.col("_before") + F.col("_in_file")).alias("start"), "n_tokens", "ids"))
