@@ -113,6 +113,27 @@ class TableSpec:
     foreign: Mapping[str, str] = field(default_factory=dict)
 
 
+def _renumber(df: DataFrame, key: str, offset: int) -> tuple[DataFrame, DataFrame]:
+    """Replace ``key`` by its rank after ``offset``; also returns the ``(old_id, new_id)`` map.
+
+    Only the key column is sorted and stored; the rows meet their new keys in a join when they
+    are read.  Rows that share a key, or have none, are the exception: they are stored and get the
+    consecutive numbers that the ranking left for them.
+    """
+    numbers = materialize(assign_keys(df.select(F.col(key).alias("old_id")), ["old_id"], offset)
+                          .groupBy("old_id").agg(F.min("new_id").alias("new_id"), F.count(F.lit(1)).alias("_copies")))
+    new_map = numbers.filter(F.col("old_id").isNotNull()).select("old_id", "new_id")
+    shared = numbers.filter((F.col("_copies") > 1) | F.col("old_id").isNull()).select("old_id", "new_id")
+    once = numbers.filter((F.col("_copies") == 1) & F.col("old_id").isNotNull()).select("old_id", "new_id")
+    rows = df.join(once, F.col(key) == F.col("old_id")).withColumn(key, F.col("new_id")).select(*df.columns)
+    if shared.isEmpty():
+        return rows, new_map
+    ranked = assign_keys(df.join(shared, F.col(key).eqNullSafe(F.col("old_id"))), ["new_id"], name="_rank")
+    firsts = ranked.groupBy("new_id").agg(F.min("_rank").alias("_first"))
+    ranked = ranked.join(firsts, "new_id").withColumn(key, F.col("new_id") + F.col("_rank") - F.col("_first"))
+    return rows.unionByName(ranked.select(*df.columns)), new_map
+
+
 def copy_table(df: DataFrame, spec: TableSpec, key_maps: Mapping[str, DataFrame],
                offset: int = 0) -> tuple[DataFrame, DataFrame | None]:
     """Copy a table: new key (rank of the old key after ``offset``) if it has one, foreign
@@ -124,11 +145,7 @@ def copy_table(df: DataFrame, spec: TableSpec, key_maps: Mapping[str, DataFrame]
     cols = df.columns
     new_map = None
     if spec.key:
-        numbered = assign_keys(df, [spec.key], offset, name="_copy_new")
-        new_map = (numbered.groupBy(F.col(spec.key).alias("old_id"))
-                   .agg(F.min("_copy_new").alias("new_id"))
-                   .filter(F.col("old_id").isNotNull()))
-        df = numbered.withColumn(spec.key, F.col("_copy_new")).drop("_copy_new")
+        df, new_map = _renumber(df, spec.key, offset)
     df = remap_foreign_keys(df, spec.foreign, key_maps)
     return df.select(*cols), new_map
 

@@ -592,7 +592,7 @@ def import_into_target(spark, root):
     """A whole import appended to a stored bug database: rows of each table before and after."""
     location, before = _stored_copy(spark, root, "project", "account", "category", "bug", "bug_text", "bugnote",
                                     "bugnote_text", "bug_history", "tag", "bug_tag")
-    imp.run_import(spark, root, location, imp.ImportOptions(project=IMPORT_PROJECT))
+    imp.run_import(spark, root, location, imp.ImportOptions(project=IMPORT_PROJECT), quarantine=False)
     return spark.createDataFrame([(n, rows, after - rows, after) for n, rows, after in _growth(spark, location, before)],
                                  "table string, rows_before long, rows_added long, rows_after long")
 
@@ -678,7 +678,7 @@ def merge_into_target(spark, root):
              "bug_history", "bug_file", "user_profile", "custom_field", "tag", *LINK_TABLES)
     location, before = _stored_copy(spark, root, *names)
     source_rows = {n: _t(spark, location, n).distinct().count() for n in names}
-    mrg.run_merge(spark, location, location, mrg.MergeOptions(project=IMPORT_PROJECT, append=True))
+    mrg.run_merge(spark, location, location, mrg.MergeOptions(project=IMPORT_PROJECT, append=True), quarantine=False)
     return spark.createDataFrame(
         [(n, source_rows[n], after - rows, after) for n, rows, after in _growth(spark, location, before)],
         "table string, source_rows long, rows_added long, rows_after long")

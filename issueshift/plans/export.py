@@ -309,10 +309,14 @@ def run_export(spark: SparkSession, source_location: str, target_location: str,
     Tickets that the target holds already are counted before anything is written: without
     ``append`` they stop the job.  With it, new rows follow the stored ones, and components,
     versions, milestones, enum values and sessions are added where they are missing.
+
+    Source rows without a key, or whose key stands on different rows, are left out and listed in
+    the table ``quarantine`` of the target; exact copies count once.
     """
     from ..schemas import TICKET_TABLES
-    from ..sources.tables import existing_tables, read_bug_tables, read_ticket_tables
-    source = read_bug_tables(spark, source_location, fmt=fmt)
+    from ..sources.sinks import append_tables
+    from ..sources.tables import existing_tables, load_bug_database, read_ticket_tables
+    source, quarantined = load_bug_database(spark, source_location, fmt)
     stored = existing_tables(spark, target_location, TICKET_TABLES, fmt)
     target = read_ticket_tables(spark, target_location, stored, fmt)
     result = export_tickets(source, target, options)
@@ -320,6 +324,7 @@ def run_export(spark: SparkSession, source_location: str, target_location: str,
         append_export(result, target, target_location, files_root, fmt)
     else:
         write_export(result, target_location, files_root, fmt)
+    append_tables({"quarantine": quarantined}, target_location, fmt)
     return result
 
 

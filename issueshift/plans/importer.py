@@ -20,9 +20,9 @@ from ..operators import identity as ident
 from ..operators.dimensions import TargetNotEmpty
 from ..operators.keys import assign_keys, key_map, max_id
 from ..schemas import BUG_TABLES
-from ..session import temporary_tables
+from ..session import materialize, temporary_tables
 from ..sources.sinks import append_tables
-from ..sources.tables import existing_tables, read_bug_tables, read_ticket_tables
+from ..sources.tables import existing_tables, load_ticket_database, read_bug_tables, read_ticket_tables
 
 
 @dataclass(frozen=True)
@@ -172,17 +172,24 @@ WRITE_ORDER = ("account", "category", "tag", "bug_text", "bug", "bugnote_text",
 
 
 def run_import(spark: SparkSession, source_location: str, target_location: str, options: ImportOptions,
-               fmt: str = "parquet") -> ImportResult:
+               fmt: str = "parquet", quarantine: bool = True) -> ImportResult:
     """Import a stored ticket database and append its rows to a stored bug database.
 
     The target is checked before anything is written, and all new rows are computed before the
-    first is appended.  What the import left out is appended to the table ``import_audit`` there.
+    first is appended.  What the import left out is appended to the table ``import_audit`` there,
+    and source rows that break the key rules, which it ignores, to ``import_quarantine``; without
+    ``quarantine`` the source is taken as it is.
     """
-    source = read_ticket_tables(spark, source_location, fmt=fmt)
     target = read_bug_tables(spark, target_location, existing_tables(spark, target_location, BUG_TABLES, fmt), fmt)
     with temporary_tables(spark):
+        extra = {}
+        if quarantine:
+            clean, extra["import_quarantine"] = load_ticket_database(spark, source_location, fmt)
+            source = {name: materialize(rows) for name, rows in clean.items()}
+        else:
+            source = read_ticket_tables(spark, source_location, fmt=fmt)
         result = import_tickets(source, target, options)
         project = result.project.filter("created").select(F.col("project_id").alias("id"), "name")
         append_tables({"project": project, **{name: getattr(result, name) for name in WRITE_ORDER},
-                       "import_audit": result.audit}, target_location, fmt)
+                       "import_audit": result.audit, **extra}, target_location, fmt)
     return result

@@ -22,7 +22,7 @@ from ..operators.keys import TableSpec, copy_table, max_id, merge_on_natural_key
 from ..schemas import BUG_TABLES
 from ..session import temporary_tables
 from ..sources.sinks import append_tables, write_tables
-from ..sources.tables import existing_tables, read_bug_tables
+from ..sources.tables import existing_tables, load_bug_database, read_bug_tables
 
 # Copy order and foreign keys of the keyed tables a merge copies (parents first).
 COPY_SPECS: tuple[TableSpec, ...] = (
@@ -252,18 +252,25 @@ WRITE_ORDER = ("project", "account", "category", "project_version", "tag", *(spe
 
 
 def run_merge(spark: SparkSession, source_location: str, target_location: str, options: MergeOptions,
-              fmt: str = "parquet") -> MergeResult:
+              fmt: str = "parquet", quarantine: bool = True) -> MergeResult:
     """Merge one stored bug database into another and append the new rows to its tables.
 
-    Username clashes are appended to the table ``merge_audit`` there.  The target is checked before anything is written.  All new rows are computed and stored aside
-    first, so a job that fails on the way leaves the target as it was.
+    Username clashes are appended to the table ``merge_audit`` there, and source rows that break the
+    key rules, which the merge ignores, to ``merge_quarantine``; without ``quarantine`` it copies
+    them, each under a key of its own.  The target is checked before
+    anything is written.  All new rows are computed and stored aside first, so a job that fails on
+    the way leaves the target as it was.
     """
-    source = read_bug_tables(spark, source_location, existing_tables(spark, source_location, BUG_TABLES, fmt), fmt, keep_extra=True)
     target = read_bug_tables(spark, target_location, existing_tables(spark, target_location, BUG_TABLES, fmt), fmt, keep_extra=True)
     with temporary_tables(spark):
+        names, extra = existing_tables(spark, source_location, BUG_TABLES, fmt), {}
+        if quarantine:
+            source, extra["merge_quarantine"] = load_bug_database(spark, source_location, fmt, names, keep_extra=True)
+        else:
+            source = read_bug_tables(spark, source_location, names, fmt, keep_extra=True)
         result = merge_trackers(source, target, options)
-        append_tables({name: result.tables[name] for name in WRITE_ORDER if name in result.tables}, target_location, fmt)
-        append_tables({"merge_audit": result.audit}, target_location, fmt)
+        append_tables({**{name: result.tables[name] for name in WRITE_ORDER if name in result.tables},
+                       "merge_audit": result.audit, **extra}, target_location, fmt)
     result.audit = spark.read.format(fmt).load(f"{target_location.rstrip('/')}/merge_audit.{fmt}")
     return result
 

@@ -8,12 +8,14 @@ scan of whatever each job finally uses.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..schemas import BUG_LOAD_ORDER, BUG_TABLES, TICKET_TABLES
+from ..session import materialize
 
 
 class SchemaError(ValueError):
@@ -102,51 +104,51 @@ def _row_hash(df: DataFrame, cols: list[str]) -> list:
     return [F.xxhash64(*parts), F.hash(*parts)]
 
 
-def key_quarantine(df: DataFrame, table: str, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """Split a table into clean rows and findings on its key.
+def key_issues(df: DataFrame, table: str, key: str = "id") -> DataFrame:
+    """Keys that are NULL or stand on several rows: ``table``, ``id``, ``variants`` (different rows
+    with the key) and ``rows``.  Whole rows are compared by two hashes, so only those are shuffled."""
+    h1, h2 = _row_hash(df, df.columns)
+    return (df.groupBy(F.col(key).cast("long").alias("id"), h1.alias("_h1"), h2.alias("_h2"))
+            .agg(F.count(F.lit(1)).alias("_copies"))
+            .groupBy("id").agg(F.count(F.lit(1)).alias("variants"), F.sum("_copies").alias("rows"))
+            .filter(F.col("id").isNull() | (F.col("rows") > 1))
+            .select(F.lit(table).alias("table"), "id", "variants", "rows"))
 
-    Findings are ``(table, id, rule, n)``: ``null_key`` (n rows with a NULL key),
-    ``repeated_row`` (n extra exact copies) and ``conflicting_key`` (n rows sharing a
-    key but differing somewhere).  Clean rows keep one copy of each repeated row and
-    nothing of a NULL or conflicting key.  Rows are compared through two 64/32-bit
-    row hashes, so only the key and the hashes are shuffled for the findings.
-    """
-    cols = df.columns
-    h1, h2 = _row_hash(df, cols)
-    hashed = df.withColumn("_h1", h1).withColumn("_h2", h2)
-    per_row = (hashed.groupBy(key, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_copies")))
-    per_key = per_row.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"),
-                                       F.sum("_copies").alias("_rows"),
-                                       F.sum(F.col("_copies") - 1).alias("_extra"))
-    nulls = per_key.filter(F.col(key).isNull()).select(
-        F.lit(table).alias("table"), F.col(key).cast("long").alias("id"),
-        F.lit("null_key").alias("rule"), F.col("_rows").cast("long").alias("n"))
-    keyed = per_key.filter(F.col(key).isNotNull())
-    repeated = keyed.filter(F.col("_extra") > 0).select(
-        F.lit(table).alias("table"), F.col(key).cast("long").alias("id"),
-        F.lit("repeated_row").alias("rule"), F.col("_extra").cast("long").alias("n"))
-    conflicting = keyed.filter(F.col("_variants") > 1).select(
-        F.lit(table).alias("table"), F.col(key).cast("long").alias("id"),
-        F.lit("conflicting_key").alias("rule"), F.col("_rows").cast("long").alias("n"))
-    findings = nulls.unionByName(repeated).unionByName(conflicting)
-    bad_keys = keyed.filter(F.col("_variants") > 1).select(key)
-    clean = (hashed.filter(F.col(key).isNotNull()).join(bad_keys, key, "left_anti")
-             .dropDuplicates([key, "_h1", "_h2"]).drop("_h1", "_h2"))
-    return clean.select(*cols), findings
+
+def issue_findings(issues: DataFrame) -> DataFrame:
+    """``(table, id, rule, n)``: ``null_key`` (n rows without a key), ``repeated_row`` (n extra exact
+    copies) and ``conflicting_key`` (n rows that share a key but differ)."""
+    null, rows, variants = F.col("id").isNull(), F.col("rows"), F.col("variants")
+    rules = [(null, "null_key", rows), (~null & (rows > variants), "repeated_row", rows - variants),
+             (~null & (variants > 1), "conflicting_key", rows)]
+    found = F.array_compact(F.array(*[
+        F.when(applies, F.struct(F.lit(rule).alias("rule"), n.cast("long").alias("n"))) for applies, rule, n in rules]))
+    return issues.select("table", "id", F.inline(found))
+
+
+def clean_rows(df: DataFrame, issues: DataFrame, key: str = "id") -> DataFrame:
+    """One copy of each repeated row, nothing of a NULL or conflicting key, and all other rows."""
+    keys = issues.select(F.col("id").alias(key), "variants")
+    sound = df.filter(F.col(key).isNotNull()).join(keys.select(key), key, "left_anti")
+    repeated = df.join(keys.filter("variants = 1").select(key), key, "left_semi").dropDuplicates([key])
+    return sound.select(*df.columns).unionByName(repeated.select(*df.columns))
 
 
 def load_bug_database(spark: SparkSession, location: str, fmt: str = "parquet",
-                      names: Iterable[str] | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+                      names: Iterable[str] | None = None,
+                      keep_extra: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """Read the bug-schema tables, check schemas, and quarantine rows that break key rules.
 
-    Returns the clean tables and one findings frame ``(table, id, rule, n)``.
+    Returns the clean tables and one findings frame ``(table, id, rule, n)``.  The offending keys
+    are found once and stored; tables without such keys, or without an ``id``, are returned as read.
     """
-    tables = read_bug_tables(spark, location, names, fmt)
-    clean, findings = {}, None
-    for name, df in tables.items():
-        clean[name], found = key_quarantine(df, name)
-        findings = found if findings is None else findings.unionByName(found)
-    return clean, findings
+    tables = read_bug_tables(spark, location, names, fmt, keep_extra)
+    keyed = [name for name, df in tables.items() if "id" in df.columns]
+    issues = materialize(reduce(DataFrame.unionByName, [key_issues(tables[name], name) for name in keyed]))
+    broken = {r["table"] for r in issues.select("table").distinct().collect()}  # names of tables, at most
+    clean = {name: clean_rows(df, issues.filter(F.col("table") == name)) if name in broken else df
+             for name, df in tables.items()}
+    return clean, issue_findings(issues)
 
 
 def load_ticket_database(spark: SparkSession, location: str,
@@ -161,8 +163,9 @@ def load_ticket_database(spark: SparkSession, location: str,
     tables = read_ticket_tables(spark, location, fmt=fmt)
     ticket, change = tables["ticket"], tables["ticket_change"]
 
-    t_clean, t_found = key_quarantine(ticket, "ticket")
-    t_found = (t_found.filter(F.col("rule") != "repeated_row")
+    issues = materialize(key_issues(ticket, "ticket"))
+    t_clean = clean_rows(ticket, issues)
+    t_found = (issue_findings(issues).filter(F.col("rule") != "repeated_row")
                .select("table", F.col("id").alias("ticket"), F.lit(None).cast("long").alias("time"),
                        F.lit(None).cast("string").alias("field"), "rule", "n"))
 

@@ -3,7 +3,8 @@
 import pytest
 
 from issueshift.operators.dimensions import TargetNotEmpty
-from issueshift.plans import importer, merge
+from issueshift.operators.keys import TableSpec, copy_table
+from issueshift.plans import export, importer, merge
 from issueshift.schemas import BUG_TABLES, TICKET_TABLES
 
 # One or two made-up rows per table, by column; columns that are left out are null.
@@ -93,3 +94,35 @@ def test_import_appends_to_stored_target(spark, tmp_path):
     assert [r["note"] for r in read(spark, target, "bugnote_text")].count("hello") == 1
     tags = {r["id"]: r["name"] for r in read(spark, target, "tag")}
     assert sorted(tags[r["tag_id"]] for r in read(spark, target, "bug_tag") if r["bug_id"] == 3) == ["slow", "urgent"]
+
+
+BROKEN = {"bug": [*SOURCE["bug"], dict(SOURCE["bug"][1], status=20), dict(SOURCE["bug"][0])]}  # 2 conflicts, 1 is repeated
+
+
+def listed(spark, target, name):
+    return sorted((r["table"], r["id"], r["rule"], r["n"]) for r in read(spark, target, name))
+
+
+def test_export_lists_rows_with_broken_keys(spark, tmp_path):
+    source, target = f"file://{tmp_path}/source", f"file://{tmp_path}/target"
+    store(spark, source, SOURCE | BROKEN, BUG_TABLES)
+    export.run_export(spark, source, target, f"file://{tmp_path}/files")
+    assert listed(spark, target, "quarantine") == [("bug", 1, "repeated_row", 1), ("bug", 2, "conflicting_key", 2)]
+
+
+def test_merge_ignores_and_lists_rows_with_broken_keys(spark, tmp_path):
+    source, target = f"file://{tmp_path}/source", f"file://{tmp_path}/target"
+    store(spark, source, {n: SOURCE[n] for n in ("project", "account", "category", "bug_text")} | BROKEN, BUG_TABLES)
+    store(spark, target, {"project": SOURCE["project"]}, BUG_TABLES)
+    merge.run_merge(spark, source, target, merge.MergeOptions(project="A"))
+    assert listed(spark, target, "merge_quarantine") == [("bug", 1, "repeated_row", 1), ("bug", 2, "conflicting_key", 2)]
+    assert len(read(spark, target, "bug")) == 1
+
+
+def test_copied_rows_that_share_a_key_get_their_own(spark):
+    rows = spark.createDataFrame([(5, "a"), (None, "b"), (3, "c"), (5, "d"), (9, "e"), (None, "f")], "id long, v string")
+    copied, new_keys = copy_table(rows, TableSpec("t"), {}, offset=10)
+    got = {r["v"]: r["id"] for r in copied.collect()}
+    assert sorted(got.values()) == list(range(11, 17))
+    assert {got["b"], got["f"]} == {11, 12} and got["c"] == 13 and {got["a"], got["d"]} == {14, 15} and got["e"] == 16
+    assert sorted(map(tuple, new_keys.collect())) == [(3, 13), (5, 14), (9, 16)]
