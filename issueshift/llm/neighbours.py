@@ -46,18 +46,33 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
     return rows.filter(F.size("_vector") == (length["n"] if length else 0))
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, k: int) -> pa.RecordBatch:
-    """The ``k`` best vectors for each query: sifted by ``scores``, ranked by exact products."""
-    scores = np.where(ids[None, :] == query_ids[:, None], -np.inf, scores)
-    width = min(k + 12, len(ids))  # room for products that the sift can't tell apart
-    at = np.argpartition(-scores, width - 1, axis=1)[:, :width] if width < len(ids) else np.tile(np.arange(len(ids)), (len(queries), 1))
-    exact = np.einsum("qkd,qd->qk", vectors[at], queries)
-    exact[ids[at] == query_ids[:, None]] = -np.inf
-    order = np.lexsort((ids[at], -exact), axis=1)[:, :k]
-    exact, found = np.take_along_axis(exact, order, 1), np.take_along_axis(ids[at], order, 1)
-    valid = np.isfinite(exact)
-    bounds = pa.array(np.concatenate([[0], np.cumsum(valid.sum(axis=1))]).astype(np.int32))
-    lists = pa.StructArray.from_arrays([pa.array(exact[valid]), pa.array(found[valid])], ["score", "vec_id"])
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, divided by the length of the longest."""
+    return (vectors / np.linalg.norm(vectors, axis=1).max()).astype(np.float32)
+
+
+def _best(scaled: np.ndarray, ids: np.ndarray, queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, k: int) -> pa.RecordBatch:
+    """The ``k`` best vectors for each query, equal ones by id.
+
+    Products in single precision sift the vectors.  All that could be among the best within the
+    rounding error, however many, are ranked by exact products.
+    """
+    sifted = (queries / np.linalg.norm(queries, axis=1)[:, None]).astype(np.float32) @ scaled.T
+    sifted[ids[None, :] == query_ids[:, None]] = -np.inf
+    kth = max(len(ids) - k, 0)
+    error = (vectors.shape[1] + 4) * 2.0 ** -24  # of a product of vectors of length 1 at most
+    least = np.partition(sifted, kth, axis=1)[:, kth].astype(np.float64) - 2 * error
+    row, at = np.nonzero(~(sifted < least[:, None]))
+    other = ids[at] != query_ids[row]
+    row, at = row[other], at[other]
+    exact, step = np.empty(len(row)), max((1 << 21) // vectors.shape[1], 1)  # bounds the copied vectors
+    for i in range(0, len(row), step):
+        exact[i:i + step] = np.einsum("nd,nd->n", vectors[at[i:i + step]], queries[row[i:i + step]])
+    order = np.lexsort((ids[at], -exact, row))
+    row, at, exact = row[order], at[order], exact[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    bounds = pa.array(np.concatenate([[0], np.cumsum(np.bincount(row[first], minlength=len(queries)))]).astype(np.int32))
+    lists = pa.StructArray.from_arrays([pa.array(exact[first]), pa.array(ids[at[first]])], ["score", "vec_id"])
     return pa.RecordBatch.from_arrays([pa.array(query_ids), pa.ListArray.from_arrays(bounds, lists)], ["query_id", "found"])
 
 
@@ -112,7 +127,7 @@ def _reach(ordered: DataFrame, rows: DataFrame, total: int, k: int, recall: floa
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _matrix(batch["_vector"])
-            yield _best(matrix @ vectors.T, batch["_id"].to_numpy(), matrix, vectors, ids, k)
+            yield _best(_scaled(vectors), batch["_id"].to_numpy(), matrix, vectors, ids, k)
 
     truth = _merged(rows.mapInArrow(scan, FOUND), k).select("query_id", "vec_id").toPandas()  # queries times k rows
     wanted = ordered.sparkSession.createDataFrame([(int(i),) for i in {*truth["query_id"], *truth["vec_id"]}], "_id long")
@@ -165,10 +180,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
                     continue
                 if is_open:
                     held, is_open = [tuple(np.concatenate(x) for x in zip(*held))], False
-                    single = held[0][1].astype(np.float32).T
+                    scaled = _scaled(held[0][1])
                 for c in range(0, len(ids), 512):
-                    some = matrix[c:c + 512]
-                    yield _best(some.astype(np.float32) @ single, held[0][0], some, held[0][1], ids[c:c + 512], k)
+                    yield _best(scaled, held[0][0], matrix[c:c + 512], held[0][1], ids[c:c + 512], k)
 
     # Blocks have one size, whatever the vectors, so the tasks are even.
     sorted_rows = (stored.union(asked).repartition("_curve", "_block").sortWithinPartitions("_curve", "_block", "_kind"))

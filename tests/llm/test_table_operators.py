@@ -74,6 +74,21 @@ def test_nearest_neighbours_against_all_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_a_vector_are_found_by_id(spark):
+    rng = np.random.default_rng(1)
+    matrix = rng.standard_normal((1000, 16))
+    matrix[300:900:3] = 3 * matrix[0]  # 200 copies, nearest to 0 and to each other
+    matrix[301:900:3] = 2 * matrix[1] * (1 + 1e-10 * rng.permutation(200)[:, None])  # apart in double precision only
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(table, F.col("_id").isin(0, 1, 303, 897), k=20).collect():
+        found.setdefault(r["query_id"], {})[r["rank"]] = r["vec_id"]
+    for q in (0, 1, 303, 897):
+        scores = np.array([np.einsum("d,d->", v, matrix[q]) for v in matrix])
+        scores[q] = -np.inf
+        assert [found[q][i] for i in range(1, 21)] == np.lexsort((np.arange(1000), -scores))[:20].tolist()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
