@@ -25,6 +25,7 @@ _HASHES = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _LOWER[[*range(0x09, 0x0E)]] = 32
+_LETTERS = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
 
 
 def ngrams(data: np.ndarray) -> np.ndarray:
@@ -123,8 +124,15 @@ def fit_languages(documents: DataFrame, training: Column, text_col: str = "text"
     return table
 
 
-def _has_letter(text: str | None) -> bool:
-    return text is not None and any(map(str.isalpha, text))
+def _with_letters(column: pa.Array) -> np.ndarray:
+    """Whether each text has a letter.  Only texts without an ASCII letter are read one by one."""
+    out = np.zeros(len(column), dtype=bool)
+    for row, data, offsets in text_runs(column):
+        before = np.concatenate([[0], np.cumsum(_LETTERS[data])])[offsets]
+        out[row:row + len(offsets) - 1] = np.diff(before) > 0
+    for i in np.flatnonzero(~out).tolist():
+        out[i] = any(map(str.isalpha, column[i].as_py() or ""))
+    return out
 
 
 def identify_languages(documents: DataFrame, table: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,9 +148,8 @@ def identify_languages(documents: DataFrame, table: LanguageFilter, id_col: str
             shares = table.shares(batch["_text"])
             best = shares.argmax(axis=1)
             score = shares[np.arange(len(best)), best]
-            for i in np.flatnonzero(score < 0.5).tolist():  # a text without letters holds hardly any n-gram
-                if not _has_letter(batch["_text"][i].as_py()):
-                    best[i], score[i] = len(table.languages), 0.0
+            bare = ~_with_letters(batch["_text"])  # phone numbers and rules can be common n-grams of a language
+            best[bare], score[bare] = len(table.languages), 0.0
             yield pa.RecordBatch.from_arrays([batch["_id"], pa.array(names[best], pa.string()), pa.array(score)],
                                              ["_id", "lang_pred", "score"])
 

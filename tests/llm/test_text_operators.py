@@ -164,6 +164,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in languages.identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(i, f"call me +1 (017) 555-7713 {'-' * 40}", "aa") for i in range(50)]  # a made-up number
+    rows += [(100, "+1 (017) 555-7713", None), (101, "-" * 60, None), (102, "\u00e9" + "-" * 60, None), (103, "call me", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = by_id(languages.identify_languages(docs, languages.fit_languages(docs, F.col("doc_id") < 50)))
+    assert [found[i]["lang_pred"] for i in range(100, 104)] == ["und", "und", "aa", "aa"]
+    assert found[100]["score"] == found[101]["score"] == 0
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert near_duplicates.near_duplicates(none).count() == 0
