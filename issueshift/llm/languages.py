@@ -1,6 +1,6 @@
 """Language identification with Bloom filters that answer for all languages at once.
 
-The filter is a table of cells with one bit per language.  The n-grams that are common in a
+The filter is a table of cells with one bit per language, in columns of up to 64.  The n-grams that are common in a
 language set its bit in a few cells chosen by hashes.  To look an n-gram up, the same cells are
 combined with AND: what is left are the languages that hold it, with rare false positives.  A text
 belongs to the language that holds most of its n-grams, after the expected number of false positives
@@ -9,8 +9,9 @@ is taken off.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,26 +50,28 @@ def _text_ngrams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
 @dataclass(frozen=True)
 class LanguageFilter:
     languages: tuple[str, ...]
-    cells: np.ndarray  # one bit per language
+    cells: np.ndarray  # one bit per language; a row for every 64 languages
 
-    @property
+    @cached_property
     def false_positives(self) -> np.ndarray:
         """Per language, the chance that an n-gram it doesn't hold seems to be held."""
-        return np.array([((self.cells >> np.uint64(i)) & np.uint64(1)).mean() ** len(_HASHES)
-                         for i in range(len(self.languages))])
+        return np.array([self.bit(self.cells, i).mean() ** len(_HASHES) for i in range(len(self.languages))])
+
+    @staticmethod
+    def bit(masks: Sequence[np.ndarray], language: int) -> np.ndarray:
+        column, place = masks[language // 64], language % 64
+        return (column >> column.dtype.type(place)) & column.dtype.type(1)
 
     def at(self, found: np.ndarray) -> Iterator[np.ndarray]:
-        shift = np.uint32(32 - int(len(self.cells)).bit_length() + 1)
+        shift = np.uint32(32 - self.cells.shape[1].bit_length() + 1)
         for factor in _HASHES:
             mixed = (found ^ (found >> np.uint32(15))) * factor
             yield (mixed ^ (mixed >> np.uint32(13))) * factor >> shift
 
-    def holding(self, found: np.ndarray) -> np.ndarray:
-        """Languages of each n-gram as bits."""
-        out = None
-        for at in self.at(found):
-            out = self.cells[at] if out is None else out & self.cells[at]
-        return out
+    def holding(self, found: np.ndarray) -> list[np.ndarray]:
+        """Languages of each n-gram as bits, 64 languages at a time."""
+        places = list(self.at(found))
+        return [reduce(np.bitwise_and, (column[at] for at in places)) for column in self.cells]
 
     def shares(self, column: pa.Array) -> np.ndarray:
         """Share of each text's n-grams that each language holds, false positives taken off."""
@@ -77,7 +80,7 @@ class LanguageFilter:
         for row, found, bounds in _text_ngrams(column):
             masks, count = self.holding(found), np.maximum(np.diff(bounds), 1)
             for i in range(len(self.languages)):
-                hits = np.concatenate([[0], np.cumsum((masks >> masks.dtype.type(i)) & masks.dtype.type(1), dtype=np.int64)])
+                hits = np.concatenate([[0], np.cumsum(self.bit(masks, i), dtype=np.int64)])
                 share = np.diff(hits[bounds]) / count
                 out[row:row + len(count), i] = np.clip((share - wrong[i]) / (1 - wrong[i]), 0, 1)
         return out
@@ -90,15 +93,13 @@ def fit_languages(documents: DataFrame, training: Column, text_col: str = "text"
 
     About ``documents_per_language`` are drawn per language by a hash of ``id_col``.  An n-gram
     belongs to a language where it was seen ``least`` times or more and is at least
-    ``share_of_best`` as frequent as in the language where it is most frequent.  Up to 64 languages.
+    ``share_of_best`` as frequent as in the language where it is most frequent.
     """
     known = documents.filter(training & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
     languages = tuple(sorted(sizes))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages to learn; the filter holds 64")
     if not languages:  # nothing to learn from: every text is undetermined
-        return LanguageFilter(("und",), np.zeros(cells, dtype=np.uint8))
+        return LanguageFilter(("und",), np.zeros((1, cells), dtype=np.uint8))
     rank = F.pmod(F.xxhash64(id_col, F.lit(17)), F.lit(1 << 30)) / (1 << 30)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, documents_per_language / n)]), F.col(lang_col))
     number = F.array_position(F.array(*map(F.lit, languages)), F.col(lang_col)) - 1
@@ -117,10 +118,11 @@ def fit_languages(documents: DataFrame, training: Column, text_col: str = "text"
               .agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toPandas())  # bounded by the sample
     rate = counts["n"] / counts.groupby("lang")["n"].transform("sum")
     counts = counts[rate >= share_of_best * rate.groupby(counts["ngram"]).transform("max")]
-    kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(k).bits)
-    table = LanguageFilter(languages, np.zeros(cells, dtype=kind))
+    kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if min(len(languages), 64) <= np.iinfo(k).bits)
+    table = LanguageFilter(languages, np.zeros((-(-len(languages) // 64), cells), dtype=kind))
+    column, place = np.divmod(counts["lang"].to_numpy().astype(np.uint64), np.uint64(64))
     for at in table.at(counts["ngram"].to_numpy().astype(np.uint32)):
-        np.bitwise_or.at(table.cells, at, np.left_shift(1, counts["lang"].to_numpy().astype(np.uint64), dtype=np.uint64).astype(kind))
+        np.bitwise_or.at(table.cells, (column.astype(np.int64), at), np.left_shift(1, place, dtype=np.uint64).astype(kind))
     return table
 
 

@@ -173,6 +173,15 @@ def test_texts_without_letters_have_no_language(spark):
     assert found[100]["score"] == found[101]["score"] == 0
 
 
+def test_more_languages_than_bits_in_a_cell(spark):
+    rng = random.Random(1)  # made-up languages, each with words of its own
+    words = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(5)] for i in range(150)}
+    rows = [(i, " ".join(rng.choices(words[lang], k=30)), lang) for i, lang in enumerate([*words] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = by_id(languages.identify_languages(docs, languages.fit_languages(docs, F.col("doc_id") < 300)))
+    assert all(found[i]["lang_pred"] == lang for i, _, lang in rows)
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert near_duplicates.near_duplicates(none).count() == 0
