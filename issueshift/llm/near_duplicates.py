@@ -3,10 +3,11 @@
 A document is the set of its word shingles.  Minwise tokens (for each of many hash functions the
 smallest hash in the set) stand for it: two sets agree on about as many of them as they have in
 common.  Trees over the documents branch by a chosen minwise token: documents with the same one
-go to the same node.  Nodes that are still large branch again by another token, chosen by the
-node's path, and sometimes by two, so that similar documents are unlikely to part on the way.
-Small nodes are compared exhaustively.  Several independent trees make up for pairs that one of
-them parts.
+go to the same node.  Nodes that are still large branch again by two other tokens, chosen by the
+node's path: a pair at similarity 0.8 then has 1.6 common branches on average, so it seldom dies
+out on the way.  Small nodes are compared exhaustively, and so are large ones whose branches would
+hold as many pairs as they do, as in a group of texts from one template.  Several independent
+trees make up for pairs that one of them parts.
 
 Comparing tokens only gathers candidates into clusters.  Each cluster then meets once with its
 full shingle sets, and links are confirmed on these.
@@ -31,7 +32,8 @@ TOKENS = 64
 #: Two sets with similarity s agree on a token with probability s.  Candidates may agree on this
 #: much less than the threshold, four standard deviations of the share.
 SLACK = 0.2
-#: Independent trees: a pair at similarity 0.8 is parted by all with probability 0.2 ** 12.
+#: Independent trees.  At least 99.9 % of pairs at similarity 0.8 shall meet in one, however large
+#: the nodes; in small ones all trees part a pair with probability 0.2 ** 12.
 TREES = 12
 #: Nodes of up to this many documents are compared exhaustively, within about a second.
 NODE_DOCUMENTS = 4096
@@ -194,11 +196,18 @@ def _nodes(sets: DataFrame, trees: int, node_documents: int, depth: int) -> Data
         large = members.filter(F.col("_n") > node_documents)
         if level == depth or large.isEmpty():
             return done
-        chosen = lambda k: F.pmod(F.xxhash64("_node", F.lit(level), F.lit(k)), F.lit(TOKENS)).cast("int")
-        second = F.pmod(F.xxhash64("_node", F.lit(-level)), F.lit(4)) == 0  # 1.25 branches on average
-        branch = lambda k: F.xxhash64("_node", chosen(k), token(chosen(k)))
-        live = large.join(sets.select("_id", "_tokens"), "_id").select(
-            "_id", "_tokens", F.explode(F.when(second, F.array(branch(0), branch(1))).otherwise(F.array(branch(0)))).alias("_node"))
+        first = F.pmod(F.xxhash64("_node", F.lit(level)), F.lit(TOKENS)).cast("int")
+        other = F.pmod(first + 1 + F.pmod(F.xxhash64("_node", F.lit(-level)), F.lit(TOKENS - 1)), F.lit(TOKENS)).cast("int")
+        branches = large.join(sets.select("_id", "_tokens"), "_id").select(
+            "_id", "_tokens", F.col("_node").alias("_from"), "_n",
+            F.explode(F.array(*[F.xxhash64("_node", at, token(at)) for at in (first, other)])).alias("_node"))
+        # Branches are worth it where they hold fewer pairs than the node.
+        square = lambda n: F.col(n).cast("double") * F.col(n)
+        whole = materialize(branches.groupBy("_from", "_n", "_node").agg(F.count("*").alias("_in"))
+                            .groupBy("_from", "_n").agg(F.sum(square("_in")).alias("_pairs"))
+                            .filter(F.col("_pairs") >= square("_n")).select("_from"))
+        done = done.union(large.join(whole, F.col("_node") == F.col("_from"), "left_semi"))
+        live = branches.join(whole, "_from", "left_anti").select("_id", "_tokens", "_node")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, percent: int = 80, id_col: str = "doc_id",

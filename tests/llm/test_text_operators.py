@@ -108,6 +108,20 @@ def test_near_duplicates_match_all_pairs(spark, limits):
         (len(s), g) for s, g in zip(sets, group)]
 
 
+@pytest.mark.parametrize("others", [0, 6000])
+def test_similar_pairs_meet_in_large_nodes(spark, others):
+    """Pairs agree on 51 of 64 tokens, all from a template that ``others`` share by 60 %."""
+    rng, pairs, n = np.random.default_rng(0), 1500, near_duplicates.TOKENS
+    place = rng.random((pairs, n)).argsort(axis=1)
+    own = np.concatenate([place < 6, (place >= 6) & (place < 13), rng.random((others, n)) < 0.4])
+    tokens = np.where(own, rng.integers(100, 1 << 31, own.shape), np.arange(n))
+    sets = spark.createDataFrame([(i, t.tolist()) for i, t in enumerate(tokens)], "_id long, _tokens array<int>")
+    nodes = near_duplicates._nodes(sets, near_duplicates.TREES, 100, 12).filter(F.col("_id") < 2 * pairs)
+    met = (nodes.groupBy("_node", (F.col("_id") % pairs).alias("pair")).agg(F.countDistinct("_id").alias("n"))
+           .filter("n = 2").select("pair").distinct().count())
+    assert met >= 0.999 * pairs
+
+
 @pytest.mark.parametrize("cells_log2", [8, 16])  # the small sketch estimates nearly all as repeated
 def test_repeats_match_a_plain_scan(spark, cells_log2):
     texts, seen = made_texts(2), set()
