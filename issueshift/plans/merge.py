@@ -182,7 +182,7 @@ def merge_trackers(source: Mapping[str, DataFrame], target: Mapping[str, DataFra
             continue
         rows, offset = source[spec.name], max_id(tgt(spec.name)) if spec.key else 0
         if spec.name in REPEATED:
-            rows = rows.dropDuplicates([spec.key])
+            rows = rows.dropDuplicates()
         if spec.name == "custom_field" and field_row is not None:
             offset = max(offset, int(field_row.first()["id"]))
         if spec.name == "custom_field_project":  # all links of a field now name one project

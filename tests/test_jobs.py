@@ -122,6 +122,19 @@ def test_merge_rewrites_every_key(spark, medium):
     assert t["bug"].filter("reporter_id != 0").join(users, "reporter_id", "left_anti").count() == 0
 
 
+def test_merge_copies_different_rows_that_share_an_id(spark, small):
+    src = dict(read_bug_tables(spark, small))
+    wanted = {}
+    for name in ("bugnote", "bug_history"):
+        rows, some = src[name], src[name].orderBy("id").limit(3)
+        wanted[name] = rows.distinct().count() + 6
+        src[name] = (rows.unionByName(some).unionByName(some.withColumn("bug_id", F.lit(0).cast("long")))
+                     .unionByName(some.withColumn("id", F.lit(None).cast("long"))))
+    tables = mrg.merge_trackers(src, catalog._merge_target(spark), mrg.MergeOptions(project="Merged")).tables
+    for name, n in wanted.items():
+        assert [tables[name].count(), tables[name].select("id").distinct().count()] == [n, n]
+
+
 def test_ticket_quarantine(spark, tmp_path):
     location = str(tmp_path)
     tickets = table(spark, "ticket", [dict(id=1, summary="a"), dict(id=1, summary="b"), dict(id=2),
