@@ -78,7 +78,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def pack_documents(documents: DataFrame, tokenizer: bytes, window: int = 2048, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text", tokens_at_once: int = 1 << 24) -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", tokens_at_once: int = 1 << 22) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id`` and pack them into windows.
 
     One row per piece: ``id_col``, ``start`` (ids of its document before it), ``length``,
@@ -93,11 +93,11 @@ def pack_documents(documents: DataFrame, tokenizer: bytes, window: int = 2048, e
             for row, ids, bounds in json_encoder(tokenizer).encode(batch["_text"]):
                 held.append((batch["_id"].slice(row, len(bounds) - 1), *_with_end(ids, bounds, end_id)))
                 if sum(len(x[1]) for x in held) >= tokens_at_once:
-                    out, next_sequence = _packed(held, window, next_sequence)
-                    held = []
+                    (out, next_sequence), held = _packed(held, window, next_sequence), []
                     yield from out
         if held:
-            yield from _packed(held, window, next_sequence)[0]
+            out, held = _packed(held, window, next_sequence)[0], []
+            yield from out
 
     rows = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     kind = documents.schema[id_col].dataType.simpleString()
@@ -110,7 +110,8 @@ def _with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def _packed(held: list, window: int, first_sequence: int) -> tuple[list[pa.RecordBatch], int]:
+def _packed(held: list, window: int, first_sequence: int) -> tuple[Iterator[pa.RecordBatch], int]:
+    """The pieces of the texts held, in batches made as they are read, and the next sequence number."""
     keys = pa.concat_arrays([k for k, _, _ in held])
     ids = np.concatenate([i for _, i, _ in held])
     shift = np.cumsum([0, *(len(i) for _, i, _ in held[:-1])])
@@ -121,16 +122,18 @@ def _packed(held: list, window: int, first_sequence: int) -> tuple[list[pa.Recor
     start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * window
     length = np.minimum(tokens[doc] - start, window)
     sequence, offset, used = best_fit_decreasing(length, window)
-    out = []
-    for a in range(0, len(doc), 4096):  # bounds the size of a batch
-        d, s, n = doc[a:a + 4096], start[a:a + 4096], length[a:a + 4096]
-        begin = starts[d] + s
-        take = np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        ends = np.concatenate([[0], np.cumsum(n)]).astype(np.int32) * 4
-        values = pa.Array.from_buffers(pa.binary(), len(d), [
-            None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids[take], dtype="<u4"))])
-        out.append(pa.RecordBatch.from_arrays(
-            [keys.take(pa.array(d)), pa.array(s), pa.array(n), values, pa.array(tokens[d]),
-             pa.array(first_sequence + sequence[a:a + 4096]), pa.array(offset[a:a + 4096])],
-            ["_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]))
-    return out, first_sequence + used
+
+    def batches() -> Iterator[pa.RecordBatch]:
+        for a in range(0, len(doc), 1024):  # bounds the size of a batch
+            part = slice(a, a + 1024)
+            d, s, n = doc[part], start[part], length[part]
+            take = np.repeat(starts[d] + s - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            ends = np.concatenate([[0], np.cumsum(n)]).astype(np.int32) * 4
+            values = pa.Array.from_buffers(pa.binary(), len(d), [
+                None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids[take], dtype="<u4"))])
+            yield pa.RecordBatch.from_arrays(
+                [keys.take(pa.array(d)), pa.array(s), pa.array(n), values, pa.array(tokens[d]),
+                 pa.array(first_sequence + sequence[part]), pa.array(offset[part])],
+                ["_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+
+    return batches(), first_sequence + used

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize, shared_folder
-from . import languages, mixing, near_duplicates, neighbours, packing, quality, repeats, sharding, token_counts, token_files
+from . import (collocations, languages, mixing, near_duplicates, neighbours, packing, quality, repeats, secrets, sharding,
+               token_counts, token_files, whitening)
 from .encoding import tokenizer_file
 
 
@@ -95,3 +96,37 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     table = languages.fit_languages(documents, ~held_out)
     found = languages.identify_languages(documents, table)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, location: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens: counts by form, and all places."""
+    found = secrets.find_secrets(read(spark, location, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_form = F.filter("secrets", lambda s: s["kind"] != "value")
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(listed(by_form), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def frequent_phrases(spark: SparkSession, location: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(read(spark, location, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Embeddings on their first eight principal components, each scaled to variance one.
+
+    Entries are fitted as whole steps of 1/1024, so that sums over any number of rows are exact.
+    """
+    def step(entry: Column) -> Column:
+        entry = entry.cast("double")
+        return F.when(~F.isnan(entry) & (F.abs(entry) < float("inf")), F.floor(entry * 1024) + 100000)
+
+    vectors = read(spark, location, "embeddings").select("vec_id", F.transform("embedding", step).alias("embedding"))
+    whitened = whitening.whiten(vectors)
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))

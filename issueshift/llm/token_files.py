@@ -112,7 +112,7 @@ def _file_system(folder: str):
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: bytes, end_id: int = 0, id_col: str = "doc_id",
-                      text_col: str = "text", ids_per_file: int = 1 << 24) -> DataFrame:
+                      text_col: str = "text", ids_per_file: int = 1 << 23) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id``, and write them in ascending key order.
 
     ``folder`` must be one that every executor reaches.  Documents are range-partitioned on
