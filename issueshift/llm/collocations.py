@@ -5,7 +5,7 @@ corpus holds.  Candidates are narrowed first, level by level.  A phrase is never
 phrase inside it (the Apriori rule), and never more frequent than the cell of a hashed count that it
 falls into.  What both leave is a superset of the frequent phrases.  It goes into double-array tries,
 which are broadcast, a bounded number of phrases at a time.  Each task then walks the trie from all
-places of its texts at once, one word after the other, and counts how often each state is reached; the
+places of its texts at once, one word after the other, and counts the phrases that it arrives at; the
 tasks' counts add up to exact ones.
 """
 
@@ -27,8 +27,8 @@ from .words import Spaces, Words, mix, span_codes, words
 BREAKS = b".,;:!?\n\v\f\r"
 SPACES = b" \t"
 SLICE_LOG2 = 20
-#: Rows that a task gathers before it hands them on.
-HELD_ROWS = 1 << 20
+#: Phrases that a task remembers, so as not to hand them on twice.
+HELD_KEYS = 1 << 21
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,7 +88,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
                      word.cast(pa.string()), pa.array(n)], ["lang", "code", "word", "n"])
 
     counts = texts.mapInArrow(count, "lang string, code long, word string, n long")
-    return counts.groupBy("lang", "code").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
+    return counts.groupBy("lang", "code", "word").agg(F.sum("n").alias("n"))
 
 
 def _cells(codes: np.ndarray, cells_log2: int) -> np.ndarray:
@@ -152,25 +152,24 @@ def candidate_phrases(texts: DataFrame, longest: int, bitmaps: list[np.ndarray],
     shared = texts.sparkSession.sparkContext.broadcast(bitmaps)
     names = [f"c{k + 1}" for k in range(longest)]
 
-    def rows(found: dict[int, np.ndarray], size: int) -> pa.RecordBatch:
-        columns = found[size]
+    def rows(phrases: np.ndarray) -> pa.RecordBatch:
+        size = phrases.shape[1]
         return pa.RecordBatch.from_arrays(
-            [pa.array(columns[:, k].view(np.int64)) if k < size else pa.nulls(len(columns), pa.int64()) for k in range(longest)], names)
+            [pa.array(np.ascontiguousarray(phrases[:, k]).view(np.int64)) if k < size else pa.nulls(len(phrases), pa.int64())
+             for k in range(longest)], names)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {size: np.zeros((0, size), dtype=np.uint64) for size in range(2, longest + 1)}
+        keys = {size: np.zeros(0, dtype=np.uint64) for size in range(2, longest + 1)}  # of phrases handed on
         for batch in batches:
             for found in places(batch):
-                for size in held:
+                for size, known in keys.items():
                     at = _likely(found, size, shared.value[:size - 1], cells_log2)
-                    _, first = np.unique(found.phrase(at, size), return_index=True)
-                    new = np.stack([np.ascontiguousarray(found.codes[at[first] + k]) for k in range(size)], axis=1)
-                    held[size] = np.unique(np.concatenate([held[size], new]), axis=0)
-                    if len(held[size]) >= HELD_ROWS:
-                        yield rows(held, size)
-                        held[size] = held[size][:0]
-        for size in held:
-            yield rows(held, size)
+                    key, first = np.unique(found.phrase(at, size), return_index=True)
+                    place = np.searchsorted(known, key)
+                    new = known[np.minimum(place, len(known) - 1)] != key if len(known) else np.ones(len(key), bool)
+                    yield rows(np.stack([found.codes[at[first[new]] + k] for k in range(size)], axis=1))
+                    known = np.insert(known, place[new], key[new])
+                    keys[size] = known if len(known) < HELD_KEYS else known[:0]  # forgetting costs repeats only
 
     return texts.mapInArrow(collect, ", ".join(f"{c} long" for c in names)).distinct()
 
@@ -179,13 +178,13 @@ def candidate_phrases(texts: DataFrame, longest: int, bitmaps: list[np.ndarray],
 class PhraseTrie:
     """A trie of phrases of one size whose words are numbered; a number is ``digits`` bytes."""
     phrases: np.ndarray  # word codes, one phrase a row
-    final: np.ndarray    # the state that each phrase ends in
+    final: np.ndarray    # the state that each phrase ends in, rising
     codes: np.ndarray    # all words, sorted; a word's number is its place here
     digits: int
     trie: Trie
 
-    def count(self, found: Places) -> np.ndarray:
-        """How often each state is the last of a phrase."""
+    def count(self, found: Places) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``phrases`` that occur, and how often each does."""
         size = self.phrases.shape[1]
         number = np.minimum(np.searchsorted(self.codes, found.codes), len(self.codes) - 1)
         number[self.codes[number] != found.codes] = -1
@@ -197,7 +196,8 @@ class PhraseTrie:
             for digit in reversed(range(self.digits)):
                 states = self.trie.step(states, number[at + k] >> (8 * digit) & (SYMBOLS - 1))
                 at, states = at[states >= 0], states[states >= 0]
-        return np.bincount(states, minlength=len(self.trie.base))
+        met, n = np.unique(states, return_counts=True)
+        return np.searchsorted(self.final, met), n
 
 
 def phrase_trie(phrases: np.ndarray) -> PhraseTrie:
@@ -208,9 +208,8 @@ def phrase_trie(phrases: np.ndarray) -> PhraseTrie:
                      for k in range(phrases.shape[1]) for digit in reversed(range(digits))], axis=1)
     order = np.lexsort(keys.T[::-1])
     trie, states = build_trie(keys[order].astype(np.uint8))
-    final = np.empty(len(phrases), dtype=np.int64)
-    final[order] = states[:, -1]
-    return PhraseTrie(phrases, final, codes, digits, trie)
+    by_state = np.argsort(states[:, -1])
+    return PhraseTrie(phrases[order[by_state]], states[by_state, -1], codes, digits, trie)
 
 
 def count_phrases(texts: DataFrame, candidates: DataFrame, phrases_at_once: int) -> DataFrame:
@@ -235,13 +234,13 @@ def count_phrases(texts: DataFrame, candidates: DataFrame, phrases_at_once: int)
 
 def _counted(texts: DataFrame, tries) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = [np.zeros(len(t.trie.base), dtype=np.int64) for t in tries.value]
+        totals = [np.zeros(len(t.phrases), dtype=np.int64) for t in tries.value]
         for batch in batches:
             for found in places(batch):
-                for total, trie in zip(reached, tries.value):
-                    total += trie.count(found)
-        for total, trie in zip(reached, tries.value):
-            n = total[trie.final]
+                for total, trie in zip(totals, tries.value):
+                    which, n = trie.count(found)
+                    total[which] += n
+        for n, trie in zip(totals, tries.value):
             codes, size = trie.phrases[n > 0], trie.phrases.shape[1]
             for a in range(0, len(codes), 1 << 16):
                 part = codes[a:a + (1 << 16)]

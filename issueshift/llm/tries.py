@@ -11,6 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 
 SYMBOLS = 256
+#: More successors than this get a range of slots to themselves.
+CROWDED = 32
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,8 @@ def build_trie(keys: np.ndarray) -> tuple[Trie, np.ndarray]:
     """A trie of the distinct rows of ``keys`` (bytes; rows sorted, all of one length) and the state
     after each prefix of each row: column i after i + 1 symbols.  The root is state 0.
 
-    Rows may share prefixes.  Successors of all states with many of them get a range of their own; the
-    others are put into gaps, tried at random for all states at a time.
+    Rows may share prefixes.  States with many successors get a range of their own; those of the others
+    are put into gaps, most successors first, tried at random for all states at a time.
     """
     rows, depth = keys.shape
     node = np.zeros((rows, depth + 1), dtype=np.int64)  # number of the state after each prefix
@@ -50,7 +52,7 @@ def build_trie(keys: np.ndarray) -> tuple[Trie, np.ndarray]:
     degree = np.bincount(parent[1:], minlength=nodes)
     first = np.cumsum(degree) - degree
     base = np.zeros(nodes, dtype=np.int64)
-    crowded = np.flatnonzero(degree > 8)
+    crowded = np.flatnonzero(degree > CROWDED)
     base[crowded] = 1 + SYMBOLS * np.arange(len(crowded))
     used = np.zeros(1 + SYMBOLS * (len(crowded) + 2) + 3 * nodes, dtype=bool)
     used[0] = True
@@ -64,16 +66,19 @@ def build_trie(keys: np.ndarray) -> tuple[Trie, np.ndarray]:
 
     used[slots(crowded)[0]] = True
     random = np.random.default_rng(0)
-    waiting = np.flatnonzero((degree > 0) & (degree <= 8))
-    while len(waiting):
-        base[waiting] = random.integers(1, len(used) - SYMBOLS, len(waiting))
-        wanted, owner = slots(waiting)
-        claims, claim = np.unique(wanted, return_index=True)
-        lost = np.ones(len(wanted), dtype=bool)
-        lost[claim] = used[claims]
-        fits = np.bincount(owner, weights=lost, minlength=len(waiting)) == 0
-        used[wanted[fits[owner]]] = True
-        waiting = waiting[~fits]
+    most = CROWDED
+    while most:
+        waiting = np.flatnonzero((degree > most // 2) & (degree <= most))
+        while len(waiting):
+            base[waiting] = random.integers(1, len(used) - SYMBOLS, len(waiting))
+            wanted, owner = slots(waiting)
+            claims, claim = np.unique(wanted, return_index=True)
+            lost = np.ones(len(wanted), dtype=bool)
+            lost[claim] = used[claims]
+            fits = np.bincount(owner, weights=lost, minlength=len(waiting)) == 0
+            used[wanted[fits[owner]]] = True
+            waiting = waiting[~fits]
+        most //= 2
     slot = np.zeros(nodes, dtype=np.int64)
     slot[1:] = base[parent[1:]] + symbol[1:]
     trie = Trie(np.zeros(len(used) + SYMBOLS, dtype=np.int32), np.full(len(used) + SYMBOLS, -1, dtype=np.int32))
