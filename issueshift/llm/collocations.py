@@ -27,8 +27,10 @@ from .words import Spaces, Words, mix, span_codes, words
 BREAKS = b".,;:!?\n\v\f\r"
 SPACES = b" \t"
 SLICE_LOG2 = 20
-#: Phrases that a task remembers, so as not to hand them on twice.
-HELD_KEYS = 1 << 21
+#: Phrases that a task gathers before it hands them on.
+HELD_PHRASES = 1 << 20
+#: Phrases travel in this many slices (a power of two).
+PHRASE_SLICES_LOG2 = 8
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -147,31 +149,58 @@ def frequent_cells(texts: DataFrame, size: int, least: int, smaller: list[np.nda
     return out
 
 
+def _slices(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Runs of sorted keys by their leading bits: the same phrases of all tasks meet in one of them."""
+    edges = np.searchsorted(keys, np.arange(1, 1 << PHRASE_SLICES_LOG2, dtype=np.uint64) << np.uint64(64 - PHRASE_SLICES_LOG2))
+    for number, (start, end) in enumerate(zip([0, *edges.tolist()], [*edges.tolist(), len(keys)])):
+        if end > start:
+            yield number, slice(start, end)
+
+
 def candidate_phrases(texts: DataFrame, longest: int, bitmaps: list[np.ndarray], cells_log2: int) -> DataFrame:
-    """``c1 .. c<longest>``: word codes of the distinct phrases that the bitmaps leave (null past the end)."""
+    """``codes``: the words of each distinct phrase that the bitmaps leave."""
     shared = texts.sparkSession.sparkContext.broadcast(bitmaps)
-    names = [f"c{k + 1}" for k in range(longest)]
 
-    def rows(phrases: np.ndarray) -> pa.RecordBatch:
-        size = phrases.shape[1]
+    def packed(size: int, keys: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+        parts = list(_slices(keys))
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.ascontiguousarray(phrases[:, k]).view(np.int64)) if k < size else pa.nulls(len(phrases), pa.int64())
-             for k in range(longest)], names)
+            [pa.array(np.full(len(parts), size, dtype=np.int32)), pa.array([n for n, _ in parts], pa.int32()),
+             pa.array([codes[part].tobytes() for _, part in parts], pa.binary())], ["size", "slice", "phrases"])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = {size: np.zeros(0, dtype=np.uint64) for size in range(2, longest + 1)}  # of phrases handed on
+        held = {size: (np.zeros(0, np.uint64), np.zeros((0, size), np.uint64)) for size in range(2, longest + 1)}
         for batch in batches:
             for found in places(batch):
-                for size, known in keys.items():
+                for size, (keys, codes) in held.items():
                     at = _likely(found, size, shared.value[:size - 1], cells_log2)
                     key, first = np.unique(found.phrase(at, size), return_index=True)
-                    place = np.searchsorted(known, key)
-                    new = known[np.minimum(place, len(known) - 1)] != key if len(known) else np.ones(len(key), bool)
-                    yield rows(np.stack([found.codes[at[first[new]] + k] for k in range(size)], axis=1))
-                    known = np.insert(known, place[new], key[new])
-                    keys[size] = known if len(known) < HELD_KEYS else known[:0]  # forgetting costs repeats only
+                    place = np.searchsorted(keys, key)
+                    new = keys[np.minimum(place, len(keys) - 1)] != key if len(keys) else np.ones(len(key), bool)
+                    words_ = np.stack([found.codes[at[first[new]] + k] for k in range(size)], axis=1)
+                    keys, codes = np.insert(keys, place[new], key[new]), np.insert(codes, place[new], words_, axis=0)
+                    if len(keys) >= HELD_PHRASES:
+                        yield packed(size, keys, codes)
+                        keys, codes = keys[:0], codes[:0]
+                    held[size] = keys, codes
+        for size, (keys, codes) in held.items():
+            yield packed(size, keys, codes)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases = None
+        for batch in batches:
+            size = batch["size"][0].as_py()
+            found = [np.frombuffer(part.as_py(), dtype=np.uint64).reshape(-1, size) for part in batch["phrases"]]
+            phrases = np.unique(np.concatenate(found if phrases is None else [phrases, *found]), axis=0)
+        yield _phrase_rows(phrases)
+
+    return (texts.mapInArrow(collect, "size int, slice int, phrases binary").groupBy("size", "slice")
+            .applyInArrow(merge, "codes array<long>"))
 
-    return texts.mapInArrow(collect, ", ".join(f"{c} long" for c in names)).distinct()
+
+def _phrase_rows(phrases: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    ends = pa.array(np.arange(len(phrases) + 1, dtype=np.int32) * phrases.shape[1])
+    codes = pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(phrases).ravel().view(np.int64)))
+    return pa.RecordBatch.from_arrays([codes, *map(pa.array, columns.values())], ["codes", *columns])
 
 
 @dataclass(frozen=True)
@@ -213,7 +242,7 @@ def phrase_trie(phrases: np.ndarray) -> PhraseTrie:
 
 
 def count_phrases(texts: DataFrame, candidates: DataFrame, phrases_at_once: int) -> DataFrame:
-    """``codes, n`` for the candidates that occur, counted exactly.
+    """``codes, n`` for all candidates, counted exactly.
 
     One pass over the texts counts up to about ``phrases_at_once`` phrases of each size, which bounds
     what is broadcast.
@@ -229,10 +258,13 @@ def count_phrases(texts: DataFrame, candidates: DataFrame, phrases_at_once: int)
             if len(codes):
                 tries.append(phrase_trie(codes.flatten().to_numpy().view(np.uint64).reshape(-1, size)))
         total = total.unionByName(_counted(texts, spark.sparkContext.broadcast(tries)))
-    return total.groupBy("codes").agg(F.sum("n").alias("n"))
+    return total
 
 
 def _counted(texts: DataFrame, tries) -> DataFrame:
+    """Each task counts all phrases of the tries; its counts travel as slices of one array per trie."""
+    step = 1 << 14
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros(len(t.phrases), dtype=np.int64) for t in tries.value]
         for batch in batches:
@@ -240,15 +272,22 @@ def _counted(texts: DataFrame, tries) -> DataFrame:
                 for total, trie in zip(totals, tries.value):
                     which, n = trie.count(found)
                     total[which] += n
-        for n, trie in zip(totals, tries.value):
-            codes, size = trie.phrases[n > 0], trie.phrases.shape[1]
-            for a in range(0, len(codes), 1 << 16):
-                part = codes[a:a + (1 << 16)]
-                offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * size)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(offsets, pa.array(part.ravel().view(np.int64))), pa.array(n[n > 0][a:a + (1 << 16)])],
-                    ["codes", "n"])
-    return texts.mapInArrow(count, "codes array<long>, n long")
+        for number, total in enumerate(totals):
+            starts = range(0, len(total), step)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(starts), number, dtype=np.int32)), pa.array(list(starts), pa.int32()),
+                 pa.array([total[a:a + step].tobytes() for a in starts], pa.binary())], ["trie", "start", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, key = 0, None
+        for batch in batches:
+            key = (batch["trie"][0].as_py(), batch["start"][0].as_py())
+            for part in batch["counts"]:
+                total = total + np.frombuffer(part.as_py(), dtype=np.int64)
+        yield _phrase_rows(tries.value[key[0]].phrases[key[1]:key[1] + step], n=total)
+
+    return (texts.mapInArrow(count, "trie int, start int, counts binary").groupBy("trie", "start")
+            .applyInArrow(add, "codes array<long>, n long"))
 
 
 def score_phrases(phrases: DataFrame, parts: DataFrame) -> DataFrame:
@@ -300,8 +339,7 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, top: i
     bitmaps: list[np.ndarray] = []
     for length in range(2, longest + 1):
         bitmaps.append(frequent_cells(texts, length, least, bitmaps, cells_log2))
-    candidates = materialize(candidate_phrases(texts, longest, bitmaps, cells_log2)
-                             .select(F.array_compact(F.array(*[f"c{k + 1}" for k in range(longest)])).alias("codes")))
+    candidates = materialize(candidate_phrases(texts, longest, bitmaps, cells_log2))
     phrases = materialize(count_phrases(texts, candidates, phrases_at_once).filter(F.col("n") >= least))
 
     frequent = words_found.filter(F.col("n") >= least)
