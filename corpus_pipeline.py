@@ -20,7 +20,10 @@ from issueshift.session import materialize, shared_folder, temporary_tables
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop documents that the rules learned from the table ``labels`` reject, whatever their length."""
+    """Drop documents that the rules learned from the table ``labels`` reject, whatever their length.
+
+    Documents without an id cannot be told apart, so they all stay.
+    """
     counts = materialize(quality.text_statistics(docs))
     labels = spark.read.parquet(f"{location}/labels.parquet").select("doc_id", "quality")
     rules = quality.fit_rules(counts.join(labels, "doc_id"), F.col("quality") == 1)
@@ -36,8 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Cut passages of 20 words or more that also start earlier; drop documents of which nothing stays."""
-    cut = repeats.remove_repeats(docs)
-    return cut.filter("n_removed = 0 or n_removed < n_words").select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"])  # in one column, so that no name can clash
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", others.alias("others")))
+    cut = cut.filter("n_removed = 0 or n_removed < n_words")
+    return cut.select(*["text" if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -45,10 +50,9 @@ def mix(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
     The result is stored in mixed order, so that each part of it holds all sources.
     """
-    uses = materialize(mixing.mix_sources(docs).groupBy("doc_id", F.col("pass").alias("_pass"))
-                       .agg(F.min("block").alias("_block"), F.min("place").alias("_place")))
-    return (lookup(docs, uses, "doc_id", "left").repartition("_block").sortWithinPartitions("_block", "_place")
-            .select(*docs.columns))
+    uses = materialize(mixing.mix_sources(docs).groupBy("doc_id", "pass").agg(F.min("block").alias("block"), F.min("place").alias("place")))
+    rows = docs.select("doc_id", F.struct("*").alias("document"))
+    return lookup(rows, uses, "doc_id", "left").repartition("block").sortWithinPartitions("block", "place").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
