@@ -14,7 +14,8 @@ from ..functions.times import micros_to_seconds
 from .identity import user_id_of
 
 
-def _encoders(force_feature_severity: bool = False) -> dict[str, Column]:
+def label_encoders(force_feature_severity: bool = False) -> dict[str, Column]:
+    """Bug code of each coded ticket column; null where the label has none."""
     encoders = {
         "status": encode_label(vocab.STATUS_CODES, F.col("status")),
         "resolution": F.when(F.col("resolution").isNull() | (F.col("resolution") == ""),
@@ -46,7 +47,7 @@ def encode_enums(tickets: DataFrame, force_feature_severity: bool = False) -> tu
     is rejected (``source_id, detail``).  ``force_feature_severity`` gives feature tickets
     severity 10 without looking up (or rejecting) their severity label.
     """
-    enc = _encoders(force_feature_severity)
+    enc = label_encoders(force_feature_severity)
     coded = tickets.select("*", *[c.alias(f"_enc_{n}") for n, c in enc.items()])
     flags = [F.when(F.col(f"_enc_{n}").isNull(), F.lit(n)) for n in enc]
     coded = coded.withColumn("_unknown", F.concat_ws(",", *flags))
@@ -64,7 +65,7 @@ def rejected_labels(tickets: DataFrame) -> DataFrame:
     ``table, ticket, time, field, kind, detail``; ``detail`` is the label as stored.
     """
     labels = F.array(*[F.when(code.isNull(), F.struct(F.lit(name).alias("field"), F.col(name).alias("detail")))
-                       for name, code in _encoders(force_feature_severity=True).items()])
+                       for name, code in label_encoders(force_feature_severity=True).items()])
     found = tickets.select(F.col("id").alias("ticket"), F.inline(F.array_compact(labels)))
     return found.select(F.lit("ticket").alias("table"), "ticket", F.lit(None).cast("long").alias("time"),
                         "field", F.lit("unknown_label").alias("kind"), "detail")
@@ -77,12 +78,12 @@ def rejected_changes(changes: DataFrame, tickets: DataFrame) -> DataFrame:
     The first kind that fits: ``missing_ticket``, ``rejected_ticket``, or ``unknown_label`` when the
     old or new value has no code (``detail`` is that value, the old one if both).
     """
-    codes = _encoders(force_feature_severity=True).values()
+    codes = label_encoders(force_feature_severity=True).values()
     verdicts = tickets.select(F.col("id").alias("ticket"), F.array_contains(
         F.array(*[code.isNull() for code in codes]), True).alias("_rejected")) \
         .groupBy("ticket").agg(F.min("_rejected").alias("_rejected"))
     used = changes.filter((F.col("field") == "comment") | F.col("field").isin(list(vocab.ROUTED_FIELDS)))
-    unknown = {side: _route_value(F.col("field"), F.col(side)).isNull() for side in ("oldvalue", "newvalue")}
+    unknown = {side: encoded_value(F.col("field"), F.col(side)).isNull() for side in ("oldvalue", "newvalue")}
     kind = (F.when(F.col("_rejected").isNull(), "missing_ticket").when(F.col("_rejected"), "rejected_ticket")
             .when(unknown["oldvalue"] | unknown["newvalue"], "unknown_label"))
     detail = F.when(F.col("kind") == "unknown_label",
@@ -149,7 +150,7 @@ def split_comments(changes: DataFrame, tickets: DataFrame, bug_map: DataFrame, u
         note_id.cast("string").alias("history_old_value"), "ticket", "time")
 
 
-def _route_value(field: Column, value: Column) -> Column:
+def encoded_value(field: Column, value: Column) -> Column:
     """Encoded value of a routed field as text; NULL when a coded value does not map."""
     enc = {
         "resolution": F.when(value.isNull() | (value == ""), F.lit(vocab.RESOLUTION_DEFAULT))
@@ -180,8 +181,8 @@ def route_changes(changes: DataFrame, bug_map: DataFrame, user_map: DataFrame) -
         routed = routed.withColumn(f"_{side}_name", F.when(people, F.col(f"{side}value")))
         routed = user_id_of(routed, f"_{side}_name", user_map, f"_{side}_uid", row=("ticket", "time", "field"))
     routed = user_id_of(routed, "author", user_map, "user_id", row=("ticket", "time", "field"))
-    old = F.when(people, F.col("_old_uid").cast("string")).otherwise(_route_value(F.col("field"), F.col("oldvalue")))
-    new = F.when(people, F.col("_new_uid").cast("string")).otherwise(_route_value(F.col("field"), F.col("newvalue")))
+    old = F.when(people, F.col("_old_uid").cast("string")).otherwise(encoded_value(F.col("field"), F.col("oldvalue")))
+    new = F.when(people, F.col("_new_uid").cast("string")).otherwise(encoded_value(F.col("field"), F.col("newvalue")))
     routed = routed.withColumn("_old", old).withColumn("_new", new)
     bad = F.col("_old").isNull() | F.col("_new").isNull()
     rejected = routed.filter(bad).select(F.col("ticket").alias("source_id"),

@@ -27,9 +27,11 @@ from ..operators import history as hist
 from ..operators import identity as ident
 from ..operators import keys
 from ..operators import tickets as tix
+from ..operators import unknown
 from ..schemas import BUG_TABLES
 from ..session import shared_folder
 from ..sources import sinks
+from ..sources.loads import append_tables, finish_loads
 from ..sources.tables import load_bug_database as _load_bug_db
 from ..sources.tables import load_ticket_database as _load_ticket_db
 from ..sources.tables import read_table, split_links
@@ -44,6 +46,8 @@ IMPORT_PROJECT = "Helix"
 NEW_PROJECT = "Nimbus"
 COLLAPSED_PROJECT_ID = 100
 SELF_REFERENCE_OFFSET = 1_000_000
+# Reports count every change, comments that only repeat a note's link among them.
+REPORT_OPTIONS = exp.ExportOptions(drop_linked=False, unknown_codes="reject")
 LINK_TABLES = ("custom_field_project", "custom_field_string", "bug_tag", "bug_monitor", "bug_relationship",
                "bug_revision")
 RUN_TIME = 1_735_689_600            # 2025-01-01T00:00:00Z, the fixed "now" of project tags
@@ -106,6 +110,10 @@ def _export_source(spark, root):
                "bugnote_text", "bug_history", "bug_file", "project_version")
 
 
+def _export(spark, root) -> exp.ExportResult:
+    return exp.export_tickets(_export_source(spark, root), options=REPORT_OPTIONS)
+
+
 def shape_tickets(spark, root):
     """Base ticket rows of every exported bug, before the change log is replayed."""
     src = _export_source(spark, root)
@@ -116,7 +124,7 @@ def shape_tickets(spark, root):
 
 def export_ticket_rows(spark, root):
     """The export's final ticket table (all projects, empty target)."""
-    return exp.export_tickets(_export_source(spark, root)).ticket.select(*tix.TICKET_COLUMNS)
+    return _export(spark, root).ticket.select(*tix.TICKET_COLUMNS)
 
 
 def replay_changes(spark, root):
@@ -127,7 +135,7 @@ def replay_changes(spark, root):
 
 def export_change_log(spark, root):
     """The export's final ticket_change table."""
-    return exp.export_tickets(_export_source(spark, root)).ticket_change
+    return _export(spark, root).ticket_change
 
 
 def export_ticket_key_map(spark, root):
@@ -140,7 +148,7 @@ def export_ticket_key_map(spark, root):
 
 def export_sessions(spark, root):
     """Sessions of the users whom the written tickets, changes and components name, and their attributes."""
-    result = exp.export_tickets(_export_source(spark, root))
+    result = _export(spark, root)
     none = F.lit(None).cast("string")
     sessions = result.session.select(F.lit("session").alias("table"), "sid", "authenticated", "last_visit",
                                      none.alias("name"), none.alias("value"))
@@ -151,24 +159,24 @@ def export_sessions(spark, root):
 
 def export_attachments(spark, root):
     """Writes the exported blobs under a fresh shared folder and returns their attachment rows."""
-    result = exp.export_tickets(_export_source(spark, root))
+    result = _export(spark, root)
     written, _ = exp.write_attachments(result, scratch(spark, "files"))
     return written.select(*exp.ATTACHMENT_COLUMNS, "path")
 
 
 def attachment_metadata(spark, root):
-    result = exp.export_tickets(_export_source(spark, root))
+    result = _export(spark, root)
     return result.attachments.select(*exp.ATTACHMENT_COLUMNS)
 
 
 def attachment_paths(spark, root):
-    result = exp.export_tickets(_export_source(spark, root))
+    result = _export(spark, root)
     return att.stored_file_paths(result.source["bug_file"], result.ticket_map)
 
 
 def export_tickets(spark, root):
     """Whole export: row count of every table the job writes (files and audit included)."""
-    result = exp.export_tickets(_export_source(spark, root))
+    result = _export(spark, root)
     written, failed = exp.write_attachments(result, scratch(spark, "files"))
     tables = {"ticket": result.ticket, "ticket_change": result.ticket_change,
               "attachment": written, "component": result.component, "version": result.version,
@@ -189,14 +197,14 @@ def _row_counts(spark, tables: dict) -> DataFrame:
 
 def migration_totals(spark, root):
     src = _export_source(spark, root)
-    result = exp.export_tickets(src)
+    result = exp.export_tickets(src, options=REPORT_OPTIONS)
     written, _ = exp.write_attachments(result, scratch(spark, "files"))
     return exp.migration_totals(result, written)
 
 
 def migration_audit(spark, root):
     src = _export_source(spark, root)
-    result = exp.export_tickets(src)
+    result = exp.export_tickets(src, options=REPORT_OPTIONS)
     _, failed = exp.write_attachments(result, scratch(spark, "files"))
     return result.audit.unionByName(failed)
 
@@ -592,7 +600,7 @@ def import_into_target(spark, root):
     """A whole import appended to a stored bug database: rows of each table before and after."""
     location, before = _stored_copy(spark, root, "project", "account", "category", "bug", "bug_text", "bugnote",
                                     "bugnote_text", "bug_history", "tag", "bug_tag")
-    imp.run_import(spark, root, location, imp.ImportOptions(project=IMPORT_PROJECT), quarantine=False)
+    imp.run_import(spark, root, location, imp.ImportOptions(project=IMPORT_PROJECT, unknown_labels="reject"), quarantine=False)
     return spark.createDataFrame([(n, rows, after - rows, after) for n, rows, after in _growth(spark, location, before)],
                                  "table string, rows_before long, rows_added long, rows_after long")
 
@@ -712,6 +720,14 @@ def load_ticket_database(spark, root):
     return findings
 
 
+def unknown_codes(spark, root):
+    """Codes that an export, and labels that an import, has no counterpart for, with their rows."""
+    exported = unknown.unknown_export_codes(_db(spark, root, "bug", "project", "category", "bug_history"))
+    imported = unknown.unknown_import_labels(_import_source(spark, root))
+    return (exported.select(F.lit("export").alias("job"), "*")
+            .unionByName(imported.select(F.lit("import").alias("job"), "*")))
+
+
 def orphan_references(spark, root):
     return audit_ops.orphan_references(_db(spark, root, "bug", "bugnote", "bug_history", "bug_file",
                                            "category", "bug_text", "bugnote_text", "account"))
@@ -785,7 +801,7 @@ def roundtrip_export_import(spark, root):
     One row per (field, before, after) with the number of bugs showing that change.
     """
     src = _export_source(spark, root)
-    result = exp.export_tickets(src)
+    result = exp.export_tickets(src, options=REPORT_OPTIONS)
     tickets = result.ticket
     encoded, _ = imp.accepted_tickets(tickets)
     bug = src["bug"].join(result.ticket_map, F.col("id") == F.col("old_id")).select(
@@ -805,23 +821,31 @@ def roundtrip_export_import(spark, root):
     return out
 
 
+class _Stopped(Exception):
+    """Raised on purpose while rows move into their tables."""
+
+
 def rerun_after_stop(spark, root):
-    """Restart check: a run that stopped after writing part of its tables is redone into a
-    fresh folder, and every table of the rerun is compared with an uninterrupted run.
+    """Restart check: an export that stopped with part of its tables written is taken up again, and
+    every table is compared with that of an uninterrupted run.
 
     One row per written table: ``table, rows, same`` (same = identical multisets of rows).
     """
-    src = _export_source(spark, root)
-    complete = scratch(spark, "complete")
-    exp.write_export(exp.export_tickets(src), complete, scratch(spark, "files"))
-    stopped = exp.export_tickets(src)
-    sinks.write_tables({"enum": stopped.enum, "component": stopped.component}, scratch(spark, "stopped"))
-    rerun = scratch(spark, "rerun")
-    exp.write_export(exp.export_tickets(src), rerun, scratch(spark, "files"))
+    complete, stopped = scratch(spark, "complete"), scratch(spark, "stopped")
+    exp.write_export(_export(spark, root), complete, scratch(spark, "files"))
+
+    def stop(table: str, _: str) -> None:
+        if table == "ticket":
+            raise _Stopped
+
+    try:
+        append_tables(exp.export_rows(_export(spark, root), scratch(spark, "files")), stopped, progress=stop)
+    except _Stopped:
+        finish_loads(spark, stopped)
     rows = []
     for name in exp.EXPORT_TABLES:
         a = spark.read.parquet(f"{complete}/{name}.parquet")
-        b = spark.read.parquet(f"{rerun}/{name}.parquet")
+        b = spark.read.parquet(f"{stopped}/{name}.parquet")
         same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
         rows.append((name, a.count(), same))
     return spark.createDataFrame(rows, "table string, rows long, same boolean")

@@ -31,7 +31,12 @@ from ..operators import history as hist
 from ..operators.attachments import attachment_rows
 from ..operators.keys import key_map, max_id
 from ..operators.tickets import decode_enums, filter_projects, join_bug_category, shape_tickets
-from ..sources.sinks import sink_attachment_files
+from ..operators.unknown import refuse_unknown, unknown_export_codes
+from ..schemas import TICKET_ISSUE_TABLES, TICKET_TABLES
+from ..session import materialize, temporary_tables
+from ..sources.loads import Progress, append_tables, finish_loads
+from ..sources.sinks import sink_attachment_files, write_tables
+from ..sources.tables import existing_tables, load_bug_database, read_ticket_tables, table_path
 
 
 @dataclass(frozen=True)
@@ -43,17 +48,20 @@ class ExportOptions:
     ignore_version: leave the ticket version empty (the milestone fallback still uses it).
     preformat: wrap descriptions and note comments in preformatted wiki blocks.
     link_changesets: append changeset links to notes written within 2 s of the event.
-    drop_linked: leave out changeset comments that a note of the same second links already.
+    drop_linked: leave out changeset comments that a note of the same second links already (on by default).
     adjust_times: move changes of one ticket and field that share a second; otherwise keep the
         first and reject the others.
+    unknown_codes: ``error`` stops before anything is written if codes have no ticket label; ``reject``
+        leaves such bugs and changes out and lists them in the audit.
     """
     products: tuple[str, ...] = ()
     append: bool = False
     ignore_version: bool = False
     preformat: bool = False
     link_changesets: bool = True
-    drop_linked: bool = False
+    drop_linked: bool = True
     adjust_times: bool = True
+    unknown_codes: str = "error"
 
 
 def exported_bugs(source: Mapping[str, DataFrame], products=()) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -247,7 +255,6 @@ ATTACHMENT_COLUMNS = ("type", "id", "filename", "size", "time", "description", "
 
 def write_attachments(result: ExportResult, files_root: str) -> tuple[DataFrame, DataFrame]:
     """Write the blobs and return ``(attachment rows that were written, failure audit rows)``."""
-    from ..session import materialize
     manifest = materialize(sink_attachment_files(
         result.attachments.select(F.col("file_id").alias("id"), "path", "content"), files_root))
     written = result.attachments.drop("content").join(
@@ -280,70 +287,75 @@ EXPORT_TABLES = ("enum", "component", "version", "milestone", "ticket", "ticket_
                  "attachment", "session", "session_attribute", "audit")
 
 
-def write_export(result: ExportResult, target_location: str, files_root: str,
-                 fmt: str = "parquet") -> None:
-    """Write the blobs, then every ticket-database table (dimensions first) and the audit.
+#: Lists of names that tickets choose from; an export fills them.
+LIST_TABLES = ("enum", "component", "version", "milestone")
+
+
+def export_rows(result: ExportResult, files_root: str, target: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Write the blobs, and return the rows of every ticket-database table (lists first) and the audit.
 
-    Tables are written with ``errorifexists``: a stopped run is redone into a fresh
-    location rather than patched, which gives exactly the tables of one whole run.
+    List entries that ``target`` holds already, by their names, are left out.
     """
-    from ..session import materialize
-    from ..sources.sinks import write_tables
     written, failed = write_attachments(result, files_root)
-    written = materialize(written)
-    tables = {
-        "enum": result.enum, "component": result.component, "version": result.version,
-        "milestone": result.milestone, "ticket": result.ticket,
-        "ticket_change": result.ticket_change,
-        "attachment": written.select(*ATTACHMENT_COLUMNS),
-        "session": result.session, "session_attribute": result.session_attribute,
-        "audit": result.audit.unionByName(failed),
-    }
-    write_tables(tables, target_location, fmt)
+
+    def missing(name: str, rows: DataFrame) -> DataFrame:
+        keys = ["type", "name"] if name == "enum" else ["name"]
+        if not target or name not in target:
+            return rows
+        return rows.join(target[name].select(*keys), keys, "left_anti").select(*rows.columns)
+
+    return {**{name: missing(name, getattr(result, name)) for name in LIST_TABLES},
+            "ticket": result.ticket, "ticket_change": result.ticket_change,
+            "attachment": written.select(*ATTACHMENT_COLUMNS),
+            "session": result.session, "session_attribute": result.session_attribute,
+            "audit": result.audit.unionByName(failed)}
+
+
+def write_export(result: ExportResult, target_location: str, files_root: str,
+                 fmt: str = "parquet") -> None:
+    """Write the blobs and every table to a location that holds none of them yet."""
+    write_tables(export_rows(result, files_root), target_location, fmt)
 
 
 def run_export(spark: SparkSession, source_location: str, target_location: str, files_root: str,
-               options: ExportOptions = ExportOptions(), fmt: str = "parquet") -> ExportResult:
-    """Read a bug database, export it and write the ticket database, files and audit.
+               options: ExportOptions = ExportOptions(), fmt: str = "parquet",
+               progress: Progress | None = None) -> ExportResult | None:
+    """Read a bug database, export it and add it to a ticket database, with its files and audit.
 
-    Tickets that the target holds already are counted before anything is written: without
-    ``append`` they stop the job.  With it, new rows follow the stored ones, and components,
-    versions, milestones, enum values and sessions are added where they are missing.
+    Before anything is written, codes without a ticket label stop the job (``unknown_codes``), and so do
+    tickets that the target holds already, unless ``append`` is set.  New rows follow the stored ones;
+    components, versions, milestones, enum values and sessions are added where they are missing.
 
     Source rows without a key, or whose key stands on different rows, are left out and listed in
     the table ``quarantine`` of the target; exact copies count once.
+
+    If an earlier run of the same export stopped while its rows moved into the tables, this one moves
+    the rest and returns None.  Loads of other jobs that stopped there are completed first.
     """
-    from ..schemas import TICKET_TABLES
-    from ..sources.sinks import append_tables
-    from ..sources.tables import existing_tables, load_bug_database, read_ticket_tables
-    source, quarantined = load_bug_database(spark, source_location, fmt)
-    stored = existing_tables(spark, target_location, TICKET_TABLES, fmt)
-    target = read_ticket_tables(spark, target_location, stored, fmt)
-    result = export_tickets(source, target, options)
-    if target:
-        append_export(result, target, target_location, files_root, fmt)
-    else:
-        write_export(result, target_location, files_root, fmt)
-    append_tables({"quarantine": quarantined}, target_location, fmt)
+    job = f"export {source_location} {options}"
+    if job in finish_loads(spark, target_location, fmt, progress):
+        return None
+    with temporary_tables(spark):
+        source, quarantined = load_bug_database(spark, source_location, fmt)
+        if options.unknown_codes == "error":
+            refuse_unknown(unknown_export_codes(source, options.products))
+        stored = existing_tables(spark, target_location, TICKET_TABLES, fmt)
+        target = read_ticket_tables(spark, target_location, stored, fmt)
+        result = export_tickets(source, target, options)
+        rows = export_rows(result, files_root, target)
+        append_tables({**rows, "quarantine": quarantined}, target_location, fmt, job, progress)
     return result
 
 
-def append_export(result: ExportResult, target: Mapping[str, DataFrame], target_location: str, files_root: str,
-                  fmt: str = "parquet") -> None:
-    """Append an export to a stored ticket database; dimension rows are matched by their names."""
-    from ..sources.sinks import append_tables
-    written, failed = write_attachments(result, files_root)
+def clean_target(spark: SparkSession, target_location: str, cleaned_location: str, fmt: str = "parquet") -> None:
+    """Write a ticket database without its issues, and without the lists that an export fills, to a new
+    location, for an export that should start clean.
 
-    def missing(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.join(target[name].select(*keys), keys, "left_anti").select(*rows.columns) if name in target else rows
-
-    append_tables({
-        "enum": missing("enum", result.enum, ["type", "name"]),
-        "component": missing("component", result.component, ["name"]),
-        "version": missing("version", result.version, ["name"]),
-        "milestone": missing("milestone", result.milestone, ["name"]),
-        "ticket": result.ticket, "ticket_change": result.ticket_change,
-        "attachment": written.select(*ATTACHMENT_COLUMNS),
-        "session": result.session, "session_attribute": result.session_attribute,
-        "audit": result.audit.unionByName(failed),
-    }, target_location, fmt)
+    Tickets, their changes, custom values and attachments go, and so do components, versions, milestones
+    and enum values.  Schemas and all other tables, such as sessions, stay as they are.  Attachment files
+    are not copied: give the export a new folder for them, and the old database stays whole.
+    """
+    emptied = (*TICKET_ISSUE_TABLES, *LIST_TABLES)
+    for name in existing_tables(spark, target_location, {*TICKET_TABLES, *emptied}, fmt):
+        table = spark.read.format(fmt).load(table_path(target_location, name, fmt))
+        write_tables({name: table.limit(0) if name in emptied else table}, cleaned_location, fmt)

@@ -19,9 +19,10 @@ from ..operators import bugs as bug_ops
 from ..operators import identity as ident
 from ..operators.dimensions import TargetNotEmpty
 from ..operators.keys import assign_keys, key_map, max_id
+from ..operators.unknown import refuse_unknown, unknown_import_labels
 from ..schemas import BUG_TABLES
 from ..session import materialize, temporary_tables
-from ..sources.sinks import append_tables
+from ..sources.loads import Progress, append_tables, finish_loads
 from ..sources.tables import existing_tables, load_ticket_database, read_bug_tables, read_ticket_tables
 
 
@@ -29,9 +30,12 @@ from ..sources.tables import existing_tables, load_ticket_database, read_bug_tab
 class ImportOptions:
     """project: target project name (created when missing).
     append: allow a project that already holds bugs (on by default).
+    unknown_labels: ``error`` stops before anything is written if labels have no bug code; ``reject``
+        leaves such tickets and changes out and lists them.
     """
     project: str
     append: bool = True
+    unknown_labels: str = "error"
 
 
 def accepted_tickets(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -172,14 +176,20 @@ WRITE_ORDER = ("account", "category", "tag", "bug_text", "bug", "bugnote_text",
 
 
 def run_import(spark: SparkSession, source_location: str, target_location: str, options: ImportOptions,
-               fmt: str = "parquet", quarantine: bool = True) -> ImportResult:
+               fmt: str = "parquet", quarantine: bool = True, progress: Progress | None = None) -> ImportResult | None:
     """Import a stored ticket database and append its rows to a stored bug database.
 
+    If an earlier run of the same import stopped while its rows moved into the tables, this one moves
+    the rest and returns None.  Loads of other jobs that stopped there are completed first.
+
     The target is checked before anything is written, and all new rows are computed before the
     first is appended.  What the import left out is appended to the table ``import_audit`` there,
     and source rows that break the key rules, which it ignores, to ``import_quarantine``; without
     ``quarantine`` the source is taken as it is.
     """
+    job = f"import {source_location} {options}"
+    if job in finish_loads(spark, target_location, fmt, progress):
+        return None
     target = read_bug_tables(spark, target_location, existing_tables(spark, target_location, BUG_TABLES, fmt), fmt)
     with temporary_tables(spark):
         extra = {}
@@ -188,8 +198,10 @@ def run_import(spark: SparkSession, source_location: str, target_location: str,
             source = {name: materialize(rows) for name, rows in clean.items()}
         else:
             source = read_ticket_tables(spark, source_location, fmt=fmt)
+        if options.unknown_labels == "error":
+            refuse_unknown(unknown_import_labels(source))
         result = import_tickets(source, target, options)
         project = result.project.filter("created").select(F.col("project_id").alias("id"), "name")
         append_tables({"project": project, **{name: getattr(result, name) for name in WRITE_ORDER},
-                       "import_audit": result.audit, **extra}, target_location, fmt)
+                       "import_audit": result.audit, **extra}, target_location, fmt, job, progress)
     return result

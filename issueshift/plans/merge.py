@@ -21,7 +21,8 @@ from ..operators.dimensions import TargetNotEmpty
 from ..operators.keys import TableSpec, copy_table, max_id, merge_on_natural_key, remap_foreign_keys
 from ..schemas import BUG_TABLES
 from ..session import temporary_tables
-from ..sources.sinks import append_tables, write_tables
+from ..sources.loads import Progress, append_tables, finish_loads
+from ..sources.sinks import write_tables
 from ..sources.tables import existing_tables, load_bug_database, read_bug_tables
 
 # Copy order and foreign keys of the keyed tables a merge copies (parents first).
@@ -224,17 +225,22 @@ CLEANED_TABLES = (*ISSUE_TABLES, "category", "project_version", "custom_field_pr
                   "custom_field")
 
 
-def clean_target(spark: SparkSession, target_location: str, cleaned_location: str, project: str,
+def clean_target(spark: SparkSession, target_location: str, cleaned_location: str, project: str | None = None,
                  fmt: str = "parquet") -> None:
     """Write a bug database without its issues, and without what only ``project`` uses, to a new
-    location, for a merge that should start clean.
+    location, for a merge or an import that should start clean.
 
-    Issues of all projects go.  The project's categories, versions and field links go, and the
+    Issues of all projects go, with their custom field values.  Without a ``project`` all else stays.  With
+    one, the project's categories, versions and field links go, and the
     field values of its bugs; custom fields stay if another project uses them.  Schemas and all
     other tables stay as they are.
     """
     names = existing_tables(spark, target_location, BUG_TABLES, fmt)
     tables = read_bug_tables(spark, target_location, names, fmt, keep_extra=True)
+    if project is None:
+        emptied = (*ISSUE_TABLES, "custom_field_string")
+        write_tables({name: df.limit(0) if name in emptied else df for name, df in tables.items()}, cleaned_location, fmt)
+        return
     project_id = int(ident.resolve_project(spark, tables["project"], project).first()["project_id"])
     cleaned = {name: df.limit(0) if name in ISSUE_TABLES else df for name, df in tables.items()}
     for name in ("category", "project_version", "custom_field_project"):
@@ -252,15 +258,21 @@ WRITE_ORDER = ("project", "account", "category", "project_version", "tag", *(spe
 
 
 def run_merge(spark: SparkSession, source_location: str, target_location: str, options: MergeOptions,
-              fmt: str = "parquet", quarantine: bool = True) -> MergeResult:
+              fmt: str = "parquet", quarantine: bool = True, progress: Progress | None = None) -> MergeResult | None:
     """Merge one stored bug database into another and append the new rows to its tables.
 
+    If an earlier run of the same merge stopped while its rows moved into the tables, this one moves
+    the rest and returns None.  Loads of other jobs that stopped there are completed first.
+
     Username clashes are appended to the table ``merge_audit`` there, and source rows that break the
     key rules, which the merge ignores, to ``merge_quarantine``; without ``quarantine`` it copies
     them, each under a key of its own.  The target is checked before
     anything is written.  All new rows are computed and stored aside first, so a job that fails on
     the way leaves the target as it was.
     """
+    job = f"merge {source_location} {options}"
+    if job in finish_loads(spark, target_location, fmt, progress):
+        return None
     target = read_bug_tables(spark, target_location, existing_tables(spark, target_location, BUG_TABLES, fmt), fmt, keep_extra=True)
     with temporary_tables(spark):
         names, extra = existing_tables(spark, source_location, BUG_TABLES, fmt), {}
@@ -270,7 +282,7 @@ def run_merge(spark: SparkSession, source_location: str, target_location: str, o
             source = read_bug_tables(spark, source_location, names, fmt, keep_extra=True)
         result = merge_trackers(source, target, options)
         append_tables({**{name: result.tables[name] for name in WRITE_ORDER if name in result.tables},
-                       "merge_audit": result.audit, **extra}, target_location, fmt)
+                       "merge_audit": result.audit, **extra}, target_location, fmt, job, progress)
     result.audit = spark.read.format(fmt).load(f"{target_location.rstrip('/')}/merge_audit.{fmt}")
     return result
 

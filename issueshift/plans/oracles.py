@@ -4,6 +4,8 @@ Each statement reads the tables as views named after them and returns the same
 columns as the report of the same name.
 """
 
+from .. import vocab
+
 # Bug code -> ticket label expressions shared by several statements.
 _STATUS = ("CASE {c} WHEN 10 THEN 'new' WHEN 30 THEN 'new' WHEN 40 THEN 'new' WHEN 20 THEN 'assigned' "
            "WHEN 50 THEN 'assigned' WHEN 60 THEN 'assigned' WHEN 80 THEN 'closed' WHEN 90 THEN 'closed' END")
@@ -1167,8 +1169,46 @@ UNION ALL SELECT 'custom_field_string', count(*) FROM bug
 UNION ALL SELECT 'audit', 0
 """
 
+
+def _unknown_values(job: str, table: str, rows: str, field: str, known: str) -> str:
+    """Counts of values of ``rows`` (with columns f and v) under ``field`` for which ``known`` fails."""
+    return (f"""SELECT '{job}' AS job, '{table}' AS "table", '{field}' AS field, v AS value, count(*) AS rows """
+            f"FROM {rows} WHERE f = '{field}' AND NOT coalesce({known}, false) GROUP BY v")
+
+
+def _either(values) -> str:
+    return ", ".join(repr(v) for v in values)
+
+
+_EXPORT_KNOWN = {c: f"CASE WHEN regexp_full_match(v, '[+-]?[0-9]+') THEN try_cast(v AS int) END IN ({_either(m)})"
+                 for c, m in vocab.DECODE_MAPS.items()}
+_IMPORT_KNOWN = {c: f"v IN ({_either(m)})" for c, m in vocab.ENCODE_MAPS.items()}
+_IMPORT_KNOWN["resolution"] += " OR v IS NULL"
+_IMPORT_KNOWN["severity"] += " OR v IS NULL"
+
+UNKNOWN_CODES_SQL = f"""
+WITH bugs AS (SELECT DISTINCT b.* FROM bug b JOIN category c ON c.id = b.category_id),
+bug_values AS ({" UNION ALL ".join(f"SELECT '{c}' AS f, {c}::varchar AS v FROM bugs" for c in vocab.DECODE_MAPS)}),
+history AS (SELECT DISTINCT * FROM bug_history WHERE bug_id IN (SELECT id FROM bugs)),
+history_values AS (SELECT h.*, lower(field_name) AS f, old_value AS v FROM history h
+                   UNION SELECT h.*, lower(field_name), new_value FROM history h),
+tickets AS (SELECT DISTINCT * FROM ticket),
+ticket_values AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS f, {c} AS v FROM tickets" + (" WHERE NOT coalesce(contains(type, 'feature'), false)" if c == "severity" else "")
+    for c in vocab.ENCODE_MAPS)}),
+changes AS (SELECT DISTINCT * FROM ticket_change WHERE ticket IN (SELECT id FROM ticket)),
+change_values AS (SELECT c.*, field AS f, oldvalue AS v FROM changes c UNION SELECT c.*, field, newvalue FROM changes c)
+{" UNION ALL ".join([
+    *(_unknown_values("export", "bug", "bug_values", c, k) for c, k in _EXPORT_KNOWN.items()),
+    *(_unknown_values("export", "bug_history", "history_values", c, k) for c, k in _EXPORT_KNOWN.items() if c != "status"),
+    *(_unknown_values("import", "ticket", "ticket_values", c, k) for c, k in _IMPORT_KNOWN.items()),
+    *(_unknown_values("import", "ticket_change", "change_values", c, k) for c, k in _IMPORT_KNOWN.items())])}
+"""
+
+
 ORACLES: dict[str, str] = {
     "decode_enums": BUG_LABELS_SQL,
+    "unknown_codes": UNKNOWN_CODES_SQL,
     "encode_enums": TICKET_CODES_SQL,
     "derive_ticket_type": TICKET_TYPE_SQL,
     "derive_reopened_status": REOPENED_STATUS_SQL,

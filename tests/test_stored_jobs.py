@@ -106,7 +106,8 @@ def listed(spark, target, name):
 def test_export_lists_rows_with_broken_keys(spark, tmp_path):
     source, target = f"file://{tmp_path}/source", f"file://{tmp_path}/target"
     store(spark, source, SOURCE | BROKEN, BUG_TABLES)
-    export.run_export(spark, source, target, f"file://{tmp_path}/files")
+    # The made-up bugs lack most of their codes.
+    export.run_export(spark, source, target, f"file://{tmp_path}/files", export.ExportOptions(unknown_codes="reject"))
     assert listed(spark, target, "quarantine") == [("bug", 1, "repeated_row", 1), ("bug", 2, "conflicting_key", 2)]
 
 
