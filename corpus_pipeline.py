@@ -9,6 +9,8 @@ returns the packed training sequences.  ``run`` applies them to the table ``docu
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +59,7 @@ def mix(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 2048 ids."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), tokens_at_once=1 << 21)
 
 
 STAGES = [
@@ -69,12 +71,24 @@ STAGES = [
 ]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 2000) -> Iterator[None]:
+    """Hand tasks' Python workers fewer texts at a time than by default, as whole texts can be long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run(spark: SparkSession, location: str) -> DataFrame:
     """Apply all stages to ``documents`` and return the packed sequences."""
     folder = f"{shared_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{location}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        with temporary_tables(spark):
+        with temporary_tables(spark), small_batches(spark):
             stage(spark, docs, location).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs
