@@ -91,6 +91,11 @@ def write_tables(tables: Mapping[str, DataFrame], location: str, fmt: str = "par
 _MANIFEST = "id long, path string, bytes long, ok boolean"
 
 
+def arrow_uri(root: str) -> str:
+    """``root`` as pyarrow names it: it knows the schemes that Hadoop has for S3 only as ``s3``."""
+    return re.sub(r"^s3[an]://", "s3://", root)
+
+
 def _file_writer(root: str):
     """Executor-side writer: the first (lowest id) row of each path is written through a
     uniquely named temporary file renamed into place, so a retried task never leaves a
@@ -148,4 +153,4 @@ def sink_attachment_files(files: DataFrame, root: str, partitions: int | None =
     """
     staged = (files.select("id", "path", "content").filter(F.col("content").isNotNull())
               .repartition(*([partitions] if partitions else []), "path").sortWithinPartitions("path", "id"))
-    return staged.mapInArrow(_file_writer(qualified(files.sparkSession, root)), _MANIFEST)
+    return staged.mapInArrow(_file_writer(arrow_uri(qualified(files.sparkSession, root))), _MANIFEST)

@@ -194,3 +194,8 @@ def test_attachment_sink_resolves_uri_roots(spark, tmp_path):
     assert (root / "a" / "one.txt").read_bytes() == b"one"
     assert (root / "b" / "two.txt").read_bytes() == b"two"
     assert not os.path.exists(os.path.abspath(f"file:{root}"))
+
+
+def test_roots_on_s3_get_the_scheme_that_arrow_knows():
+    assert sinks.arrow_uri("s3a://bucket/files") == sinks.arrow_uri("s3n://bucket/files") == "s3://bucket/files"
+    assert sinks.arrow_uri("hdfs://host/s3a://x") == "hdfs://host/s3a://x"
