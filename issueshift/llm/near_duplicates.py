@@ -11,6 +11,9 @@ trees make up for pairs that one of them parts.
 
 Comparing tokens only gathers candidates into clusters.  Each cluster then meets once with its
 full shingle sets, and links are confirmed on these.
+
+Only components are wanted, so a large group is first compared with a few of its members.  Where
+these reach all others, as among copies of one text, the work grows with the group, not its square.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ TREES = 12
 NODE_DOCUMENTS = 4096
 #: Shingles that one comparison on full sets holds.
 NODE_SHINGLES = 1 << 22
+#: About this many members of a large group meet all others first.
+LEADERS = 16
 
 _FACTORS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -169,15 +174,42 @@ def _compare_sets(percent: int):
     return run_group
 
 
-def _in_blocks(rows: DataFrame, group: str, size: Column, limit: int) -> DataFrame:
-    """Add ``_part``: groups up to ``limit`` have one part.  Larger ones are cut into blocks by a
-    hash, and each two blocks make a part, so that every two rows of a group meet in bounded
-    parts."""
-    blocks = F.greatest(F.ceil(size / limit), F.lit(1)).cast("int")
-    own = F.pmod(F.xxhash64("_id"), blocks).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), blocks - 1),
-                        lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-    return rows.withColumn("_part", F.explode(meets))
+def _group_links(rows: DataFrame, group: str, values: str, compare) -> DataFrame:
+    """Links ``(a, b)`` that join all members of a group which ``compare`` finds similar, directly or
+    over others.
+
+    ``rows`` holds ``group``, ``_id``, ``values``, ``_n`` (members of the group) and ``_blocks`` (into
+    how many blocks it must be cut to be compared).  In a group of several blocks, each block first
+    meets the group's leaders.  Members outside the component that is then the largest still meet all
+    blocks, so every two members that aren't joined yet are compared.
+    """
+    def compared(parts: DataFrame) -> DataFrame:
+        return parts.select(group, "_part", "_id", values).groupBy(group, "_part").applyInArrow(compare, "a long, b long")
+
+    def block(seed: int, blocks: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), "_id"), F.col(blocks)).cast("int")
+
+    links = compared(rows.filter("_blocks <= 1").withColumn("_part", F.lit(0)))
+    large = rows.filter("_blocks > 1")
+    if large.isEmpty():
+        return links
+    every = F.sequence(F.lit(0), F.col("_blocks") - 1)
+    leads = F.pmod(F.xxhash64(F.lit(0), "_id"), F.col("_n")) < LEADERS
+    first = materialize(compared(large.withColumn("_part", F.explode(F.when(leads, every).otherwise(F.array(block(1, "_blocks")))))))
+
+    members = materialize(large.select(group, "_id", "_blocks").distinct()
+                          .join(connected_components(first).toDF("_id", "_joined"), "_id", "left")
+                          .withColumn("_joined", F.coalesce("_joined", "_id")))
+    outside = (members.groupBy(group, "_blocks", "_joined").agg(F.count("*").alias("_in"))
+               .groupBy(group, "_blocks").agg(F.max_by("_joined", F.struct("_in", "_joined")).alias("_main"),
+                                              (1 - F.max("_in") / F.sum("_in")).alias("_share"))
+               .filter("_share > 0")
+               .select(group, "_main", F.ceil(F.col("_share") * F.col("_blocks")).cast("int").alias("_outer")))
+    meets = F.transform(F.sequence(F.lit(0), F.col("_outer") - 1), lambda outer: block(1, "_blocks") * F.col("_outer") + outer)
+    comes = F.transform(every, lambda own: own * F.col("_outer") + block(2, "_outer"))
+    parts = members.join(outside, group).select(group, "_id", F.explode(
+        F.when(F.col("_joined") == F.col("_main"), meets).otherwise(F.array_union(meets, comes))).alias("_part"))
+    return links.union(first).union(compared(large.join(parts, [group, "_id"])))
 
 
 def _nodes(sets: DataFrame, trees: int, node_documents: int, depth: int) -> DataFrame:
@@ -187,10 +219,12 @@ def _nodes(sets: DataFrame, trees: int, node_documents: int, depth: int) -> Data
         F.array(*[F.lit(i) for i in range(trees)]), lambda i: F.xxhash64(i, token(i)))).alias("_node"))
     done = None
     for level in range(1, depth + 1):
-        # Trees often gather the same documents; one node stands for all with equal members.
-        sizes = (live.groupBy("_node").agg(F.count("*").alias("_n"), F.sum(F.xxhash64("_id") % (1 << 40)).alias("_members"))
-                 .filter("_n > 1").groupBy("_n", "_members").agg(F.min("_node").alias("_node")))
-        members = materialize(live.drop("_tokens").join(sizes.drop("_members"), "_node"))
+        # Trees often gather the same documents; one node stands for all with equal members.  Two
+        # independent codes of the members, of 104 bits together, tell nodes apart.
+        sizes = (live.groupBy("_node").agg(F.count("*").alias("_n"), F.sum(F.xxhash64("_id") % (1 << 40)).alias("_sum"),
+                                           F.bit_xor(F.xxhash64(F.lit(1), "_id")).alias("_xor"))
+                 .filter("_n > 1").groupBy("_n", "_sum", "_xor").agg(F.min("_node").alias("_node")))
+        members = materialize(live.drop("_tokens").join(sizes.drop("_sum", "_xor"), "_node"))
         small = members.filter(F.col("_n") <= (node_documents if level < depth else 1 << 62))
         done = small if done is None else done.union(small)
         large = members.filter(F.col("_n") > node_documents)
@@ -229,19 +263,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, percent: int =
     sets = materialize(filled.groupBy("_set", "n_shingles").agg(F.min(F.struct("_id", "_tokens")).alias("_first"))
                        .select("_set", "n_shingles", "_first._id", "_first._tokens"))
 
-    nodes = _in_blocks(_nodes(sets, trees, node_documents, depth), "_node", F.col("_n"), node_documents)
-    candidates = (nodes.join(sets.select("_id", "_tokens"), "_id").select("_node", "_part", "_id", "_tokens")
-                  .groupBy("_node", "_part").applyInArrow(_compare_tokens(percent / 100 - SLACK), "a long, b long"))
+    nodes = (_nodes(sets, trees, node_documents, depth).withColumn("_blocks", F.ceil(F.col("_n") / node_documents).cast("int"))
+             .join(sets.select("_id", "_tokens"), "_id"))
+    candidates = _group_links(nodes, "_node", "_tokens", _compare_tokens(percent / 100 - SLACK))
     clusters = connected_components(candidates)
     clusters = materialize(clusters.union(clusters.select("component", "component").distinct())
                            .toDF("_id", "_cluster"))
 
     items = materialize(lookup(texts, clusters, "_id", "inner")
                         .mapInArrow(_full_sets(shingle_words), "_id long, _cluster long, _items array<long>"))
-    sizes = items.groupBy("_cluster").agg(F.sum(F.size("_items")).alias("_n"))
-    links = (_in_blocks(items.join(sizes, "_cluster"), "_cluster", F.col("_n"), node_shingles)
-             .select("_cluster", "_part", "_id", "_items")
-             .groupBy("_cluster", "_part").applyInArrow(_compare_sets(percent), "a long, b long"))
+    sizes = items.groupBy("_cluster").agg(
+        F.count("*").alias("_n"), F.ceil(F.sum(F.size("_items")) / node_shingles).cast("int").alias("_blocks"))
+    links = _group_links(items.join(sizes, "_cluster"), "_cluster", "_items", _compare_sets(percent))
     found = connected_components(links).toDF("_id", "_component")
 
     # Every document finds the first with its set, and that one's component.

@@ -3,14 +3,17 @@
 import os
 import random
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from issueshift.llm import languages, near_duplicates, packing, quality, repeats, token_counts, token_files
+from issueshift.llm.components import connected_components
 from issueshift.llm.encoding import tokenizer_file
 
 # Made up to hold what breaks tokenizers: special strings, mixed white space, marks and accents.
@@ -108,6 +111,26 @@ def test_near_duplicates_match_all_pairs(spark, limits):
         (len(s), g) for s, g in zip(sets, group)]
 
 
+def test_copies_of_one_text_are_not_compared_in_all_pairs(spark):
+    """Group 0 holds versions of one text, all near each other; group 1 two kinds that are apart."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = pa.Table.from_batches(list(batches))["_id"].to_numpy()
+        kind = np.where(ids < 8000, 0, ids % 8 == 0)
+        a, b = near_duplicates._links(ids, lambda i, others: kind[others] == kind[i])
+        work = -int(ids[0]) - 1, -(len(ids) ** 2) - 100_000  # a link of its own, below all ids, that says how much met
+        yield near_duplicates._linked(np.append(a, work[0]), np.append(b, work[1]))
+
+    rows = spark.range(16_000).select((F.col("id") >= 8000).cast("int").alias("_group"), F.col("id").alias("_id"),
+                                      F.lit(0).alias("_value"), F.lit(8000).alias("_n"), F.lit(40).alias("_blocks"))
+    for group, share, components in ((0, 0.04, {0}), (1, 0.7, {8000, 8001})):
+        found = near_duplicates._group_links(rows.filter(F.col("_group") == group), "_group", "_value", compare).toPandas()
+        met = (-found["b"][found["a"] < 0] - 100_000).sum()
+        assert met < share * 8000 ** 2
+        links = spark.createDataFrame(found[found["a"] >= 0])
+        joined = connected_components(links).toPandas()
+        assert set(joined["component"]) == components and len(joined) == 8000 - len(components)
+
+
 @pytest.mark.parametrize("others", [0, 6000])
 def test_similar_pairs_meet_in_large_nodes(spark, others):
     """Pairs agree on 51 of 64 tokens, all from a template that ``others`` share by 60 %."""
