@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,26 +18,49 @@ from ..operators.keys import assign_keys
 from .hilbert import curve_position
 
 
-def order_number(df: DataFrame, col: str) -> Column:
-    """A number that keeps the order of ``col``: strings by their first seven bytes."""
-    if isinstance(df.schema[col].dataType, T.NumericType):
-        return F.col(col).cast("double")
-    head = F.rpad(F.hex(F.substring(F.col(col).cast("string").cast("binary"), 1, 7)), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+#: Runs of distinct strings whose rows are added up before those inside a run.
+RUNS = 4096
+
+
+def _number_cuts(df: DataFrame, cols: Sequence[str], bits: int) -> list[list[float]]:
+    """Per column, the limits that cut its numbers into ``2**bits`` ranges of about as many rows."""
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    cuts = df.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 10_000).alias(f"_{i}") for i, c in enumerate(cols)]).first()
+    return [sorted(set(bounds or [])) for bounds in cuts]
+
+
+def _string_cuts(df: DataFrame, col: str, bits: int) -> list[str]:
+    """The same for strings, by their whole length.
+
+    Rows are counted per distinct string first, so a frequent one costs no more than others.  The
+    counts are added up in string order, over runs of strings and then inside each run.
+    """
+    counts = df.select(F.col(col).cast("string").alias("_value")).filter("_value is not null").groupBy("_value").agg(F.count("*").alias("_n"))
+    ranked = assign_keys(counts, ["_value"], name="_rank", offset=-1)
+    distinct, rows = ranked.agg(F.count("*"), F.sum("_n")).first()
+    if not distinct:
+        return []
+    ranked = ranked.withColumn("_run", F.floor(F.col("_rank") * min(RUNS, distinct) / distinct))
+    runs = ranked.groupBy("_run").agg(F.sum("_n").alias("_in"))  # at most RUNS rows
+    before = runs.select("_run", (F.sum("_in").over(Window.orderBy("_run")) - F.col("_in")).alias("_before"))
+    inside = F.sum("_n").over(Window.partitionBy("_run").orderBy("_rank"))
+    ends = ranked.withColumn("_inside", inside).join(F.broadcast(before), "_run").withColumn("_end", F.col("_before") + F.col("_inside"))
+    part = lambda upto: F.floor(upto * (1 << bits) / rows)
+    return sorted((r[0] for r in ends.filter((part(F.col("_end")) > part(F.col("_end") - F.col("_n"))) & (F.col("_end") < rows))
+                   .select("_value").collect()), key=str.encode)  # at most 2**bits strings
 
 
 def grid_cells(df: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
     """Number of the range that a row falls into, per column, spread over ``2**bits`` cells; null
     values come first."""
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(order_number(df, c), shares, 10_000).alias(f"_{i}")
-                    for i, c in enumerate(dimensions)]).first()
+    numbers = [c for c in dimensions if isinstance(df.schema[c].dataType, T.NumericType)]
+    cuts = dict(zip(numbers, _number_cuts(df, numbers, bits))) if numbers else {}
     cells = []
-    for c, bounds in zip(dimensions, cuts):
-        bounds = sorted(set(bounds or []))
-        limits = F.array(*[F.lit(float(x)) for x in bounds]).cast("array<double>")
-        value = order_number(df, c)
-        below = F.size(F.filter(limits, lambda limit: limit < value))
+    for c in dimensions:
+        kind = "double" if c in cuts else "string"
+        bounds = cuts[c] if c in cuts else _string_cuts(df, c, bits)
+        limits = F.array(*map(F.lit, bounds)).cast(f"array<{kind}>")
+        below = F.size(F.filter(limits, lambda limit: limit < F.col(c).cast(kind)))
         cells.append(F.when(F.col(c).isNull(), 0).otherwise(F.floor(below * (1 << bits) / (len(bounds) + 1))))
     return cells
 

@@ -38,6 +38,21 @@ def test_shards_are_even_and_narrow(spark):
     assert sharding.shard_by_curve(table.limit(0), ["source", "n_chars"], 10).count() == 0
 
 
+def test_shards_tell_long_strings_apart(spark):
+    """Addresses that differ at their ends only; one of them holds a third of all rows."""
+    rows = [(i, f"https://example.org/archive/é{i % 90 if i % 3 else 7:02d}") for i in range(9000)]
+    table = spark.createDataFrame(rows, "doc_id long, url string").withColumn("fixed", F.lit(1))
+    shard = {r["doc_id"]: r["shard"] for r in sharding.shard_by_curve(table, ["url", "fixed"], 10).collect()}
+    held = {}
+    for i, url in rows:
+        held.setdefault(url, set()).add(shard[i])
+    frequent = held.pop(rows[0][1])
+    assert len(frequent) <= 5
+    assert sum(len(shards) <= 2 for shards in held.values()) >= len(held) - 3  # the others share its range
+    cuts = sharding._string_cuts(table, "url", 2)
+    assert cuts == sorted(cuts) and 2 <= len(cuts) <= 3
+
+
 def test_mixing_keeps_all_documents_and_levels_sources(spark):
     rows = [(i, "big" if i % 10 else "small" if i % 20 else None) for i in range(4000)]
     table = spark.createDataFrame(rows, "doc_id long, source string")
