@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..operators.keys import assign_keys
 from ..session import materialize
 from .hilbert import curve_positions
+from .samples import smallest_hashes
 
 #: Dimensions and bits per dimension of a curve.
 DIMENSIONS, BITS = 6, 5
@@ -101,7 +102,7 @@ def _curves(sample: np.ndarray, curves: int, seed: int) -> list[tuple[np.ndarray
 
 def _ordered(rows: DataFrame, curves: int, sample_rows: int, seed: int) -> DataFrame:
     """Every vector once per curve, with its place there: (``_curve``, ``_place``, ``_id``, ``_vector``)."""
-    sample = rows.orderBy(F.xxhash64("_id", F.lit(seed)), "_id").limit(sample_rows).select("_vector").toArrow()
+    sample = smallest_hashes(rows, sample_rows, "_id", seed).select("_vector").toArrow()
     fitted = _curves(_matrix(sample["_vector"].combine_chunks()), curves, seed)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +122,7 @@ def _ordered(rows: DataFrame, curves: int, sample_rows: int, seed: int) -> DataF
 
 def _reach(ordered: DataFrame, rows: DataFrame, total: int, k: int, recall: float, queries: int, seed: int) -> int:
     """Places to look at on either side of a query, measured on ``queries`` sampled ones."""
-    sample = rows.orderBy(F.xxhash64("_id", F.lit(seed + 1)), "_id").limit(queries).toArrow()
+    sample = smallest_hashes(rows, queries, "_id", seed + 1).toArrow()
     ids, matrix = sample["_id"].to_numpy(), _matrix(sample["_vector"].combine_chunks())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

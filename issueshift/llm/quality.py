@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .samples import smallest_hashes
 from .words import Words, distinct, mix, span_codes, words
 
 SYMBOLS = b"#*$%&|<>"
@@ -179,7 +180,7 @@ def fit_rules(statistics: DataFrame, good: Column, max_rows: int = 20_000, order
     """
     labelled = statistics.select(order, good.cast("boolean").alias("_good"), *[measure(m).alias(m) for m in MEASURES])
     labelled = labelled.filter(F.col("_good").isNotNull())
-    rows = labelled.orderBy(F.xxhash64(order), order).limit(max_rows).toPandas()
+    rows = smallest_hashes(labelled, max_rows, order).toPandas()
     if rows.empty:
         return []
     return learn_rules({m: rows[m].to_numpy(dtype=float) for m in MEASURES}, ~rows["_good"].to_numpy(dtype=bool), **settings)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from issueshift.llm import mixing, neighbours, sharding
+from issueshift.llm import mixing, neighbours, samples, sharding
 from issueshift.llm.components import connected_components
 from issueshift.llm.hilbert import curve_position, curve_positions
 
@@ -53,6 +53,14 @@ def test_shards_tell_long_strings_apart(spark):
     assert cuts == sorted(cuts) and 2 <= len(cuts) <= 3
 
 
+def test_samples_are_the_smallest_hashes(spark):
+    rows = spark.range(50_000).union(spark.range(3)).repartition(20)
+    for limit in (0, 100, 60_000):
+        best = rows.orderBy(F.xxhash64("id", F.lit(5)), "id").limit(limit).collect()
+        assert samples.smallest_hashes(rows, limit, "id", 5).collect() == best
+    assert samples.smallest_hashes(rows.limit(0), 10, "id").count() == 0
+
+
 def test_mixing_keeps_all_documents_and_levels_sources(spark):
     rows = [(i, "big" if i % 10 else "small" if i % 20 else None) for i in range(4000)]
     table = spark.createDataFrame(rows, "doc_id long, source string")
