@@ -12,7 +12,6 @@ import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -44,15 +43,16 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._slots: dict[int, int] = {}
-        # The words met last, each at the place that its code names; others are looked up in _slots.
+        # Codes of all words kept, sorted, and their slots: 12 bytes a word, a tenth of what a dict takes.
+        self._codes, self._slots = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint32)
+        # The words met last, each at the place that its code names; others are looked up in _codes.
         self._recent = np.zeros(1 << _RECENT_BITS, dtype=np.uint64)
         self._recent_slots = np.zeros(1 << _RECENT_BITS, dtype=np.uint32)
         self._ids = np.zeros(1 << 16, dtype=np.uint32)
         self._ends = np.zeros(1 << 14, dtype=np.int64)  # slot s holds ids _ends[s - 1] .. _ends[s]
         self._n = 1
 
-    def _learn(self, codes: list[int], texts: list[str]) -> None:
+    def _learn(self, texts: list[str]) -> None:
         found = self._encode(texts)
         counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         ends = self._ends[self._n - 1] + np.cumsum(counts)
@@ -62,12 +62,11 @@ class WordEncoder:
             self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
         self._ids[self._ends[self._n - 1]:ends[-1]] = [i for ids in found for i in ids]
         self._ends[self._n:self._n + len(found)] = ends
-        self._slots.update(zip(codes, range(self._n, self._n + len(found))))
         self._n += len(found)
 
     def slots(self, run: Words) -> np.ndarray:
         """Memory slot of every word of a run; new words are encoded."""
-        if len(self._slots) > self._max:
+        if len(self._codes) > self._max:
             self._forget()
         codes = run.code.copy()
         firsts = run.bounds[:-1][np.diff(run.bounds) > 0]
@@ -81,8 +80,11 @@ class WordEncoder:
         if not len(missed):
             return slots
         distinct, example, word = np.unique(codes[missed], return_index=True, return_inverse=True)
-        codes_missed = distinct.tolist()
-        known = np.fromiter(map(self._slots.get, codes_missed, repeat(0)), dtype=np.int64, count=len(distinct))
+        near = np.searchsorted(self._codes, distinct)
+        seen = np.flatnonzero(near < len(self._codes))
+        seen = seen[self._codes[near[seen]] == distinct[seen]]
+        known = np.zeros(len(distinct), dtype=np.int64)
+        known[seen] = self._slots[near[seen]]
         new = np.flatnonzero(known == 0)
         if len(new):
             data, at = run.data.tobytes(), missed[example[new]]
@@ -90,7 +92,9 @@ class WordEncoder:
             if self._prefix:
                 texts = [self._prefix + t if first else t for t, first in zip(texts, np.isin(at, firsts).tolist())]
             known[new] = np.arange(self._n, self._n + len(new))
-            self._learn(distinct[new].tolist(), texts)
+            self._learn(texts)
+            self._codes = np.insert(self._codes, near[new], distinct[new])
+            self._slots = np.insert(self._slots, near[new], known[new])
         place = distinct >> np.uint64(64 - _RECENT_BITS)
         # Of words with one place the last stays, with its own slot: both arrays are written in the same order.
         self._recent[place], self._recent_slots[place] = distinct, known
