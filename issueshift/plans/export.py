@@ -30,6 +30,7 @@ from ..operators import dimensions as dims
 from ..operators import history as hist
 from ..operators.attachments import attachment_rows
 from ..operators.keys import key_map, max_id
+from ..operators.mentions import lost_mentions, rewrite_mentions
 from ..operators.tickets import decode_enums, filter_projects, join_bug_category, shape_tickets
 from ..operators.unknown import refuse_unknown, unknown_export_codes
 from ..schemas import TICKET_ISSUE_TABLES, TICKET_TABLES
@@ -51,6 +52,8 @@ class ExportOptions:
     drop_linked: leave out changeset comments that a note of the same second links already (on by default).
     adjust_times: move changes of one ticket and field that share a second; otherwise keep the
         first and reject the others.
+    rewrite_mentions: let mentions such as #123 in descriptions and comments follow their bugs to the new
+        ticket numbers; mentions of bugs that aren't exported stay and are listed in the audit.
     unknown_codes: ``error`` stops before anything is written if codes have no ticket label; ``reject``
         leaves such bugs and changes out and lists them in the audit.
     """
@@ -61,6 +64,7 @@ class ExportOptions:
     link_changesets: bool = True
     drop_linked: bool = True
     adjust_times: bool = True
+    rewrite_mentions: bool = False
     unknown_codes: str = "error"
 
 
@@ -99,6 +103,10 @@ def change_log(source: Mapping[str, DataFrame], exported_ids: DataFrame,
                                  F.lit("").alias("oldvalue"), F.col("text").alias("newvalue"))
     else:
         comments = hist.notes_to_comments(notes, source["bugnote_text"], users)
+    lost = None
+    if options.rewrite_mentions:
+        lost = lost_mentions(comments, "note_id", "newvalue", source["bug"], exported_ids)
+        comments = rewrite_mentions(comments, "note_id", "newvalue", exported_ids).drop("rewritten")
     if options.preformat:
         comments = comments.withColumn("newvalue", preformat(F.col("newvalue")))
     changesets = hist.changeset_comments(history, users)
@@ -113,6 +121,8 @@ def change_log(source: Mapping[str, DataFrame], exported_ids: DataFrame,
     findings = audit_ops.audit_rows(rejected, "bug_history", "unknown_code", detail=F.col("detail"))
     if repeated is not None:
         findings = findings.unionByName(audit_ops.audit_rows(repeated, "bug_history", "linked_changeset", "id"))
+    if lost is not None:
+        findings = findings.unionByName(audit_ops.audit_rows(lost, "bugnote", "lost_mention", "note_id", F.col("detail")))
     order = ("rank", "source_id", "sub_order")
     if options.adjust_times:
         log = hist.decollide_timestamps(log, ["bug_id", "field"], "time", order)
@@ -146,6 +156,10 @@ class ExportResult:
         self.ticket_map = ticket_key_map(self.decoded, self.target.get("ticket"), options.append)
         self.base_tickets = shape_tickets(self.decoded, source["bug_text"], source["account"],
                                           self.ticket_map, options.ignore_version, options.preformat)
+        self.lost_mentions: DataFrame | None = None
+        if options.rewrite_mentions:
+            self.lost_mentions = lost_mentions(self.base_tickets, "bug_id", "description", source["bug"], self.ticket_map)
+            self.base_tickets = rewrite_mentions(self.base_tickets, "bug_id", "description", self.ticket_map).drop("rewritten")
         self.extra: dict = {}
 
     @cached_property
@@ -235,7 +249,11 @@ class ExportResult:
     def audit(self) -> DataFrame:
         """Every bug, history row, note or file the export rejected, dropped or moved."""
         duplicate_files = self._attachments_and_duplicates[1]
-        return (audit_ops.audit_rows(self.no_category, "bug", "no_category", "id")
+        findings = audit_ops.audit_rows(self.no_category, "bug", "no_category", "id")
+        if self.lost_mentions is not None:
+            findings = findings.unionByName(audit_ops.audit_rows(
+                self.lost_mentions, "bug", "lost_mention", "bug_id", F.col("detail")))
+        return (findings
                 .unionByName(audit_ops.audit_rows(self.rejected_bugs, "bug", "unknown_code",
                                                   detail=F.col("detail")))
                 .unionByName(self._log_and_findings[1])
