@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from issueshift import vocab
 from issueshift.operators import history as hist
 from issueshift.operators import keys
+from issueshift.operators.scan import split_busy
 
 from .helpers import table
 
@@ -117,3 +118,19 @@ def test_hot_bug_keyword_fold_is_sliced(spark):
     got = hist.status_keyword_changes(table(spark, "bug_history", recs), table(spark, "account", []),
                                       partitions=7)
     assert sorted((r.bug_id, r.id, r.oldvalue, r.newvalue) for r in got.collect()) == sorted(expected)
+
+
+def test_changes_moved_past_the_end_of_a_period_push_those_after_it(spark):
+    end = hist.PERIOD
+    pushed = [(i, "a", end - 1 + i // 5) for i in range(10)]  # five changes in each of the two seconds around it
+    apart = [(100 + i, "b", end + i) for i in range(3)]
+    df = spark.createDataFrame(pushed + apart, "id long, g string, time long")
+    out = {r.id: r.new_time for r in hist.decollide_timestamps(df, ["g"], "time", ("id",)).collect()}
+    assert out == {**{i: end - 1 + i for i in range(10)}, **{100 + i: end + i for i in range(3)}}
+
+
+def test_only_groups_with_many_rows_are_scanned_in_slices(spark):
+    df = spark.createDataFrame([(1, i) for i in range(9)] + [(2, 0), (None, 0)], "g long, i long")
+    usual, busy = split_busy(df, ["g"], most=5)
+    assert {r.g for r in usual.collect()} == {2, None} and {r.g for r in busy.collect()} == {1}
+    assert split_busy(df, ["g"])[1] is None
