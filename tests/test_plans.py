@@ -7,8 +7,11 @@ import re
 
 import pytest
 
+from issueshift.operators import history as hist
 from issueshift.plans import catalog
 
+from .helpers import table
+
 REPORTS = sorted(
     name for name, fn in inspect.getmembers(catalog, inspect.isfunction)
     if fn.__module__ == catalog.__name__ and not name.startswith("_")
@@ -32,3 +35,17 @@ def test_plan_shape(spark, data_dir, name):
         assert not re.search(pattern, plan), f"{name}: {what}"
     if name not in WRITES_BLOBS:
         assert not re.search(ARROW_PYTHON, plan), f"{name}: Python evaluation"
+
+
+def test_decoding_of_changes_stays_short_enough_to_be_compiled(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, which is several times slower."""
+    history = table(spark, "bug_history", [dict(id=1, bug_id=1, field_name="status", old_value="10", new_value="90")])
+    changes, rejected = hist.field_changes(history, table(spark, "account", [dict(id=1, username="ann")]))
+    for rows in (changes, rejected):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            rows.select("*").explain("codegen")
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8_000
