@@ -8,6 +8,7 @@ import re
 import pytest
 
 from issueshift.operators import history as hist
+from issueshift.operators import identity as ident
 from issueshift.plans import catalog
 
 from .helpers import table
@@ -49,3 +50,12 @@ def test_decoding_of_changes_stays_short_enough_to_be_compiled(spark, capsys):
             spark.conf.set("spark.sql.adaptive.enabled", "true")
         sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
         assert sizes and max(sizes) < 8_000
+
+
+def test_resolved_accounts_do_not_read_the_tables_that_name_them_again(spark, tmp_path):
+    names = spark.createDataFrame([("ann", 1), ("bob", 2)], "name string, old_id long")
+    names.write.parquet(f"{tmp_path}/names")
+    names, users = spark.read.parquet(f"{tmp_path}/names"), table(spark, "account", [dict(id=1, username="ann", email="a@x")])
+    by_identity, clashes = ident.resolve_users_by_identity(names.select("old_id"), users, users)
+    for accounts in (ident.resolve_users_by_name(names.select("name"), users), by_identity, clashes):
+        assert not [f for f in accounts.inputFiles() if f"{tmp_path}/names" in f]
